@@ -33,3 +33,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job that writes tables.
+
+    Taken from ``tillbook.output.dir`` when set, else under the shared
+    checkpoint folder, so writers on every executor see the same place."""
+    import os
+    import uuid
+
+    base = spark.conf.get("tillbook.output.dir", None)
+    if not base:
+        base = os.path.join(checkpoint_dir(spark), "tillbook-output")
+    return os.path.join(base, job, uuid.uuid4().hex)
