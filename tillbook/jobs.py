@@ -685,3 +685,22 @@ def merge_invoice_versions(spark, sf_dir):
     from tillbook.session import output_dir
 
     return curate.merge_invoice_versions(_src(spark, sf_dir).sales_invoice, output_dir(spark, "merge_invoice_versions"))
+
+
+def streaming_residual_groups(spark, sf_dir):
+    """Residual branch/day group totals maintained by a stream of invoice
+    versions; runs the stream over the invoice extract to completion and
+    returns the totals table."""
+    import os
+
+    from tillbook.session import output_dir
+    from tillbook.streaming.residual_groups import read_totals, start_residual_groups_stream
+
+    out = output_dir(spark, "streaming_residual_groups")
+    q = start_residual_groups_stream(
+        spark, sf_dir, _src(spark, sf_dir),
+        os.path.join(out, "totals"), os.path.join(out, "checkpoint"), RANGE_FROM, RANGE_TO,
+        file_glob="sales_invoice.parquet",
+    )
+    q.awaitTermination()
+    return read_totals(spark, os.path.join(out, "totals"))

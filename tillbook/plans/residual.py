@@ -48,13 +48,19 @@ def residual_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, bra
     return business_day_range(inv, from_date, to_date, cfg.residual_cutoff)
 
 
+def non_cash_by_invoice(src: Sources) -> DataFrame:
+    """Per invoice with payment rows (any parent type): the sum of rows whose
+    mode is known and not cash-named (NULL when there are none).  Payment
+    rows are already clustered by invoice, so this needs no shuffle."""
+    return src.payments().groupBy("parent").agg(
+        F.sum(F.when(F.col("mode_of_payment").isNotNull() & ~cash_by_name("mode_of_payment"), F.col("amount"))).alias("non_cash")
+    )
+
+
 def non_cash_paid(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per scoped invoice: sum of its payment rows (any parent type) whose
     mode is known and not cash-named; 0 when there are none."""
-    p = src.payments()
-    per_invoice = p.groupBy("parent").agg(
-        F.sum(F.when(F.col("mode_of_payment").isNotNull() & ~cash_by_name("mode_of_payment"), F.col("amount"))).alias("non_cash")
-    )
+    per_invoice = non_cash_by_invoice(src)
     s = scope.select(*keys, "name")
     return s.join(per_invoice, s["name"] == per_invoice["parent"], "left").select(
         *keys, F.col("name").alias("invoice"), money(nz("non_cash")).alias("non_cash")
@@ -72,8 +78,9 @@ def invoice_payments_left(src: Sources, scope: DataFrame, keys: Sequence[str] =
 
 def residual_rows(src: Sources, scope: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Joined invoice-payment rows with channel, label and residual amount."""
-    nc = non_cash_paid(src, scope, keys).withColumnRenamed("invoice", "name")
-    rows = invoice_payments_left(src, scope, keys).join(nc, [*keys, "name"], "left")
+    nc = non_cash_by_invoice(src).withColumnRenamed("parent", "_nc_invoice")
+    rows = invoice_payments_left(src, scope, keys)
+    rows = rows.join(nc, rows["name"] == nc["_nc_invoice"], "left").drop("_nc_invoice")
     mode = F.col("mode_of_payment")
     residual = F.col("paid") - F.col("change") - nz("non_cash")
     amount = (
@@ -91,6 +98,7 @@ def residual_rows(src: Sources, scope: DataFrame, keys: Sequence[str] = (), cfg:
         "customer",
         "is_return",
         "grand_total",
+        "docstatus",
         channel.alias("channel"),
         group_label(channel, mode, F.col("is_return"), cfg).alias("label"),
         money(amount).alias("amount"),
