@@ -25,6 +25,7 @@ from tillbook.plans import pos_only as PO
 from tillbook.plans import precedence as PR
 from tillbook.plans import residual as RS
 from tillbook.plans import tree as T
+from tillbook.session import materialize
 from tillbook.sources.tables import Sources, read_sources
 
 RANGE_FROM, RANGE_TO = "2026-01-01", "2026-03-31"
@@ -38,35 +39,37 @@ def _src(spark: SparkSession, sf_dir: str) -> Sources:
 
 
 # -- shared intermediate results at default parameters ------------------------
+# Results a step reuses are computed once and read back (``materialize``),
+# so a step never re-reads and re-shuffles the invoice table per use.
 
 def _allocation_parts(src: Sources):
-    scope = AL.allocation_scope(src, RANGE_FROM, RANGE_TO, BRANCH)
-    refs = AL.applied_references(src, scope)
-    tenders = AL.invoice_tenders(src, scope, refs)
+    scope = materialize(AL.allocation_scope(src, RANGE_FROM, RANGE_TO, BRANCH), "allocation-scope")
+    refs = materialize(AL.applied_references(src, scope), "allocation-references")
+    tenders = materialize(AL.invoice_tenders(src, scope, refs), "allocation-tenders")
     balances = AL.invoice_balances(scope, tenders)
     return scope, refs, tenders, balances
 
 
 def _allocation_lines(src: Sources) -> DataFrame:
-    scope = AL.allocation_scope(src, RANGE_FROM, RANGE_TO, BRANCH)
+    scope = materialize(AL.allocation_scope(src, RANGE_FROM, RANGE_TO, BRANCH), "allocation-scope")
     return AL.collection_lines(src, scope, AL.single_branch_advances(src, RANGE_FROM, RANGE_TO, BRANCH))
 
 
 def _precedence_parts(src: Sources):
-    scope = PR.precedence_scope(src, RANGE_FROM, RANGE_TO, BRANCH)
-    rows = PR.precedence_rows(src, scope)
+    scope = materialize(PR.precedence_scope(src, RANGE_FROM, RANGE_TO, BRANCH), "precedence-scope")
+    rows = materialize(PR.precedence_rows(src, scope), "precedence-rows")
     return scope, rows, PR.precedence_groups(rows)
 
 
 def _residual_parts(src: Sources):
-    scope = RS.residual_scope(src, RANGE_FROM, RANGE_TO, None)
-    rows = RS.residual_rows(src, scope)
+    scope = materialize(RS.residual_scope(src, RANGE_FROM, RANGE_TO, None), "residual-scope")
+    rows = materialize(RS.residual_rows(src, scope), "residual-rows")
     return scope, rows, RS.residual_groups(rows)
 
 
 def _pos_only_parts(src: Sources):
     scope = PO.pos_only_scope(src, RANGE_FROM, RANGE_TO, BRANCH)
-    rows = PO.pos_only_rows(src, scope)
+    rows = materialize(PO.pos_only_rows(src, scope), "pos-only-rows")
     return scope, rows, PO.pos_only_groups(rows)
 
 

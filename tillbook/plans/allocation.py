@@ -35,6 +35,7 @@ from tillbook.operators import advances as A
 from tillbook.operators.scope import business_day_range, one_branch, submitted_only
 from tillbook.operators.tenders import pos_by_mode, scoped_invoice_references
 from tillbook.plans import tree as T
+from tillbook.session import materialize
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -141,10 +142,12 @@ def collection_lines(src: Sources, scope: DataFrame, advances: DataFrame, keys:
     """All lines of the allocation report: applied advances, net cash, other
     tenders, credit and open advances, repeats kept.
 
-    ``advances`` are order advances (``order_advances``) carrying ``keys``."""
-    refs = applied_references(src, scope, keys)
-    tenders = invoice_tenders(src, scope, refs, keys)
-    balances = invoice_balances(scope, tenders, keys)
+    ``advances`` are order advances (``order_advances``) carrying ``keys``.
+    References, tenders and balances each feed several line kinds, so each
+    is computed once (see :func:`tillbook.session.materialize`)."""
+    refs = materialize(applied_references(src, scope, keys), "allocation-references")
+    tenders = materialize(invoice_tenders(src, scope, refs, keys), "allocation-tenders")
+    balances = materialize(invoice_balances(scope, tenders, keys), "allocation-balances")
 
     adv_lines = applied_advance_lines(refs, balances, keys).select(
         *keys, F.lit("advance").alias("kind"), "label", F.col("order").alias("name"), F.lit(None).cast("string").alias("invoice"), "amount"
@@ -183,8 +186,8 @@ def single_branch_advances(src: Sources, from_date, to_date, branch) -> DataFram
 
 def report_allocation(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
     """One-branch collections tree over 04:00 business days."""
-    scope = allocation_scope(src, from_date, to_date, branch, cfg)
-    lines = collection_lines(src, scope, single_branch_advances(src, from_date, to_date, branch), (), cfg)
+    scope = materialize(allocation_scope(src, from_date, to_date, branch, cfg), "allocation-scope")
+    lines = materialize(collection_lines(src, scope, single_branch_advances(src, from_date, to_date, branch), (), cfg), "allocation-lines")
     groups = allocation_groups(lines)
     details = lines.select(
         F.col("label").alias("group_label"), "name", "invoice", "amount", allocation_is_return(F.col("label")).alias("is_return")

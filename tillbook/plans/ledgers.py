@@ -25,6 +25,7 @@ from tillbook.functions.rules import (
 )
 from tillbook.operators.scope import business_day_range, calendar_range, many_branches, submitted_only
 from tillbook.operators.tenders import scoped_payments
+from tillbook.session import materialize
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -85,7 +86,7 @@ def ledger_cash_card(src: Sources, scope: DataFrame, cfg: Settings = DEFAULT_SET
 
 
 def report_ledger_basic(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branches=None, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
-    scope = basic_scope(src, from_date, to_date, branches)
+    scope = materialize(basic_scope(src, from_date, to_date, branches), "ledger-basic-scope")
     led = ledger_cash_card(src, scope, cfg).select(
         "posting_date", "pos_profile", F.col("name").alias("invoice"), "grand_total",
         "walkin_cash", "walkin_card", "home_cash", "home_card", *aggregator_columns(cfg),
@@ -182,7 +183,7 @@ def ledger_branch_rows(src: Sources, scope: DataFrame, keys=(), cfg: Settings =
 
 
 def report_ledger_branch(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branches=None, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
-    scope = branch_scope(src, from_date, to_date, branches, cfg)
+    scope = materialize(branch_scope(src, from_date, to_date, branches, cfg), "ledger-branch-scope")
     led = ledger_branch_rows(src, scope, (), cfg)
     if ordered:
         led = led.orderBy(F.col("posting_ts").desc(), F.col("invoice").desc())

@@ -26,6 +26,7 @@ from tillbook.functions.rules import (
 from tillbook.operators.scope import business_day_range, one_branch, submitted_only
 from tillbook.operators.tenders import entries_by_mode, pos_by_mode
 from tillbook.plans import tree as T
+from tillbook.session import materialize
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -115,8 +116,8 @@ def precedence_details(rows: DataFrame, groups: DataFrame, keys: Sequence[str] =
 
 
 def report_precedence(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
-    scope = precedence_scope(src, from_date, to_date, branch, cfg)
-    rows = precedence_rows(src, scope, (), cfg)
+    scope = materialize(precedence_scope(src, from_date, to_date, branch, cfg), "precedence-scope")
+    rows = materialize(precedence_rows(src, scope, (), cfg), "precedence-rows")
     groups = precedence_groups(rows)
     details = precedence_details(rows, groups, (), cfg)
     summary = T.summary_rows(T.summary_figures(groups, "precedence", (), cfg), (), cfg)

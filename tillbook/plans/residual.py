@@ -35,6 +35,7 @@ from tillbook.functions.rules import (
 )
 from tillbook.operators.scope import business_day_range, many_branches, submitted_only
 from tillbook.plans import tree as T
+from tillbook.session import materialize
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -197,8 +198,8 @@ def residual_details(src: Sources, scope: DataFrame, groups: DataFrame, keys: Se
 
 def report_residual(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branches=None, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
     """Collections tree for many branches (pooled) over 03:00 business days."""
-    scope = residual_scope(src, from_date, to_date, branches, cfg)
-    rows = residual_rows(src, scope, (), cfg)
+    scope = materialize(residual_scope(src, from_date, to_date, branches, cfg), "residual-scope")
+    rows = materialize(residual_rows(src, scope, (), cfg), "residual-rows")
     groups = residual_groups(rows)
     details = residual_details(src, scope, groups, (), cfg)
     summary = T.summary_rows(T.summary_figures(groups, "residual", (), cfg), (), cfg)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Adaptive execution re-plans joins from measured sizes (broadcasting a
@@ -47,3 +47,20 @@ def output_dir(spark: SparkSession, job: str) -> str:
     if not base:
         base = os.path.join(checkpoint_dir(spark), "tillbook-output")
     return os.path.join(base, job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once and return it read back from a Parquet table in
+    the shared output folder.
+
+    A report uses its scoped invoices, entry allocations and lines in
+    several branches of its plan (groups, details, summary).  Spark would
+    otherwise recompute each of them, re-reading and re-shuffling the
+    invoice table, once per use: column pruning gives every copy a slightly
+    different scan, so shuffle reuse does not catch them.  Writing the
+    shared result once cuts that lineage, and a table on shared storage
+    outlives any lost executor."""
+    spark = df.sparkSession
+    path = output_dir(spark, f"stage-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
