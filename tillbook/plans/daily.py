@@ -20,6 +20,7 @@ from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import residual as RS
 from tillbook.plans import tree as T
+from tillbook.session import materialize
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -47,7 +48,7 @@ def allocation_scope_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAUL
 
 
 def allocation_lines_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    scope = allocation_scope_by_day(src, from_date, to_date, cfg)
+    scope = materialize(allocation_scope_by_day(src, from_date, to_date, cfg), "allocation-scope-by-day")
     advances = A.order_advances(src, from_date, to_date, all_branches=True)
     return AL.collection_lines(src, scope, advances, KEYS, cfg)
 
