@@ -16,7 +16,6 @@ WRITERS = {
     "load_sales_invoices",
     "load_invoice_payments",
     "load_payment_entries",
-    "merge_invoice_versions",
     "streaming_residual_groups",
 }
 JOBS = sorted(

@@ -682,14 +682,6 @@ def load_payment_entries(spark, sf_dir):
     return curate.load_payment_entries(src.payment_entry, src.payment_reference, output_dir(spark, "load_payment_entries"))
 
 
-def merge_invoice_versions(spark, sf_dir):
-    """Stored invoices (modified before March) merged with later arrivals."""
-    from tillbook.sources import curate
-    from tillbook.session import output_dir
-
-    return curate.merge_invoice_versions(_src(spark, sf_dir).sales_invoice, output_dir(spark, "merge_invoice_versions"))
-
-
 def streaming_residual_groups(spark, sf_dir):
     """Residual branch/day group totals maintained by a stream of invoice
     versions; runs the stream over the invoice extract to completion and

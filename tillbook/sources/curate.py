@@ -6,7 +6,7 @@ write curated tables (plus quarantine tables holding the rejected rows with
 a reason).  Writes overwrite the target as a whole, so a rerun on the same
 input leaves the same table.
 
-``merge_invoice_versions`` keeps a curated invoice table current as new
+``merge_invoice_batch`` keeps a curated invoice table current as new
 versions arrive: each batch is merged by name (newest ``modified`` wins)
 into a new snapshot, and a small commit log records which batch produced
 which snapshot.  A batch already in the log is skipped, and a snapshot
@@ -163,9 +163,6 @@ class VersionedTable:
             out.close()
 
 
-MERGE_COLUMNS = ["name", "docstatus", "grand_total", "paid_amount", "modified"]
-
-
 def merge_invoice_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of invoice versions by name, newest ``modified``
     winning; repeated rows count once; a batch already applied is skipped.
@@ -177,15 +174,5 @@ def merge_invoice_batch(table: VersionedTable, batch: DataFrame, batch_id: str)
     return table.current()
 
 
-def merge_invoice_versions(raw: DataFrame, root: str, split_at: str = "2026-03-01 00:00:00", columns=MERGE_COLUMNS) -> DataFrame:
-    """Build the stored table from rows modified before ``split_at`` and
-    merge the later rows as one batch."""
-    rows = raw.select(*columns)
-    cut = F.lit(split_at).cast("timestamp_ntz")
-    table = VersionedTable(raw.sparkSession, root)
-    merge_invoice_batch(table, rows.where(F.col("modified") < cut), "initial")
-    return merge_invoice_batch(table, rows.where(F.col("modified") >= cut), f"arrivals-from-{split_at}").select(*columns)
-
-
 def read_raw_invoices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SALES_INVOICE).parquet(path)
