@@ -61,3 +61,21 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_state_expires_after_retention(spark, scratch_dir):
+    folder = data_dir("odd")
+    src = read_sources(spark, folder)
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    for part, target in _write_arrivals(src.sales_invoice, incoming, os.path.join(scratch_dir, "staging")):
+        os.rename(part, target)
+    out = os.path.join(scratch_dir, "stream")
+    q = start_residual_groups_stream(
+        spark, incoming, src, os.path.join(out, "totals"), os.path.join(out, "checkpoint"), FROM, TO,
+        retention="1 day",
+    )
+    q.awaitTermination()
+    kept = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    invoices = src.sales_invoice.select("name").distinct().count()
+    assert kept < invoices / 2

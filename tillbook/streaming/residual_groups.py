@@ -15,8 +15,10 @@ records the batch id; a batch replayed after a restart finds its id
 recorded and is skipped, so nothing is counted twice or lost.  The totals
 table holds one row per branch, day and label (bounded by the calendar and
 the mode vocabulary, not by the number of invoices), so each commit
-rewrites it whole.  The per-invoice state grows with the number of
-invoices; on a cluster, use the RocksDB state store provider.
+rewrites it whole.  The per-invoice state is kept until the watermark on
+``modified`` passes an invoice's newest version by a retention period, so
+it holds the invoices still open to revision rather than every invoice ever
+seen; on a cluster, use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -93,7 +95,11 @@ def _aggregate(rows: pd.DataFrame) -> dict[tuple, list]:
 
 def _latest_version(key, batches, state):
     """Per invoice: emit (old contribution negated) + (new contribution)
-    when a newer version arrives; remember the newest."""
+    when a newer version arrives; remember the newest until the watermark
+    has passed it by the retention period."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     rows = pd.concat(list(batches), ignore_index=True)
     newest = rows["modified"].max()
     old: dict = {}
@@ -112,6 +118,7 @@ def _latest_version(key, batches, state):
     for k, (a, n) in new.items():
         out.append((k[0], dt.date.fromisoformat(k[1]), k[2], Decimal(a), int(n)))
     state.update((pd.Timestamp(newest).to_pydatetime(), json.dumps([[list(k), v] for k, v in new.items()])))
+    state.setTimeoutTimestamp(int(rows["event_ms"].max()) + 1)
     if out:
         yield pd.DataFrame(out, columns=["pos_profile", "business_date", "group_label", "amount", "n"])
 
@@ -137,11 +144,18 @@ def start_residual_groups_stream(
     cfg: Settings = DEFAULT_SETTINGS,
     max_files_per_trigger: int = 1,
     file_glob: str = "*.parquet",
+    retention: str = "90 days",
 ):
     """Start the stream over the invoice files matching ``file_glob`` in the
     folder ``invoice_path`` (read in file order, ``max_files_per_trigger``
     at a time) and return the query.  ``src`` supplies the payment and mode
-    tables."""
+    tables.
+
+    ``retention`` bounds the per-invoice state: once the newest version
+    seen (by ``modified``) is that far behind the newest version of any
+    invoice, the invoice's state is dropped, and rows that far behind are
+    ignored.  It must exceed the longest gap between two versions of one
+    invoice."""
     stream = (
         spark.readStream.schema(schemas.SALES_INVOICE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -149,8 +163,14 @@ def start_residual_groups_stream(
         .parquet(invoice_path)
     )
     rows = contribution_rows(src, stream, from_date, to_date, cfg)
+    event_time = F.col("modified").cast("timestamp")
+    rows = (
+        rows.withColumn("event_time", event_time)
+        .withColumn("event_ms", F.unix_millis(event_time))
+        .withWatermark("event_time", retention)
+    )
     deltas = rows.groupBy("invoice").applyInPandasWithState(
-        _latest_version, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _latest_version, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     table = VersionedTable(spark, totals_root)
 
