@@ -588,7 +588,9 @@ def sort_groups(spark, sf_dir):
 
 
 def sort_returns_last(spark, sf_dir):
-    """Position of each till-only group: sales first, then by label."""
+    """Position of each till-only group: sales first, then by label.  One
+    row per label (channels x modes x return flag), so a single window task
+    ranks them."""
     _, _, groups = _pos_only_parts(_src(spark, sf_dir))
     w = Window.orderBy(*T.group_order("pos_only"))
     return groups.select("group_label", "is_return", F.row_number().over(w).alias("rank"))

@@ -16,9 +16,23 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Rewriting only the business days a run covers.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle sizing for large inputs: start with many partitions and let
+    # adaptive execution merge them towards the advisory size, so a
+    # partition stays well inside executor memory at any input size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """``builder`` with the recommended settings.  Call it before your own
+    ``.config`` calls: a later setting of the same key wins."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in
     ``spark.checkpoint.dir``; it must be set for jobs that cut lineage."""
