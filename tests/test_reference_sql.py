@@ -38,6 +38,24 @@ PAIRS = [
     ("entry_references", Q.ENTRY_REFERENCES_SQL),
     ("business_day_range", Q.BUSINESS_DAY_RANGE_SQL),
     ("submitted_only", Q.SUBMITTED_ONLY_SQL),
+    ("pos_invoices_only", Q.POS_INVOICES_ONLY_SQL),
+    ("one_branch", Q.ONE_BRANCH_SQL),
+    ("many_branches", Q.MANY_BRANCHES_SQL),
+    ("calendar_range", Q.CALENDAR_RANGE_SQL),
+    ("invoice_references", Q.INVOICE_REFERENCES_SQL),
+    ("sales_channel_legacy", Q.SALES_CHANNEL_LEGACY_SQL),
+    ("cash_by_name", Q.CASH_BY_NAME_SQL),
+    ("entry_tender_class", Q.ENTRY_TENDER_CLASS_SQL),
+    ("group_label", Q.GROUP_LABEL_SQL),
+    ("return_sign", Q.RETURN_SIGN_SQL),
+    ("cash_modes", Q.CASH_MODES_SQL),
+    ("branch_warehouse", Q.BRANCH_WAREHOUSE_SQL),
+    ("mode_types", Q.MODE_TYPES_SQL),
+    ("pos_by_mode", Q.POS_BY_MODE_SQL),
+    ("entries_by_mode", Q.ENTRIES_BY_MODE_SQL),
+    ("entry_rollup", Q.ENTRY_ROLLUP_SQL),
+    ("non_cash_paid", Q.NON_CASH_PAID_SQL),
+    ("branch_card_amount", Q.BRANCH_CARD_AMOUNT_SQL),
 ]
 
 

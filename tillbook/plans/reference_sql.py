@@ -451,3 +451,73 @@ SELECT 'Sales Invoice' AS doc_type, name FROM inv WHERE docstatus = 1
 UNION ALL
 SELECT 'Payment Entry', name FROM payment_entry WHERE docstatus = 1
 """
+
+
+# -- scope filters, rules and small lookups ------------------------------------------
+
+POS_INVOICES_ONLY_SQL = _BASE + "SELECT name, docstatus FROM inv WHERE is_pos = 1"
+ONE_BRANCH_SQL = _BASE + "SELECT name FROM inv WHERE pos_profile = 'Saihat'"
+MANY_BRANCHES_SQL = _BASE + "SELECT name, pos_profile FROM inv WHERE pos_profile IN ('Saihat', 'Doha')"
+CALENDAR_RANGE_SQL = _BASE + r"""
+SELECT name, posting_date FROM inv WHERE posting_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-14'
+"""
+INVOICE_REFERENCES_SQL = r"""
+SELECT name, parent, reference_name, allocated_amount FROM payment_reference WHERE reference_doctype = 'Sales Invoice'
+"""
+SALES_CHANNEL_LEGACY_SQL = _BASE + r"""
+SELECT name, customer,
+       CASE WHEN customer = 'Home Sales Customer' THEN 'Home Sales'
+            WHEN customer = 'Walk-in Customer' THEN 'Counter Sales'
+            ELSE 'Online Sales' END AS channel
+FROM inv
+"""
+CASH_BY_NAME_SQL = _BASE + r"""
+SELECT name, mode_of_payment, coalesce(lower(mode_of_payment) LIKE 'cash%', false) AS is_cash FROM till
+"""
+
+# Entry mode classes: Cash by prefix, else Card by one of three prefixes,
+# else the name itself; prefixes ignore case.
+_ENTRY_CLASS = r"""CASE WHEN lower({m}) LIKE 'cash%' THEN 'Cash'
+            WHEN lower({m}) LIKE 'card%' OR lower({m}) LIKE 'mada%' OR lower({m}) LIKE 'visa%' THEN 'Card'
+            ELSE {m} END"""
+
+ENTRY_TENDER_CLASS_SQL = f"""
+SELECT mode, {_ENTRY_CLASS.format(m="mode")} AS class
+FROM (SELECT DISTINCT mode_of_payment AS mode FROM payment_entry)
+"""
+GROUP_LABEL_SQL = _RESIDUAL + "SELECT invoice, payment_row, label FROM rrows"
+RETURN_SIGN_SQL = _BASE + "SELECT name, CASE WHEN is_return = 1 AND grand_total > 0 THEN -1 ELSE 1 END AS sign FROM inv"
+CASH_MODES_SQL = "SELECT name AS mode FROM mode_of_payment WHERE type = 'Cash'"
+BRANCH_WAREHOUSE_SQL = "SELECT name AS branch, warehouse FROM pos_profile"
+MODE_TYPES_SQL = _BASE + r"""
+SELECT p.name, p.mode_of_payment, m.type FROM pay p LEFT JOIN mode_of_payment m ON m.name = p.mode_of_payment
+"""
+
+# -- per-invoice tender aggregates -----------------------------------------------------
+
+POS_BY_MODE_SQL = _PRECEDENCE + "SELECT inv AS invoice, mode, CAST(amt AS DECIMAL(18,2)) AS amount FROM pbm"
+ENTRIES_BY_MODE_SQL = _PRECEDENCE + "SELECT inv AS invoice, mode, CAST(amt AS DECIMAL(18,2)) AS amount FROM ebm"
+ENTRY_ROLLUP_SQL = _BASE + f""",
+r AS (SELECT * FROM eref WHERE reference_doctype = 'Sales Invoice'),
+top AS (
+  SELECT reference_name, entry_mode AS top FROM (
+    SELECT reference_name, entry_mode,
+           row_number() OVER (PARTITION BY reference_name ORDER BY lower(entry_mode) DESC, entry_mode DESC) AS rn
+    FROM r WHERE entry_mode IS NOT NULL)
+  WHERE rn = 1
+),
+total AS (SELECT reference_name, sum(allocated_amount) AS amount FROM r GROUP BY reference_name)
+SELECT total.reference_name AS invoice, {_ENTRY_CLASS.format(m="top")} AS class, CAST(amount AS DECIMAL(18,2)) AS amount
+FROM total LEFT JOIN top USING (reference_name)
+"""
+NON_CASH_PAID_SQL = _RESIDUAL + r"""
+SELECT s.name AS invoice, CAST(coalesce(nc.nc, 0) AS DECIMAL(18,2)) AS non_cash FROM s LEFT JOIN nc ON nc.parent = s.name
+"""
+BRANCH_CARD_AMOUNT_SQL = _BASE + r""",
+cm(branch, mode) AS (
+  VALUES ('Saihat', 'Card-SA'), ('Saihat', 'Card-FA'), ('Faisaliya', 'Card-FA'), ('Doha', 'Card-DO'), ('Doha', 'Card-FA')
+)
+SELECT i.name AS invoice, CAST(sum(p.amount) AS DECIMAL(18,2)) AS card
+FROM inv i JOIN pay p ON p.parent = i.name JOIN cm ON cm.branch = i.pos_profile AND cm.mode = p.mode_of_payment
+GROUP BY i.name
+"""
