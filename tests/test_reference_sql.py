@@ -56,6 +56,24 @@ PAIRS = [
     ("entry_rollup", Q.ENTRY_ROLLUP_SQL),
     ("non_cash_paid", Q.NON_CASH_PAID_SQL),
     ("branch_card_amount", Q.BRANCH_CARD_AMOUNT_SQL),
+    ("valid_advances", Q.VALID_ADVANCES_SQL),
+    ("applied_advances", Q.APPLIED_ADVANCES_SQL),
+    ("order_advances", Q.ORDER_ADVANCES_SQL),
+    ("distinct_advances", Q.DISTINCT_ADVANCES_SQL),
+    ("one_advance_per_entry", Q.ONE_ADVANCE_PER_ENTRY_SQL),
+    ("open_advances", Q.OPEN_ADVANCES_SQL),
+    ("cash_net_of_change", Q.CASH_NET_OF_CHANGE_SQL),
+    ("invoice_tenders", Q.INVOICE_TENDERS_SQL),
+    ("allocation_label", Q.ALLOCATION_LABEL_SQL),
+    ("positive_lines", Q.POSITIVE_LINES_SQL),
+    ("payments_in_scope", Q.PAYMENTS_IN_SCOPE_SQL),
+    ("invoice_payments_left", Q.INVOICE_PAYMENTS_LEFT_SQL),
+    ("nonzero_details", Q.NONZERO_DETAILS_SQL),
+    ("invoice_dual_tenders", Q.INVOICE_DUAL_TENDERS_SQL),
+    ("drilldown_pos_only", Q.DRILLDOWN_POS_ONLY_SQL),
+    ("report_grand_total", Q.REPORT_GRAND_TOTAL_SQL),
+    ("vat_summary", Q.VAT_SUMMARY_SQL),
+    ("ledger_totals", Q.LEDGER_TOTALS_SQL),
 ]
 
 

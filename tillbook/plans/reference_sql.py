@@ -521,3 +521,94 @@ SELECT i.name AS invoice, CAST(sum(p.amount) AS DECIMAL(18,2)) AS card
 FROM inv i JOIN pay p ON p.parent = i.name JOIN cm ON cm.branch = i.pos_profile AND cm.mode = p.mode_of_payment
 GROUP BY i.name
 """
+
+
+# -- allocation steps ---------------------------------------------------------------
+
+_ORDER_CHANNEL = r"""CASE WHEN customer IN ('HUNGER STATION', 'KETA', 'JAHEZ', 'TO YOU') THEN 'Online Sales'
+            WHEN customer = 'Walk-in Customer' THEN 'Counter Sales' ELSE 'Home Sales' END"""
+
+VALID_ADVANCES_SQL = _ALLOCATION + "SELECT reference, inv AS invoice, is_adv AS is_advance FROM refs"
+APPLIED_ADVANCES_SQL = _ALLOCATION + r"""
+SELECT r.reference, r.advance_voucher_no AS "order", r.inv AS invoice,
+       b.head || ' - Sales Advance - ' || coalesce(r.entry_mode, 'None') AS label,
+       CAST(r.allocated_amount * b.sgn AS DECIMAL(18,2)) AS amount
+FROM refs r JOIN bal b ON b.inv = r.inv WHERE r.is_adv
+"""
+ORDER_ADVANCES_SQL = _ALLOCATION + r"""
+SELECT r.reference, r.entry, o.name AS "order", CAST(r.allocated_amount AS DECIMAL(18,2)) AS amount,
+       r.entry_mode AS mode, o.customer
+FROM eref r JOIN sales_order o ON o.name = r.reference_name
+WHERE r.reference_doctype = 'Sales Order' AND r.entry_type = 'Receive'
+  AND r.entry_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+  AND o.set_warehouse = (SELECT warehouse FROM wh)
+"""
+DISTINCT_ADVANCES_SQL = _ALLOCATION + r"""
+SELECT entry, ord AS "order", CAST(amt AS DECIMAL(18,2)) AS amount, mode, customer FROM oa
+"""
+ONE_ADVANCE_PER_ENTRY_SQL = _ALLOCATION + r"""
+SELECT entry, ord AS "order", CAST(amt AS DECIMAL(18,2)) AS amount, mode, customer FROM one
+"""
+OPEN_ADVANCES_SQL = _ALLOCATION + f"""
+SELECT entry, ord AS "order", {_ORDER_CHANNEL} || ' - Sales Advance - ' || coalesce(mode, 'None') AS label,
+       CAST(amt AS DECIMAL(18,2)) AS amount
+FROM one WHERE entry NOT IN (SELECT entry FROM refs WHERE is_adv)
+"""
+CASH_NET_OF_CHANGE_SQL = _ALLOCATION + r"""
+SELECT inv AS invoice, CAST(cash AS DECIMAL(18,2)) AS cash, CAST(net AS DECIMAL(18,2)) AS net_cash FROM bal
+"""
+INVOICE_TENDERS_SQL = _ALLOCATION + "SELECT inv AS invoice, kind, mode, CAST(amt AS DECIMAL(18,2)) AS amount FROM buckets"
+ALLOCATION_LABEL_SQL = _ALLOCATION + "SELECT kind, name AS doc, label FROM lines"
+POSITIVE_LINES_SQL = _ALLOCATION + r"""
+SELECT inv AS invoice, 'Cash' AS tail, CAST(net AS DECIMAL(18,2)) AS amount, coalesce(net > 0, false) AS kept FROM bal
+UNION ALL
+SELECT inv, coalesce(mode, 'None'), CAST(amt AS DECIMAL(18,2)), coalesce(amt > 0, false) FROM buckets WHERE kind = 'tender'
+UNION ALL
+SELECT inv, 'Credit Sale', CAST(balance AS DECIMAL(18,2)), coalesce(balance > 0, false) FROM bal
+"""
+PAYMENTS_IN_SCOPE_SQL = _ALLOCATION + r"""
+SELECT 'till' AS source, p.name AS row_name, p.parent AS invoice, CAST(p.amount AS DECIMAL(18,2)) AS amount
+FROM pay p JOIN s ON s.name = p.parent
+UNION ALL
+SELECT 'entry', reference, inv, CAST(allocated_amount AS DECIMAL(18,2)) FROM refs
+"""
+
+# -- residual, precedence and till-only steps ------------------------------------------
+
+INVOICE_PAYMENTS_LEFT_SQL = _RESIDUAL + r"""
+SELECT s.name AS invoice, t.name AS payment_row, t.mode_of_payment, t.amount FROM s LEFT JOIN till t ON t.parent = s.name
+"""
+NONZERO_DETAILS_SQL = RESIDUAL_DETAILS_SQL
+INVOICE_DUAL_TENDERS_SQL = _PRECEDENCE + r"""
+SELECT inv AS invoice, pos_mode, CAST(pos_amount AS DECIMAL(18,2)) AS pos_amount,
+       entry_mode, CAST(entry_amount AS DECIMAL(18,2)) AS entry_amount
+FROM dual
+"""
+DRILLDOWN_POS_ONLY_SQL = _POS_ONLY + "SELECT label AS group_label, inv AS invoice, CAST(amt AS DECIMAL(18,2)) AS amount FROM det"
+
+# -- totals across reports ---------------------------------------------------------------
+# Each report's statement runs as its own sub-query.
+
+_TREES = {"allocation": _ALLOCATION, "precedence": _PRECEDENCE, "residual": _RESIDUAL}
+
+REPORT_GRAND_TOTAL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, total FROM ({body} SELECT total FROM fig)" for name, body in _TREES.items()
+)
+VAT_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, section, name, amount FROM ({body} SELECT section, name, amount FROM summ)"
+    for name, body in _TREES.items()
+)
+_MONEY_SUMS = ", ".join(
+    f"CAST(coalesce(sum({c}), 0) AS DECIMAL(18,2)) AS {c}"
+    for c in ["grand_total", "walkin_cash", "walkin_card", "home_cash", "home_card"]
+)
+_AGGREGATOR_SUMS = ", ".join(
+    f"CAST(coalesce(sum({c}), 0) AS DECIMAL(18,2)) AS {c}" for c in ["hunger_station", "keeta", "jahez", "to_you"]
+)
+LEDGER_TOTALS_SQL = f"""
+SELECT 'basic' AS ledger, {_MONEY_SUMS}, CAST(NULL AS DECIMAL(18,2)) AS home_credit, {_AGGREGATOR_SUMS}
+FROM ({LEDGER_BASIC_SQL})
+UNION ALL
+SELECT 'branch', {_MONEY_SUMS}, CAST(coalesce(sum(home_credit), 0) AS DECIMAL(18,2)), {_AGGREGATOR_SUMS}
+FROM ({LEDGER_BRANCH_SQL})
+"""
