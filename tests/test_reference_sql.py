@@ -74,6 +74,20 @@ PAIRS = [
     ("report_grand_total", Q.REPORT_GRAND_TOTAL_SQL),
     ("vat_summary", Q.VAT_SUMMARY_SQL),
     ("ledger_totals", Q.LEDGER_TOTALS_SQL),
+    ("aggregator_columns", Q.AGGREGATOR_COLUMNS_SQL),
+    ("ledger_cash_card", Q.LEDGER_CASH_CARD_SQL),
+    ("branch_walkin_split", Q.BRANCH_WALKIN_SPLIT_SQL),
+    ("branch_home_cash", Q.BRANCH_HOME_CASH_SQL),
+    ("branch_home_card", Q.BRANCH_HOME_CARD_SQL),
+    ("branch_home_credit", Q.BRANCH_HOME_CREDIT_SQL),
+    ("sort_ledger_by_date", Q.SORT_LEDGER_BY_DATE_SQL),
+    ("sort_ledger_by_time", Q.SORT_LEDGER_BY_TIME_SQL),
+    ("sort_details", Q.SORT_DETAILS_SQL),
+    ("sort_groups", Q.SORT_GROUPS_SQL),
+    ("sort_returns_last", Q.SORT_RETURNS_LAST_SQL),
+    ("report_tree", Q.REPORT_TREE_SQL),
+    ("receipt_lines", Q.RECEIPT_LINES_SQL),
+    ("receipt_headline", Q.RECEIPT_HEADLINE_SQL),
 ]
 
 

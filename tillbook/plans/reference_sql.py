@@ -612,3 +612,60 @@ UNION ALL
 SELECT 'branch', {_MONEY_SUMS}, CAST(coalesce(sum(home_credit), 0) AS DECIMAL(18,2)), {_AGGREGATOR_SUMS}
 FROM ({LEDGER_BRANCH_SQL})
 """
+
+
+# -- ledger columns ---------------------------------------------------------------------
+
+AGGREGATOR_COLUMNS_SQL = f"SELECT invoice, hunger_station, keeta, jahez, to_you FROM ({LEDGER_BASIC_SQL})"
+LEDGER_CASH_CARD_SQL = f"SELECT invoice, walkin_cash, walkin_card, home_cash, home_card FROM ({LEDGER_BASIC_SQL})"
+BRANCH_WALKIN_SPLIT_SQL = _BRANCH_LEDGER + "SELECT invoice, walkin_cash, walkin_card FROM led"
+BRANCH_HOME_CASH_SQL = _BRANCH_LEDGER + "SELECT invoice, home_cash FROM led"
+BRANCH_HOME_CARD_SQL = _BRANCH_LEDGER + "SELECT invoice, home_card FROM led"
+BRANCH_HOME_CREDIT_SQL = _BRANCH_LEDGER + "SELECT invoice, home_credit FROM led"
+
+# -- orderings ----------------------------------------------------------------------------
+
+SORT_LEDGER_BY_DATE_SQL = f"""
+SELECT invoice, CAST(row_number() OVER (ORDER BY posting_date DESC, invoice DESC) AS INTEGER) AS rank
+FROM ({LEDGER_BASIC_SQL})
+"""
+SORT_LEDGER_BY_TIME_SQL = _BRANCH_LEDGER + r"""
+SELECT invoice, CAST(row_number() OVER (ORDER BY ts DESC, invoice DESC) AS INTEGER) AS rank FROM led
+"""
+SORT_DETAILS_SQL = _PRECEDENCE + r"""
+SELECT label AS group_label, inv AS invoice, CAST(row_number() OVER (PARTITION BY label ORDER BY inv) AS INTEGER) AS rank
+FROM det
+"""
+_GROUP_ORDER = {"allocation": "label", "precedence": "lower(label), label", "residual": "lower(label), label"}
+SORT_GROUPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, label AS group_label, CAST(row_number() OVER (ORDER BY {_GROUP_ORDER[name]}) AS INTEGER) AS rank"
+    f" FROM ({body} SELECT label FROM g2)"
+    for name, body in _TREES.items()
+)
+SORT_RETURNS_LAST_SQL = _POS_ONLY + r"""
+SELECT label AS group_label, gr AS is_return, CAST(row_number() OVER (ORDER BY gr, label) AS INTEGER) AS rank FROM g2
+"""
+
+# -- ordered trees and the receipt ---------------------------------------------------------
+# Ascending sorts put NULLs first, as Spark does.
+
+REPORT_TREE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY section, lower(group_label) NULLS FIRST, group_label NULLS FIRST, indent, name NULLS FIRST, amount NULLS FIRST) AS INTEGER) AS line_no,
+       name, amount, invoice, parent, indent, section, group_label, is_return
+FROM ({RESIDUAL_REPORT_SQL})
+"""
+_RECEIPT = f"""
+SELECT CAST(row_number() OVER (ORDER BY section, group_label NULLS FIRST, indent, name NULLS FIRST, amount NULLS FIRST) AS INTEGER) AS line_no,
+       name, CAST(CAST(coalesce(amount, 0) AS DECIMAL(18,2)) AS VARCHAR) AS amount_text,
+       CASE WHEN section > 0 THEN CASE WHEN name LIKE '%VAT%' THEN 'summary' ELSE '' END
+            WHEN indent = 0 THEN 'parent' ELSE 'child' END AS row_class,
+       amount
+FROM ({ALLOCATION_REPORT_SQL})
+"""
+RECEIPT_LINES_SQL = f"SELECT line_no, name, amount_text, row_class FROM ({_RECEIPT})"
+RECEIPT_HEADLINE_SQL = f"""
+SELECT CAST(coalesce(arg_max(amount, line_no) FILTER (WHERE upper(name) LIKE '%TOTAL%'), 0) AS DECIMAL(18,2)) AS total_sales,
+       CAST(coalesce(arg_max(amount, line_no) FILTER (WHERE name LIKE '%Total Cash%'), 0) AS DECIMAL(18,2)) AS total_cash,
+       CAST(coalesce(arg_max(amount, line_no) FILTER (WHERE name LIKE '%Total Card%'), 0) AS DECIMAL(18,2)) AS total_card
+FROM ({_RECEIPT})
+"""
