@@ -88,6 +88,10 @@ PAIRS = [
     ("report_tree", Q.REPORT_TREE_SQL),
     ("receipt_lines", Q.RECEIPT_LINES_SQL),
     ("receipt_headline", Q.RECEIPT_HEADLINE_SQL),
+    ("ledger_branch_daily_export", Q.LEDGER_BRANCH_DAILY_EXPORT_SQL),
+    ("load_sales_invoices", Q.LOAD_SALES_INVOICES_SQL),
+    ("load_invoice_payments", Q.LOAD_INVOICE_PAYMENTS_SQL),
+    ("load_payment_entries", Q.LOAD_PAYMENT_ENTRIES_SQL),
 ]
 
 

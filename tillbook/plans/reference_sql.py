@@ -669,3 +669,44 @@ SELECT CAST(coalesce(arg_max(amount, line_no) FILTER (WHERE upper(name) LIKE '%T
        CAST(coalesce(arg_max(amount, line_no) FILTER (WHERE name LIKE '%Total Card%'), 0) AS DECIMAL(18,2)) AS total_card
 FROM ({_RECEIPT})
 """
+
+
+# -- per business day ----------------------------------------------------------------------
+# Every ledger row under each 03:00 business day whose window holds it; an
+# invoice exactly on the cutoff falls in two days.
+
+LEDGER_BRANCH_DAILY_EXPORT_SQL = _BRANCH_LEDGER + r""",
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS d)
+SELECT days.d AS business_date, posting_date, pos_profile, invoice, grand_total, walkin_cash, walkin_card,
+       home_cash, home_card, home_credit, hunger_station, keeta, jahez, to_you
+FROM led JOIN days ON led.ts BETWEEN days.d + INTERVAL 3 HOUR AND days.d + INTERVAL 27 HOUR
+"""
+
+# -- curation --------------------------------------------------------------------------------
+
+LOAD_SALES_INVOICES_SQL = r"""
+WITH cur AS (
+  SELECT * EXCLUDE (rn),
+         CASE WHEN regexp_full_match(trim(posting_time), '\d{1,2}:\d{2}:\d{2}(\.\d{1,6})?')
+               AND CAST(split_part(trim(posting_time), ':', 1) AS INTEGER) < 24
+              THEN posting_date + TRY_CAST(trim(posting_time) AS TIME) END AS posting_ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY modified DESC) AS rn FROM sales_invoice)
+  WHERE rn = 1
+)
+SELECT name, customer, pos_profile, posting_date, posting_time, posting_ts, docstatus, is_pos, is_return,
+       grand_total, paid_amount, change_amount, remarks, modified,
+       posting_ts IS NOT NULL AND coalesce(docstatus IN (0, 1, 2), false)
+         AND coalesce(is_pos IN (0, 1), false) AND coalesce(is_return IN (0, 1), false) AS valid
+FROM cur
+"""
+LOAD_INVOICE_PAYMENTS_SQL = r"""
+SELECT DISTINCT p.name, p.parent, p.parenttype, p.parentfield, p.idx, p.mode_of_payment, p.amount,
+       NOT EXISTS (SELECT 1 FROM sales_invoice i WHERE i.name = p.parent) AS orphan
+FROM invoice_payment p
+"""
+LOAD_PAYMENT_ENTRIES_SQL = r"""
+SELECT r.name, r.parent, r.idx, r.reference_doctype, r.reference_name, r.allocated_amount, r.advance_voucher_type,
+       r.advance_voucher_no, e.docstatus, e.payment_type, e.mode_of_payment AS entry_mode, e.posting_date AS entry_date,
+       e.name IS NOT NULL AS entry_found
+FROM payment_reference r LEFT JOIN payment_entry e ON e.name = r.parent
+"""
