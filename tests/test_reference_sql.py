@@ -92,6 +92,8 @@ PAIRS = [
     ("load_sales_invoices", Q.LOAD_SALES_INVOICES_SQL),
     ("load_invoice_payments", Q.LOAD_INVOICE_PAYMENTS_SQL),
     ("load_payment_entries", Q.LOAD_PAYMENT_ENTRIES_SQL),
+    ("allocation_by_branch_day", Q.ALLOCATION_BY_BRANCH_DAY_SQL),
+    ("daily_closing_summary", Q.DAILY_CLOSING_SUMMARY_SQL),
 ]
 
 

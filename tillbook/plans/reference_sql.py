@@ -710,3 +710,118 @@ SELECT r.name, r.parent, r.idx, r.reference_doctype, r.reference_name, r.allocat
        e.name IS NOT NULL AS entry_found
 FROM payment_reference r LEFT JOIN payment_entry e ON e.name = r.parent
 """
+
+
+# -- allocation for every branch and business day ---------------------------------------------
+# The one-branch, one-day allocation report restated with (p, d) = (branch,
+# business day) on every row: each profile's own warehouse decides its
+# advances, invoices exactly on 04:00 fall in both days, open advances take
+# their entry's calendar day and every branch owning the order's warehouse.
+
+_ALLOCATION_BY_DAY = _BASE + r""",
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS d),
+br AS (SELECT name AS p, warehouse AS wh, disabled FROM pos_profile),
+s AS (
+  SELECT br.p, days.d, br.wh, inv.*
+  FROM inv JOIN br ON inv.pos_profile = br.p
+  JOIN days ON inv.ts BETWEEN days.d + INTERVAL 4 HOUR AND days.d + INTERVAL 28 HOUR
+  WHERE inv.docstatus = 1
+),
+refs AS (
+  SELECT r.*, s.p, s.d, s.name AS inv,
+         coalesce(r.advance_voucher_type = 'Sales Order' AND o.name IS NOT NULL AND o.set_warehouse = s.wh, false) AS is_adv
+  FROM eref r JOIN s ON s.name = r.reference_name
+  LEFT JOIN sales_order o ON o.name = r.advance_voucher_no
+  WHERE r.reference_doctype = 'Sales Invoice'
+),
+pbm AS (
+  SELECT s.p, s.d, q.parent AS inv, q.mode_of_payment AS mode, sum(q.amount) AS amt
+  FROM pay q JOIN s ON s.name = q.parent GROUP BY ALL
+),
+tend AS (
+  SELECT p, d, inv, mode, amt FROM pbm
+  UNION ALL SELECT p, d, inv, entry_mode, allocated_amount FROM refs WHERE NOT is_adv
+),
+buckets AS (
+  SELECT t.p, t.d, t.inv,
+         CASE WHEN cm.name IS NOT NULL THEN 'cash' ELSE 'tender' END AS kind,
+         CASE WHEN cm.name IS NOT NULL THEN NULL ELSE t.mode END AS mode,
+         sum(t.amt) AS amt
+  FROM tend t LEFT JOIN (SELECT name FROM mode_of_payment WHERE type = 'Cash') cm ON cm.name = t.mode
+  GROUP BY ALL
+  UNION ALL
+  SELECT p, d, inv, 'advance', NULL, sum(allocated_amount) FROM refs WHERE is_adv GROUP BY p, d, inv
+),
+agg AS (
+  SELECT p, d, inv, sum(amt) FILTER (WHERE kind = 'cash') AS cash, sum(amt) FILTER (WHERE kind = 'tender') AS tsum,
+         sum(amt) FILTER (WHERE kind = 'advance') AS asum
+  FROM buckets GROUP BY p, d, inv
+),
+bal0 AS (
+  SELECT s.p, s.d, s.name AS inv, s.channel || CASE WHEN s.is_return = 1 THEN ' - Return' ELSE '' END AS head,
+         s.grand_total, coalesce(agg.asum, 0) AS asum, coalesce(agg.tsum, 0) AS tsum,
+         CASE WHEN s.is_return = 0 AND coalesce(agg.cash, 0) > 0 AND s.change_amount IS NOT NULL AND s.change_amount <> 0
+              THEN greatest(coalesce(agg.cash, 0) - s.change_amount, 0) ELSE coalesce(agg.cash, 0) END AS net,
+         CASE WHEN s.is_return = 1 AND s.grand_total > 0 THEN -1 ELSE 1 END AS sgn
+  FROM s LEFT JOIN agg ON agg.p = s.p AND agg.d = s.d AND agg.inv = s.name
+),
+bal AS (SELECT *, grand_total - asum - net - tsum AS balance FROM bal0),
+oa AS (
+  SELECT DISTINCT br.p, r.entry_date AS d, r.entry, o.name AS ord, r.allocated_amount AS amt, r.entry_mode AS mode, o.customer
+  FROM eref r JOIN sales_order o ON o.name = r.reference_name JOIN br ON o.set_warehouse = br.wh
+  WHERE r.reference_doctype = 'Sales Order' AND r.entry_type = 'Receive'
+    AND r.entry_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+),
+one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY p, d, entry ORDER BY ord DESC, amt DESC) AS rn FROM oa) WHERE rn = 1
+),
+lines AS (
+  SELECT b.p, b.d, b.head || ' - Sales Advance - ' || coalesce(r.entry_mode, 'None') AS label, r.allocated_amount * b.sgn AS amt
+  FROM refs r JOIN bal b ON b.p = r.p AND b.d = r.d AND b.inv = r.inv WHERE r.is_adv
+  UNION ALL
+  SELECT p, d, head || ' - Cash', net * sgn FROM bal WHERE net > 0
+  UNION ALL
+  SELECT b.p, b.d, b.head || ' - ' || coalesce(k.mode, 'None'), k.amt * b.sgn
+  FROM buckets k JOIN bal b ON b.p = k.p AND b.d = k.d AND b.inv = k.inv WHERE k.kind = 'tender' AND k.amt > 0
+  UNION ALL
+  SELECT p, d, head || ' - Credit Sale', balance * sgn FROM bal WHERE balance > 0
+  UNION ALL
+  SELECT p, d,
+         CASE WHEN customer IN ('HUNGER STATION', 'KETA', 'JAHEZ', 'TO YOU') THEN 'Online Sales'
+              WHEN customer = 'Walk-in Customer' THEN 'Counter Sales' ELSE 'Home Sales' END
+           || ' - Sales Advance - ' || coalesce(mode, 'None'),
+         amt
+  FROM one
+  WHERE NOT EXISTS (SELECT 1 FROM refs WHERE refs.is_adv AND refs.p = one.p AND refs.d = one.d AND refs.entry = one.entry)
+),
+groups AS (SELECT p, d, label, sum(amt) AS amount FROM lines GROUP BY p, d, label)
+"""
+
+ALLOCATION_BY_BRANCH_DAY_SQL = _ALLOCATION_BY_DAY + r"""
+SELECT p AS pos_profile, d AS business_date, label AS group_label, CAST(amount AS DECIMAL(18,2)) AS amount FROM groups
+"""
+DAILY_CLOSING_SUMMARY_SQL = _ALLOCATION_BY_DAY + r""",
+ga AS (SELECT p, d, label, amount, string_split(label, ' - ') AS parts FROM groups),
+g2 AS (
+  SELECT p, d, amount, parts[1] AS gch,
+         array_to_string(list_slice(parts, CASE WHEN len(parts) >= 2 AND parts[2] = 'Return' THEN 3 ELSE 2 END, len(parts)), ' - ') AS tail
+  FROM ga
+),
+fig AS (
+  SELECT p, d,
+         sum(amount) FILTER (WHERE gch IN ('Counter Sales', 'Home Sales') AND tail LIKE '%Cash%') AS cash,
+         sum(amount) FILTER (WHERE gch IN ('Counter Sales', 'Home Sales') AND tail NOT LIKE '%Cash%'
+                             AND tail NOT LIKE '%Sales Advance%' AND tail <> 'Credit Sale') AS card,
+         sum(amount) AS total
+  FROM g2 GROUP BY p, d
+),
+grid AS (SELECT br.p, days.d FROM br, days WHERE br.disabled = 0),
+out AS (
+  SELECT grid.p, grid.d, CAST(coalesce(fig.cash, 0) AS DECIMAL(18,2)) AS cash, CAST(coalesce(fig.card, 0) AS DECIMAL(18,2)) AS card,
+         CAST(coalesce(fig.total, 0) AS DECIMAL(18,2)) AS total
+  FROM grid LEFT JOIN fig ON fig.p = grid.p AND fig.d = grid.d
+)
+SELECT p AS pos_profile, d AS business_date, cash AS total_cash, card AS total_card,
+       CAST(total - """ + _VAT + r""" AS DECIMAL(18,2)) AS total_wo_vat, """ + _VAT + r""" AS total_vat, total
+FROM out
+"""
