@@ -75,3 +75,13 @@ def test_entry_state_filter_reaches_scan(spark):
     plan = _plan(src.entry_references())
     scan = next(line for line in plan.splitlines() if "payment_entry" in line and "FileScan" in line)
     assert "EqualTo(docstatus,1)" in scan
+
+
+def test_narrow_scope_dedups_only_candidates(spark):
+    """A one-branch, one-day scope filters versions at the scan and
+    semi-joins the candidate names before the current-version shuffle."""
+    src = read_sources(spark, data_dir("sf0.001"))
+    plan = _plan(allocation.allocation_scope(src, "2026-02-01", "2026-02-01", "Saihat"))
+    assert "LeftSemi" in plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "sales_invoice" in line]
+    assert any("EqualTo(pos_profile,Saihat)" in s and "LessThanOrEqual(posting_date,2026-02-02)" in s for s in scans)

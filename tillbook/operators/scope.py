@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,25 @@ def many_branches(df: DataFrame, branches, col: str = "pos_profile") -> DataFram
     return df.where(F.col(col).isin(*names))
 
 
+def candidate_versions(branches: list[str] | None, from_date, to_date, extra_days: int = 0) -> Column:
+    """A condition on raw invoice versions that the current version of every
+    invoice a report keeps must meet: submitted, in ``branches`` (None: any
+    branch; an empty list: none) and posted from ``from_date`` to
+    ``to_date`` plus ``extra_days`` (no date test when either is missing).
+
+    Since the current version meets it, every kept invoice has at least one
+    version that does; ``Sources.invoices(where=...)`` uses this to pick
+    current versions among those names only.  The condition is on plain
+    columns, so it reaches the Parquet scan."""
+    conds = [F.col("docstatus") == 1]
+    if branches is not None:
+        conds.append(F.col("pos_profile").isin(*branches) if branches else F.lit(False))
+    f, t = as_date(from_date), as_date(to_date)
+    if f is not None and t is not None:
+        conds.append(F.col("posting_date").between(F.lit(f), F.lit(t + dt.timedelta(days=extra_days))))
+    return reduce(lambda a, b: a & b, conds)
+
+
 def calendar_range(df: DataFrame, from_date, to_date, col: str = "posting_date") -> DataFrame:
     """Inclusive calendar range; with either date missing, keep all."""
     f, t = as_date(from_date), as_date(to_date)

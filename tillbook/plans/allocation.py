@@ -32,7 +32,7 @@ from tillbook.functions.rules import (
     zero,
 )
 from tillbook.operators import advances as A
-from tillbook.operators.scope import business_day_range, one_branch, submitted_only
+from tillbook.operators.scope import business_day_range, candidate_versions, one_branch, submitted_only
 from tillbook.operators.tenders import pos_by_mode, scoped_invoice_references
 from tillbook.plans import tree as T
 from tillbook.session import materialize
@@ -46,7 +46,8 @@ LINE_COLUMNS = ["kind", "label", "name", "invoice", "amount"]
 
 
 def allocation_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    inv = one_branch(submitted_only(src.invoices()), branch)
+    wanted = candidate_versions([branch] if branch else [], from_date, to_date, extra_days=1)
+    inv = one_branch(submitted_only(src.invoices(wanted)), branch)
     return business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.operators import advances as A
-from tillbook.operators.scope import date_grid, explode_business_days, submitted_only
+from tillbook.operators.scope import candidate_versions, date_grid, explode_business_days, submitted_only
 from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import residual as RS
@@ -32,7 +32,8 @@ GROUP_COLUMNS = ["pos_profile", "business_date", "group_label", "amount"]
 def residual_by_branch_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Residual group totals per branch value found on invoices (exactly as
     stored, NULL excluded) and 03:00 business day."""
-    inv = submitted_only(src.invoices()).where(F.col("pos_profile").isNotNull())
+    inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
+    inv = inv.where(F.col("pos_profile").isNotNull())
     scope = explode_business_days(inv, from_date, to_date, cfg.residual_cutoff)
     rows = RS.residual_rows(src, scope, KEYS, cfg)
     return RS.residual_groups(rows, KEYS).select(*GROUP_COLUMNS)
@@ -41,7 +42,7 @@ def residual_by_branch_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT
 def allocation_scope_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Submitted current invoices of the branches in the profile table, one
     row per 04:00 business day they fall in."""
-    inv = submitted_only(src.invoices())
+    inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
     branches = src.profiles().select(F.col("branch").alias("pos_profile"))
     inv = inv.join(branches, "pos_profile", "left_semi")
     return explode_business_days(inv, from_date, to_date, cfg.allocation_cutoff)
@@ -74,7 +75,7 @@ def daily_closing_summary(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_
 
 def ledger_branch_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Branch-ledger rows of every branch per 03:00 business day."""
-    inv = submitted_only(src.invoices())
+    inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
     scope = explode_business_days(inv, from_date, to_date, cfg.ledger_cutoff)
     led = L.ledger_branch_rows(src, scope, ("business_date",), cfg)
     return led.select("business_date", *L.BRANCH_COLUMNS)

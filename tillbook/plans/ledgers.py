@@ -23,7 +23,14 @@ from tillbook.functions.rules import (
     nz,
     zero,
 )
-from tillbook.operators.scope import business_day_range, calendar_range, many_branches, submitted_only
+from tillbook.operators.scope import (
+    business_day_range,
+    calendar_range,
+    candidate_versions,
+    many_branches,
+    parse_branches,
+    submitted_only,
+)
 from tillbook.operators.tenders import scoped_payments
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources
@@ -55,7 +62,8 @@ def aggregator_columns(cfg: Settings = DEFAULT_SETTINGS) -> list:
 # -- basic ledger -------------------------------------------------------------
 
 def basic_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branches=None) -> DataFrame:
-    inv = many_branches(submitted_only(src.invoices()), branches)
+    wanted = candidate_versions(parse_branches(branches) or None, from_date, to_date)
+    inv = many_branches(submitted_only(src.invoices(wanted)), branches)
     return calendar_range(inv, from_date, to_date)
 
 
@@ -105,7 +113,8 @@ def branch_mode_map(spark: SparkSession, cfg: Settings = DEFAULT_SETTINGS) -> Da
 
 
 def branch_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    inv = many_branches(submitted_only(src.invoices()), branches)
+    wanted = candidate_versions(parse_branches(branches) or None, from_date, to_date, extra_days=1)
+    inv = many_branches(submitted_only(src.invoices(wanted)), branches)
     return business_day_range(inv, from_date, to_date, cfg.ledger_cutoff)
 
 

@@ -23,7 +23,7 @@ from tillbook.functions.rules import (
     sales_channel,
     strict_channel,
 )
-from tillbook.operators.scope import business_day_range, one_branch, submitted_only
+from tillbook.operators.scope import business_day_range, candidate_versions, one_branch, submitted_only
 from tillbook.operators.tenders import entries_by_mode, pos_by_mode
 from tillbook.plans import tree as T
 from tillbook.session import materialize
@@ -35,7 +35,8 @@ DEFAULT_BRANCH = "Saihat"
 
 
 def precedence_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    inv = one_branch(submitted_only(src.invoices()), branch)
+    wanted = candidate_versions([branch] if branch else [], from_date, to_date, extra_days=1)
+    inv = one_branch(submitted_only(src.invoices(wanted)), branch)
     return business_day_range(inv, from_date, to_date, cfg.precedence_cutoff)
 
 

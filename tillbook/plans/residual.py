@@ -33,7 +33,7 @@ from tillbook.functions.rules import (
     strict_channel,
     zero,
 )
-from tillbook.operators.scope import business_day_range, many_branches, submitted_only
+from tillbook.operators.scope import business_day_range, candidate_versions, many_branches, parse_branches, submitted_only
 from tillbook.plans import tree as T
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources
@@ -44,7 +44,8 @@ DEFAULT_TO = "2026-03-31"
 
 def residual_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Current submitted invoices of the branches over 03:00 business days."""
-    inv = submitted_only(src.invoices())
+    wanted = candidate_versions(parse_branches(branches) or None, from_date, to_date, extra_days=1)
+    inv = submitted_only(src.invoices(wanted))
     inv = many_branches(inv, branches)
     return business_day_range(inv, from_date, to_date, cfg.residual_cutoff)
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -61,14 +61,30 @@ class Sources:
     _cache: dict = field(default_factory=dict, repr=False)
 
     # -- invoices -----------------------------------------------------------
-    def invoices(self) -> DataFrame:
+    def invoices(self, where: Column | None = None) -> DataFrame:
         """Current invoice versions, any state, with the combined posting
-        timestamp and ``paid``/``change`` read as 0 when NULL."""
-        if "invoices" not in self._cache:
+        timestamp and ``paid``/``change`` read as 0 when NULL.
+
+        ``where`` is a condition on raw versions that the current version of
+        every invoice the caller wants meets (see
+        ``operators.scope.candidate_versions``).  Only names with a version
+        meeting it are de-duplicated: the condition is applied at the scan,
+        the names found are semi-joined back to all their versions, and only
+        those versions are shuffled, so a one-branch, one-day report does not
+        shuffle the whole invoice table.  The caller still filters the
+        current rows, and rows outside the condition may remain."""
+        key = "invoices" if where is None else f"invoices:{where}"
+        if key not in self._cache:
             inv = self.sales_invoice
+            if where is not None:
+                if self.curated:
+                    inv = inv.where(where)
+                else:
+                    names = inv.where(where).select(F.col("name").alias("_candidate")).distinct()
+                    inv = inv.join(names, inv["name"] == names["_candidate"], "left_semi")
             if not self.curated:
                 inv = current_versions(inv)
-            self._cache["invoices"] = inv.select(
+            self._cache[key] = inv.select(
                 "name",
                 "customer",
                 "pos_profile",
@@ -84,7 +100,7 @@ class Sources:
                 nz("paid_amount").alias("paid"),
                 nz("change_amount").alias("change"),
             )
-        return self._cache["invoices"]
+        return self._cache[key]
 
     # -- till payment rows --------------------------------------------------
     def payments(self) -> DataFrame:
