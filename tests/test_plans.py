@@ -85,3 +85,22 @@ def test_narrow_scope_dedups_only_candidates(spark):
     assert "LeftSemi" in plan
     scans = [line for line in plan.splitlines() if "FileScan" in line and "sales_invoice" in line]
     assert any("EqualTo(pos_profile,Saihat)" in s and "LessThanOrEqual(posting_date,2026-02-02)" in s for s in scans)
+
+
+def test_release_stages_removes_only_written_stages(spark, scratch_dir):
+    import os
+
+    from tillbook import session
+
+    spark.conf.set("tillbook.output.dir", scratch_dir)
+    try:
+        tree = allocation.report_allocation(read_sources(spark, data_dir("sf0.001")), "2026-02-01", "2026-02-01", "Saihat")
+        rows = tree.collect()
+        stage_root = scratch_dir
+        written = [d for d in os.listdir(stage_root) if d.startswith("stage-")]
+        assert written and rows
+        assert session.release_stages(spark) >= len(written)
+        for d in written:
+            assert os.listdir(os.path.join(stage_root, d)) == []
+    finally:
+        spark.conf.unset("tillbook.output.dir")

@@ -77,4 +77,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = output_dir(spark, f"stage-{label}")
     df.write.parquet(path)
+    _STAGED.append(path)
     return spark.read.parquet(path)
+
+
+# Stage tables written by ``materialize`` in this process, oldest first.
+_STAGED: list[str] = []
+
+
+def release_stages(spark: SparkSession) -> int:
+    """Delete the stage tables this process wrote with ``materialize`` and
+    return how many.  Call it once the reports built on them have been
+    written or collected; DataFrames still reading a stage fail after."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    n = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            n += 1
+    return n
