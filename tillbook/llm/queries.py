@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.llm import exact_dedup as _exact
 from tillbook.llm import mixing as _mixing
+from tillbook.llm import quality as _quality
+from tillbook.llm import toxicity as _toxicity
+from tillbook.llm import warc as _warc
+from tillbook.session import output_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +25,37 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return _mixing.mix(_table(spark, folder, "documents"))
+
+
+def _fold(parts: int) -> Column:
+    """The fold a document belongs to when labels are split for held-out tests."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from three of four folds of labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(4) == 2
+    model = _quality.fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), _quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four of five folds of labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(5) == 0
+    model = _toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), _toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, made seekable and read back."""
+    shared = output_dir(spark, "archives")
+    archives = _warc.write_archives(_table(spark, folder, "pages"), shared)
+    records = _warc.read_records(_warc.normalise(archives, shared), shared)
+    return records.select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
