@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import keep_rows
 from tillbook.session import materialize
 
 FAN_IN_BITS = 4  # sixteen runs meet in each merge
@@ -79,16 +80,4 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = exact_groups(docs, id_col, text_col).where("kept").select(
         F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha")
     )
-    whole = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        F.col(id_col).alias("id"),
-        F.sha2(folded(F.col(text_col)).cast("binary"), 256).alias("sha"),
-    )
-    # Rows that share both id and text are told apart only by their position.
-    copies = Window.partitionBy("id", "sha").orderBy(F.lit(1))
-    return (
-        whole.join(kept, (F.col("sha") == F.col("kept_sha")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
-        .withColumn("copy", F.row_number().over(copies))
-        .where("copy = 1")
-        .select("doc.*")
-    )
+    return keep_rows(docs, kept, id_col, F.sha2(folded(F.col(text_col)).cast("binary"), 256))

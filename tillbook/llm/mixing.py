@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import packed
 from tillbook.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -115,7 +116,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .groupBy(F.col(id_col).alias("taken_id"))
         .agg(F.first("size").alias("size"), F.first("taken").alias("taken"))
     )
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"))
+    whole = docs.select(packed(docs), F.col(id_col).alias("id"))
     words = F.regexp_extract_all(F.col(f"doc.{text_col}"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     part = F.concat_ws("", F.slice(words, F.lit(1), F.col("left").cast("int")))
     return (

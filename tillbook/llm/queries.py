@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import exact_dedup as _exact
 from tillbook.llm import mixing as _mixing
+from tillbook.llm import near_dedup as _near
 from tillbook.llm import quality as _quality
 from tillbook.llm import toxicity as _toxicity
 from tillbook.llm import warc as _warc
@@ -59,3 +60,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of near copies among all documents and the row that stays."""
+    return _near.near_classes(_table(spark, folder, "documents"))
