@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm import embedding_dedup as _embedding
 from tillbook.llm import exact_dedup as _exact
 from tillbook.llm import mixing as _mixing
 from tillbook.llm import near_dedup as _near
@@ -65,3 +66,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near copies among all documents and the row that stays."""
     return _near.near_classes(_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-equal vectors among all embeddings."""
+    return _embedding.near_vectors(_table(spark, folder, "embeddings"))
