@@ -10,6 +10,7 @@ from tillbook.llm import exact_dedup as _exact
 from tillbook.llm import mixing as _mixing
 from tillbook.llm import near_dedup as _near
 from tillbook.llm import quality as _quality
+from tillbook.llm import repeated_passages as _repeats
 from tillbook.llm import toxicity as _toxicity
 from tillbook.llm import warc as _warc
 from tillbook.session import output_dir
@@ -71,3 +72,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-equal vectors among all embeddings."""
     return _embedding.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    return _repeats.remove_repeats(_table(spark, folder, "documents"))
