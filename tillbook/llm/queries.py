@@ -9,6 +9,7 @@ from tillbook.llm import embedding_dedup as _embedding
 from tillbook.llm import exact_dedup as _exact
 from tillbook.llm import mixing as _mixing
 from tillbook.llm import near_dedup as _near
+from tillbook.llm import pieces as _pieces
 from tillbook.llm import quality as _quality
 from tillbook.llm import repeated_passages as _repeats
 from tillbook.llm import toxicity as _toxicity
@@ -77,3 +78,14 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     return _repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they read back as the
+    same text."""
+    model = _pieces.read_model()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    back = _pieces.decode("ids", model)
+    return _pieces.encode(docs, model).select(
+        "doc_id", F.size("ids").alias("n_ids"), "ids", (back == F.coalesce("text", F.lit(""))).alias("reads_back")
+    )
