@@ -8,7 +8,7 @@ anchors: the anchor of a 50-byte string is the smallest hash among its
 16-byte parts.  Equal strings have equal anchors, and neighbouring strings
 mostly share theirs, which makes them one segment of text.
 
-1. Anchors are grouped; those of a single document need no more work.
+1. Anchors are grouped; those of a single text need no more work.
 2. Segments at the other anchors go to the task that owns the anchor.  It puts
    the different segments into a run-length index, streams them through it and
    learns the smallest document of every string.
@@ -39,7 +39,7 @@ LENGTH = 50  # bytes of a string that counts as repeated
 PART = 16  # bytes of the hashed parts of a string
 PARTS = LENGTH - PART + 1
 SCAN_BYTES = 1 << 19  # text hashed at a time
-INDEX_BYTES = 1 << 21  # text indexed at a time, but for one larger anchor
+INDEX_BYTES = 1 << 18  # text indexed at a time, but for one larger anchor
 GROUP_BYTES = 64 << 20  # text whose anchors one task groups
 NO_ID = (1 << 63) - 1
 
@@ -97,24 +97,15 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         yield scan(pieces)
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """Numbers by byte position, so that equal high bytes compress away."""
-    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
 def shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
-    """``id`` and ``anchors``: per id, in parts, the anchors that texts with
-    other ids have too."""
+    """``body`` (a text's hash) and ``anchors``: per text, in parts, the
+    anchors that different texts have too."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, found = batch["id"].to_numpy(), []
+            found = []
             for doc, _, _, anchor in segments([t.encode() for t in batch["text"]]):
-                found.append((anchor.view(np.int64), ids[doc]))
+                found.append((anchor.view(np.int64), doc))
             if not found:
                 continue
             anchor, owner = (np.concatenate(x) for x in zip(*found))
@@ -123,11 +114,21 @@ def shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))
             anchor, owner = anchor[new], owner[new]
             group = anchor % groups
-            rows = [(g, _planes(anchor[own]), _planes(owner[own])) for g in range(groups) if (own := group == g).any()]
-            yield pd.DataFrame(rows, columns=["group", "anchors", "owners"])
+            bodies, rows = batch["body"].to_numpy().tobytes(), []
+            for g in np.unique(group):
+                own = group == g
+                # Owners by byte position: their high bytes are mostly zero and compress away.
+                places = owner[own].astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+                rows.append((g, anchor[own].tobytes(), places.tobytes(), bodies))
+            yield pd.DataFrame(rows, columns=["group", "anchors", "owners", "bodies"])
 
     def share(parts: pd.DataFrame) -> pd.DataFrame:
-        anchor, owner = (np.concatenate([_numbers(p) for p in parts[c]]) for c in ("anchors", "owners"))
+        anchor = np.concatenate([np.frombuffer(x, np.int64) for x in parts["anchors"]])
+        owner = []
+        for places, bodies in zip(parts["owners"], parts["bodies"]):
+            places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+            owner.append(np.frombuffer(bodies, np.int64)[places])
+        owner = np.concatenate(owner)
         order = np.argsort(anchor)
         anchor, owner = anchor[order], owner[order]
         begin = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
@@ -136,11 +137,13 @@ def shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
         anchor, owner = anchor[several], owner[several]
         order = np.argsort(owner)
         anchor, owner = anchor[order], owner[order]
-        ids, begin = np.unique(owner, return_index=True)
-        return pd.DataFrame({"id": ids, "anchors": np.split(anchor, begin[1:]) if len(ids) else []})
+        bodies, begin = np.unique(owner, return_index=True)
+        return pd.DataFrame({"body": bodies, "anchors": np.split(anchor, begin[1:]) if len(bodies) else []})
 
-    packed = texts.mapInPandas(collect, "group long, anchors binary, owners binary")
-    return packed.groupBy("group").applyInPandas(share, "id long, anchors array<long>")
+    packed = texts.select("text", F.xxhash64("text").alias("body")).mapInPandas(
+        collect, "group long, anchors binary, owners binary, bodies binary"
+    )
+    return packed.groupBy("group").applyInPandas(share, "body long, anchors array<long>")
 
 
 _SEGMENTS = T.ArrayType(T.StructType().add("anchor", "long").add("start", "long").add("segment", "binary"))
@@ -186,21 +189,18 @@ def _repeated(block: pd.DataFrame) -> pd.DataFrame:
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Index the segments of whole anchors, as many at a time as fit."""
-    held: list[pd.DataFrame] = []
-    size = 0
+    held = None
     for batch in batches:
-        held.append(batch)
-        size += int(batch["segment"].map(len).sum())
-        if size < INDEX_BYTES:
-            continue
-        block = pd.concat(held, ignore_index=True)
-        done = int(np.searchsorted(block["anchor"].to_numpy(), block["anchor"].iat[-1]))
-        if done:  # the last anchor may go on in the next batch
-            yield _repeated(block.iloc[:done])
-            block = block.iloc[done:]
-        held, size = [block], int(block["segment"].map(len).sum())
-    if held and size:
-        yield _repeated(pd.concat(held, ignore_index=True))
+        block = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        anchor, size = block["anchor"].to_numpy(), block["segment"].map(len).to_numpy()
+        start, upto = 0, np.append(0, np.cumsum(size))
+        for end in np.flatnonzero(anchor[1:] != anchor[:-1]) + 1:
+            if upto[end] - upto[start] >= INDEX_BYTES:
+                yield _repeated(block.iloc[start:end])
+                start = end
+        held = block.iloc[start:]  # the last anchor may go on in the next batch
+    if held is not None and len(held):
+        yield _repeated(held)
 
 
 @F.pandas_udf(T.StructType().add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
@@ -233,21 +233,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     key = F.xxhash64("id", "text").alias("key")
     rows = materialize(
-        texts.select("doc", "id", key, F.octet_length("text").cast("long").alias("n_bytes"),
+        texts.select("doc", "id", key, F.xxhash64("text").alias("body"), F.octet_length("text").cast("long").alias("n_bytes"),
                      F.sha2(F.col("text").cast("binary"), 256).alias("sha")),
-        "texts",
+        "text-digests",
     )
     firsts = rows.groupBy("sha").agg(F.min("id").alias("first_id"))
     rows = materialize(rows.join(firsts, "sha").withColumn("copied", (F.col("id") > F.col("first_id")) & (F.col("n_bytes") >= LENGTH)), "copies")
 
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    anchors = materialize(shared_anchors(texts.select("id", "text"), int(total // GROUP_BYTES) + 1), "anchors")
+    anchors = materialize(shared_anchors(texts, int(total // GROUP_BYTES) + 1), "anchors")
     wanted = (
-        anchors.groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
-        .join(rows.where("not copied").select("id", "key").distinct(), "id")
+        anchors.groupBy("body").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        .join(rows.where("not copied").select("body", "key").distinct(), "body")
     )
     suspects = materialize(
-        texts.withColumn("key", key).join(wanted.drop("id"), "key").dropDuplicates(["key"]).select("id", "key", "text", "anchors"), "suspects"
+        texts.withColumn("key", key).join(wanted, "key").dropDuplicates(["key"]).select("id", "key", "text", "anchors"), "suspects"
     )
     spans = (
         suspects.select("id", "key", F.explode(_segments_at("text", "anchors")).alias("s"))

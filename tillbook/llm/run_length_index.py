@@ -5,6 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the different ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return ranks
+
+
 class RunLengthIndex:
     """The Burrows-Wheeler transform of many texts, kept as runs.
 
@@ -13,7 +22,7 @@ class RunLengthIndex:
     sorted suffixes form few runs, and all rows of a run move by the same
     distance when a match is extended by one character to the left.  The
     index thus holds a start and a distance per run.  Where runs of equal
-    prefixes of ``length`` characters end, it samples the smallest of the
+    prefixes of ``length`` characters (14 at least) end, it samples the smallest of the
     numbers in ``owners`` among the texts that hold the prefix."""
 
     def __init__(self, texts: list[bytes], owners: np.ndarray, length: int):
@@ -29,17 +38,23 @@ class RunLengthIndex:
             ahead = np.zeros_like(other)
             ahead[:-skip] = other[skip:] + 1
             ahead[left < skip] = 0
-            return np.unique(rank * (other.max() + 2) + ahead, return_inverse=True)[1]
+            return _ranks(rank * (other.max() + 2) + ahead)
 
-        rank, depth, at_depth = code, 1, {1: code}
+        # Seven characters of nine bits fit a number, which saves sorting.
+        packed = np.zeros(len(data), np.int64)
+        for i in range(7):
+            packed <<= 9
+            packed[: len(data) - i] |= np.where(left[: len(data) - i] > i, code[i:], 0)
+        rank, depth = _ranks(packed), 7
+        at_depth = {7: rank}
         while depth < sizes.max():
             rank = joined(rank, rank, depth)
             depth *= 2
             at_depth[depth] = rank
         order = np.argsort(rank, kind="stable")
 
-        whole = 1 << (length.bit_length() - 1)  # two overlapping prefixes cover the length
-        prefix = joined(at_depth[whole], at_depth[whole], length - whole) if length > whole else at_depth[whole]
+        half = min(d for d in at_depth if 2 * d >= length)  # two overlapping prefixes cover the length
+        prefix = joined(at_depth[half], at_depth[half], length - half)
         prefix = np.where(left >= length, prefix, -1 - np.arange(len(data)))[order]
         self.prefix_starts = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
         self.smallest = np.minimum.reduceat(owners[text][order], self.prefix_starts)
