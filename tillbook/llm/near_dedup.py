@@ -13,8 +13,8 @@ relation.
 2. Bands.  Documents that agree in all registers of a band are candidates.
    In each band the document that meets most others is compared with all of
    them.  Whoever is not linked that way is then compared with every member of
-   another class, so no link is lost, yet a large group of copies costs work
-   in proportion to its size.
+   another class, unless too few of its shingles occur in other classes at all.  So no link is lost, yet a large group of copies costs work in
+   proportion to its size.
 3. Verification.  Candidates count only if their exact multisets overlap
    enough.
 
@@ -32,7 +32,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,6 +151,17 @@ def _verified(pairs: DataFrame, multisets: DataFrame, similarity: float) -> Data
     )
 
 
+def _shared_sizes(nodes: DataFrame, multisets: DataFrame) -> DataFrame:
+    """How much of each node's multiset occurs in another class of ``nodes``:
+    the most that it can have in common with any node there."""
+    holders = Window.partitionBy("element")
+    return (
+        multisets.join(nodes, "node").select("node", "class", F.explode("elements").alias("element"))
+        .withColumn("elsewhere", F.min("class").over(holders) != F.max("class").over(holders))
+        .groupBy("node").agg(F.count_if("elsewhere").alias("shared"))
+    )
+
+
 def near_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -200,11 +211,18 @@ def near_classes(
         banded.select("band", "doc", "node").join(found, "node", "left").select("band", "doc", member("doc").alias("class"))
         .join(hub_class, "band").withColumn("apart", F.col("class") != F.col("hub_class"))
     )
-    x = placed.where("apart").select("band", F.col("doc").alias("x"), F.col("class").alias("x_class"))
-    y = placed.select("band", F.col("doc").alias("y"), F.col("class").alias("y_class"), F.col("apart").alias("y_apart"))
+    placed = materialize(placed.join(placed.where("apart").select("band").distinct(), "band"), "unsettled")
+    placed = placed.join(_shared_sizes(placed.select("doc.node", "class").distinct(), multisets), F.col("doc.node") == F.col("node"))
+    x = placed.where("apart").select("band", F.col("doc").alias("x"), F.col("class").alias("x_class"), F.col("shared").alias("x_shared"))
+    y = placed.select(
+        "band", F.col("doc").alias("y"), F.col("class").alias("y_class"), F.col("shared").alias("y_shared"),
+        F.col("apart").alias("y_apart"),
+    )
+    most = F.least("x_shared", "y_shared")
     rest = (
         x.join(y, "band")
-        .where((F.col("x_class") != F.col("y_class")) & (~F.col("y_apart") | (F.col("x.node") < F.col("y.node"))) & _plausible(similarity))
+        .where((F.col("x_class") != F.col("y_class")) & (~F.col("y_apart") | (F.col("x.node") < F.col("y.node"))))
+        .where((most >= similarity * (F.col("x.size") + F.col("y.size") - most)) & _plausible(similarity))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
     more = _verified(rest, multisets, similarity)
