@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -79,6 +80,26 @@ def test_load_sales_invoices(spark, scratch_dir):
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
+def test_a_stop_while_committing_leaves_the_table_readable(spark, scratch_dir):
+    table = VersionedTable(spark, os.path.join(scratch_dir, "stopped"))
+    table.commit(spark.range(3), "first")
+    publish = table._publish
+
+    def stop(draft, final):
+        raise KeyboardInterrupt
+
+    table._publish = stop
+    with pytest.raises(KeyboardInterrupt):
+        table.commit(spark.range(5), "second")
+    assert table.current().count() == 3 and table.applied_batches() == {"first"}
+    table._publish = publish
+    table.commit(spark.range(5), "second")
+    assert table.current().count() == 5
+    taken = table._fs_path(os.path.join(table.root, "_commits", "00000000.json"))
+    with pytest.raises(Exception, match="exist"):
+        publish(table._fs_path(os.path.join(table.root, "_commits", "00000001.json")), taken)
+
+
 def test_load_invoice_payments(spark, scratch_dir):
     src = read_sources(spark, data_dir("odd"))
     out = load_invoice_payments(src.invoice_payment, src.sales_invoice, scratch_dir)

@@ -222,3 +222,11 @@ def test_blank_branch_list_means_all(spark):
     assert _summary(report_residual(src, DAY, DAY, blank))["TOTAL"] == D("30")
     assert {r.invoice for r in report_ledger_basic(src, DAY, DAY, blank).collect()} == {"S1", "D1"}
     assert {r.invoice for r in report_ledger_branch(src, DAY, DAY, blank).collect()} == {"S1", "D1"}
+
+
+def test_till_row_without_mode_is_not_an_unpaid_invoice(spark):
+    invoices = [_inv(name, "Acme", "12:00:00", "10", "10", "0") for name in ("ROW", "PLUS", "NONE")]
+    src = _src(spark, invoices, _pays(("ROW", None, "10"), ("PLUS", "Credit Sale Plus", "10")))
+    details = _details(_one_day(report_pos_only, src))
+    plus = next(v for k, v in details.items() if "Plus" in k)
+    assert [name for name, _ in plus] == ["NONE", "PLUS"]

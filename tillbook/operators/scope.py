@@ -70,11 +70,6 @@ def many_branches(df: DataFrame, branches, col: str = "pos_profile") -> DataFram
     return df.where(F.col(col).isin(*names))
 
 
-# A scope without a branch list spanning more days than this keeps most
-# invoices, so picking candidates first would only add a pass.
-NARROW_DAYS = 31
-
-
 def candidate_versions(branches: list[str] | None, from_date, to_date, extra_days: int = 0) -> Column | None:
     """A condition on raw invoice versions that the current version of every
     invoice a report keeps must meet: submitted, in ``branches`` (None: any
@@ -84,11 +79,11 @@ def candidate_versions(branches: list[str] | None, from_date, to_date, extra_day
     Since the current version meets it, every kept invoice has at least one
     version that does; ``Sources.invoices(where=...)`` uses this to pick
     current versions among those names only.  The condition is on plain
-    columns, so it reaches the Parquet scan.  Returns None for wide scopes
-    (any branch over more than ``NARROW_DAYS`` days, or no dates)."""
+    columns, so it reaches the Parquet scan.  Returns None when neither
+    branches nor dates are given."""
     f, t = as_date(from_date), as_date(to_date)
     dated = f is not None and t is not None
-    if branches is None and (not dated or (t - f).days + 1 > NARROW_DAYS):
+    if branches is None and not dated:
         return None
     conds = [F.col("docstatus") == 1]
     if branches is not None:

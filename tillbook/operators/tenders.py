@@ -17,12 +17,14 @@ from tillbook.sources.tables import Sources
 
 
 def scoped_payments(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Payment rows (any parent type, each once) of scoped invoices."""
-    p = src.payments()
+    """Payment rows (any parent type, each once) of scoped invoices.
+
+    The scope is joined before copies are dropped: a narrow scope is small
+    enough to broadcast, and then only its own payment rows are shuffled."""
     s = scope.select(*keys, F.col("name").alias("invoice"))
-    return s.join(p, s["invoice"] == p["parent"], "inner").select(
-        *keys, "invoice", F.col("name").alias("row_name"), "mode_of_payment", "amount"
-    )
+    p = src.payment_rows()
+    rows = s.join(p, s["invoice"] == p["parent"], "inner").distinct()
+    return rows.select(*keys, "invoice", F.col("name").alias("row_name"), "mode_of_payment", "amount")
 
 
 def pos_by_mode(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

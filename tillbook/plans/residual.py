@@ -36,6 +36,7 @@ from tillbook.functions.rules import (
 from tillbook.operators.scope import business_day_range, candidate_versions, many_branches, parse_branches, submitted_only
 from tillbook.plans import tree as T
 from tillbook.session import materialize
+from tillbook.operators.tenders import scoped_payments
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -50,11 +51,11 @@ def residual_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, bra
     return business_day_range(inv, from_date, to_date, cfg.residual_cutoff)
 
 
-def non_cash_by_invoice(src: Sources) -> DataFrame:
-    """Per invoice with payment rows (any parent type): the sum of rows whose
-    mode is known and not cash-named (NULL when there are none).  Payment
-    rows are already clustered by invoice, so this needs no shuffle."""
-    return src.payments().groupBy("parent").agg(
+def non_cash_by_invoice(src: Sources, scope: DataFrame) -> DataFrame:
+    """Per scoped invoice with payment rows (any parent type): the sum of rows
+    whose mode is known and not cash-named (NULL when there are none)."""
+    paid = scoped_payments(src, scope.select("name").distinct())
+    return paid.groupBy(F.col("invoice").alias("parent")).agg(
         F.sum(F.when(F.col("mode_of_payment").isNotNull() & ~cash_by_name("mode_of_payment"), F.col("amount"))).alias("non_cash")
     )
 
@@ -62,7 +63,7 @@ def non_cash_by_invoice(src: Sources) -> DataFrame:
 def non_cash_paid(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per scoped invoice: sum of its payment rows (any parent type) whose
     mode is known and not cash-named; 0 when there are none."""
-    per_invoice = non_cash_by_invoice(src)
+    per_invoice = non_cash_by_invoice(src, scope)
     s = scope.select(*keys, "name")
     return s.join(per_invoice, s["name"] == per_invoice["parent"], "left").select(
         *keys, F.col("name").alias("invoice"), money(nz("non_cash")).alias("non_cash")
@@ -71,16 +72,16 @@ def non_cash_paid(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> D
 
 def invoice_payments_left(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each scoped invoice with each of its till payment rows; an invoice
-    with none appears once with NULL row, mode and amount."""
-    till = src.till_rows().select(
-        F.col("parent"), F.col("name").alias("payment_row"), "mode_of_payment", "amount"
-    )
-    return scope.join(till, scope["name"] == till["parent"], "left").drop("parent")
+    with none appears once with NULL row, mode and amount.  Copies of a row
+    are dropped after the join, so only scoped rows are compared."""
+    till = src.payment_rows().where((F.col("parenttype") == "Sales Invoice") & (F.col("parentfield") == "payments"))
+    till = till.select("parent", F.col("name").alias("payment_row"), "mode_of_payment", "amount")
+    return scope.join(till, scope["name"] == till["parent"], "left").drop("parent").distinct()
 
 
 def residual_rows(src: Sources, scope: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Joined invoice-payment rows with channel, label and residual amount."""
-    nc = non_cash_by_invoice(src).withColumnRenamed("parent", "_nc_invoice")
+    nc = non_cash_by_invoice(src, scope).withColumnRenamed("parent", "_nc_invoice")
     rows = invoice_payments_left(src, scope, keys)
     rows = rows.join(nc, rows["name"] == nc["_nc_invoice"], "left").drop("_nc_invoice")
     mode = F.col("mode_of_payment")

@@ -112,8 +112,9 @@ class VersionedTable:
 
     ``<root>/_commits/<n>.json`` records batch id and snapshot folder of
     commit ``n``; the current table is the snapshot of the highest commit.
-    A commit file is written only after its snapshot is complete, and
-    written once (exclusive create), so readers never see a partial table."""
+    A commit file appears only after its snapshot is complete, whole and by
+    a rename that never replaces another, so readers never see a partial
+    table and a stop at any step leaves the last commit readable."""
 
     def __init__(self, spark: SparkSession, root: str, schema=None):
         self.spark = spark
@@ -156,11 +157,25 @@ class VersionedTable:
         snap = os.path.join(self.root, f"snapshot-{n:08d}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(snap)
         record = json.dumps({"commit": n, "batch": batch, "snapshot": snap})
-        out = self._fs.create(self._fs_path(os.path.join(self._commit_dir(), f"{n:08d}.json")), False)
+        # Complete under another name first: a stop while writing leaves a
+        # file that no reader looks at.
+        draft = self._fs_path(os.path.join(self._commit_dir(), f"{n:08d}-{uuid.uuid4().hex}.draft"))
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(record.encode("utf-8")))
         finally:
             out.close()
+        self._publish(draft, self._fs_path(os.path.join(self._commit_dir(), f"{n:08d}.json")))
+
+    def _publish(self, draft, final) -> None:
+        """Rename ``draft`` to ``final``; fails when ``final`` exists."""
+        jvm = self.spark._jvm
+        kinds = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(kinds, 1)
+        options[0] = kinds.NONE
+        conf = self.spark._jsc.hadoopConfiguration()
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
+        context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), options)
 
 
 def merge_invoice_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:

@@ -103,6 +103,10 @@ class Sources:
         return self._cache[key]
 
     # -- till payment rows --------------------------------------------------
+    def payment_rows(self) -> DataFrame:
+        """Till payment rows as delivered, copies included."""
+        return self.invoice_payment.select("name", "parent", "parenttype", "parentfield", "mode_of_payment", "amount")
+
     def payments(self) -> DataFrame:
         """Every till payment row once (copies share a name), any parent type.
 
@@ -110,8 +114,7 @@ class Sources:
         further shuffle, and per-invoice sums and the join to invoices reuse
         that clustering."""
         if "payments" not in self._cache:
-            p = self.invoice_payment.select("name", "parent", "parenttype", "parentfield", "mode_of_payment", "amount")
-            self._cache["payments"] = p.repartition("parent").distinct()
+            self._cache["payments"] = self.payment_rows().repartition("parent").distinct()
         return self._cache["payments"]
 
     def till_rows(self) -> DataFrame:
@@ -149,12 +152,12 @@ class Sources:
 
     # -- small fixed tables -------------------------------------------------
     def modes(self) -> DataFrame:
-        """Mode table: fixed-size (a few dozen rows), safe to broadcast."""
-        return F.broadcast(self.mode_of_payment.select(F.col("name").alias("mode"), "type"))
+        """Mode table: a few dozen rows, which Spark broadcasts by their size."""
+        return self.mode_of_payment.select(F.col("name").alias("mode"), "type")
 
     def profiles(self) -> DataFrame:
-        """Branch table: fixed-size (one row per till profile), safe to broadcast."""
-        return F.broadcast(self.pos_profile.select(F.col("name").alias("branch"), "warehouse", "disabled"))
+        """Branch table: one row per till profile, broadcast by its size."""
+        return self.pos_profile.select(F.col("name").alias("branch"), "warehouse", "disabled")
 
 
 def read_sources(spark: SparkSession, root: str, curated: bool = False) -> Sources:
