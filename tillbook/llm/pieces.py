@@ -137,7 +137,9 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", out: str = "id
 
     @F.pandas_udf("array<int>")
     def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series(_pieces(model).model.encode(texts.fillna("").tolist(), num_threads=1), dtype=object)
+        # Lists of Python numbers are large: keep those of one text at a time.
+        encode_one = _pieces(model).model.encode
+        return pd.Series([np.array(encode_one(x or ""), np.int32) for x in texts], dtype=object)
 
     @F.pandas_udf("struct<rows: int, weights: array<float>>")
     def transfer(texts: pd.Series, left: pd.Series, right: pd.Series) -> pd.DataFrame:
@@ -196,6 +198,7 @@ def decode(ids: str, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def text(rows: pd.Series) -> pd.Series:
-        return pd.Series(_pieces(model).model.decode([[] if r is None else np.asarray(r, int).tolist() for r in rows]), dtype=object)
+        decode_one = _pieces(model).model.decode
+        return pd.Series(["" if r is None or not len(r) else decode_one(np.asarray(r).tolist()) for r in rows], dtype=object)
 
     return text(ids)
