@@ -11,6 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillbook.plans.allocation import allocation_scope, report_allocation
+from tillbook.plans.ledgers import report_ledger_basic, report_ledger_branch
+from tillbook.plans.pos_only import report_pos_only
+from tillbook.plans.precedence import report_precedence
+from tillbook.plans.residual import report_residual
 from tillbook.sources import read_sources
 from tillbook.sources.curate import (
     VersionedTable,
@@ -117,3 +122,35 @@ def test_load_payment_entries(spark, scratch_dir):
     assert out.where(~F.col("entry_found")).count() == missing.count()
     w = Window.partitionBy("name")
     assert out.withColumn("n", F.count(F.lit(1)).over(w)).where("n > 1").count() == 0
+
+
+def test_a_small_batch_rewrites_only_its_blocks(spark, scratch_dir):
+    # Invoice numbers made up for the test: 20 blocks of ten invoices each.
+    def rows(numbers, when):
+        return spark.createDataFrame([(f"INV-{i:09d}", 1, D("1.00"), None, when) for i in numbers], MERGE_SCHEMA)
+
+    table = VersionedTable(spark, os.path.join(scratch_dir, "blocks"))
+    merge_invoice_batch(table, rows([b * 10_000 + i for b in range(20) for i in range(10)], T0), "initial")
+    before = table.latest()["parts"]
+    out = merge_invoice_batch(table, rows([50_003, 50_011], T1), "b1")
+    after = table.latest()["parts"]
+    assert len(before) > 10 and sum(after[p] != before[p] for p in before) == 1
+    assert out.count() == 201 and out.where(F.col("modified") == F.lit(T1).cast("timestamp_ntz")).count() == 2
+
+
+def test_reports_read_the_curated_tables(spark, scratch_dir):
+    raw = data_dir("odd")
+    src = read_sources(spark, raw)
+    load_sales_invoices(src.sales_invoice, scratch_dir)
+    load_invoice_payments(src.invoice_payment, src.sales_invoice, scratch_dir)
+    load_payment_entries(src.payment_entry, src.payment_reference, scratch_dir)
+    curated = read_sources(spark, raw, curated_dir=scratch_dir)
+    dates = ("2026-02-01", "2026-02-20")
+    for report, branch in (
+        (report_allocation, "Saihat"), (report_precedence, "Saihat"), (report_pos_only, "Saihat"),
+        (report_residual, None), (report_ledger_basic, None), (report_ledger_branch, None),
+    ):
+        want, got = report(src, *dates, branch), report(curated, *dates, branch)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), report.__name__
+    plan = allocation_scope(curated, dates[0], dates[0], "Saihat")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(posting_date" in plan

@@ -3,12 +3,16 @@ replace, checked pair by pair on real tables, including days that share an
 invoice posted exactly on the 04:00 cutoff."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.golden import DAY, INVOICES, golden_sources
 from tillbook.plans import daily
 from tillbook.plans.allocation import report_allocation
+from tillbook.session import report_stages
 from tillbook.sources import read_sources
 
 FROM, TO = "2026-01-01", "2026-03-31"
@@ -76,3 +80,28 @@ def test_closing_summary_laws(spark):
     sums = groups.groupBy("pos_profile", "business_date").agg(F.sum("amount").alias("lines"))
     joined = closing.join(sums, ["pos_profile", "business_date"], "left")
     assert joined.where(F.coalesce(F.col("lines"), F.lit(0)) != F.col("total")).count() == 0
+
+
+def test_a_day_that_becomes_empty_leaves_the_export(spark, scratch_dir):
+    # All invoices of the day are cancelled between two runs; made up for the test.
+    path = os.path.join(scratch_dir, "ledger")
+    next_day = DAY + dt.timedelta(days=1)
+    other = (*INVOICES[0][:3], next_day + dt.timedelta(days=3), *INVOICES[0][4:])
+    src = golden_sources(spark, invoices=[*INVOICES, ("I99", *other[1:])])
+    daily.write_ledger_branch_days(src, path, DAY, next_day + dt.timedelta(days=3))
+    cancelled = golden_sources(spark, invoices=[(*i[:5], 2, *i[6:]) for i in INVOICES])
+    out = daily.write_ledger_branch_days(cancelled, path, DAY, next_day)
+    assert [r.invoice for r in out.collect()] == ["I99"]
+    empty = daily.write_ledger_branch_days(cancelled, os.path.join(scratch_dir, "none"), DAY, DAY)
+    assert empty.count() == 0 and empty.columns == out.columns
+
+
+def test_stages_belong_to_one_report(spark):
+    src = golden_sources(spark)
+    kept = report_allocation(src, DAY, DAY, "Saihat")
+    with report_stages(spark):
+        gone = report_allocation(src, DAY, DAY, "Saihat")
+        rows = gone.count()
+    assert kept.count() == rows
+    with pytest.raises(Exception):
+        gone.count()

@@ -2,15 +2,19 @@
 every invoice version has arrived, even when versions arrive over several
 micro-batches and the stream is stopped and restarted in between."""
 
+import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.golden import INVOICES, golden_sources
+from tillbook import schemas
 from tillbook.plans import daily
 from tillbook.sources import read_sources
-from tillbook.streaming.residual_groups import read_totals, start_residual_groups_stream
+from tillbook.streaming.residual_groups import ResidualTotals, read_totals, start_residual_groups_stream
 
 FROM, TO = "2026-01-01", "2026-03-31"
 ARRIVALS = ["2026-02-01 00:00:00", "2026-03-01 00:00:00"]
@@ -63,19 +67,37 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
     assert batch.exceptAll(streamed).count() == 0
 
 
-def test_state_expires_after_retention(spark, scratch_dir):
-    folder = data_dir("odd")
-    src = read_sources(spark, folder)
-    incoming = os.path.join(scratch_dir, "incoming")
-    os.makedirs(incoming)
-    for part, target in _write_arrivals(src.sales_invoice, incoming, os.path.join(scratch_dir, "staging")):
-        os.rename(part, target)
-    out = os.path.join(scratch_dir, "stream")
-    q = start_residual_groups_stream(
-        spark, incoming, src, os.path.join(out, "totals"), os.path.join(out, "checkpoint"), FROM, TO,
-        retention="1 day",
-    )
-    q.awaitTermination()
-    kept = q.lastProgress["stateOperators"][0]["numRowsTotal"]
-    invoices = src.sales_invoice.select("name").distinct().count()
-    assert kept < invoices / 2
+def test_late_cancellation_and_stop_between_commits(spark, scratch_dir):
+    # Invoice versions made up for the test: I01 is cancelled 113 days after
+    # its posting, I02 gets an older version late, I03 arrives twice.
+    def version(row, status, days):
+        return (*row[:5], status, *row[6:12], row[12] + dt.timedelta(days=days))
+
+    first = [i for i in INVOICES if i[0] != "I04"]
+    late = [version(first[0], 2, 113), version(first[1], 0, -1), first[2], next(i for i in INVOICES if i[0] == "I04")]
+    src = golden_sources(spark, invoices=first + late)
+    expected = sorted(tuple(r) for r in daily.residual_by_branch_day(src, FROM, TO).collect())
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schemas.SALES_INVOICE)
+
+    def rows(totals):
+        return sorted(tuple(r) for r in totals.totals().collect())
+
+    totals = ResidualTotals(spark, scratch_dir)
+    assert rows(totals) == []
+    totals.apply(src, batch(first), "b0", FROM, TO)
+    before = rows(totals)
+    assert before and before != expected
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    totals.subtotals.commit = stop
+    with pytest.raises(KeyboardInterrupt):
+        totals.apply(src, batch(late), "b1", FROM, TO)
+    resumed = ResidualTotals(spark, scratch_dir)
+    assert rows(resumed) == before
+    for name in ("b1", "b1", "b0"):
+        resumed.apply(src, batch(late if name == "b1" else first), name, FROM, TO)
+        assert rows(resumed) == expected

@@ -651,9 +651,7 @@ def ledger_branch_daily_export(spark, sf_dir):
     from tillbook.session import output_dir
 
     path = output_dir(spark, "ledger_branch_daily")
-    daily.write_ledger_branch_days(_src(spark, sf_dir), path, RANGE_FROM, RANGE_TO)
-    cols = ["business_date", *L.BRANCH_COLUMNS]
-    return spark.read.parquet(path).select(*cols)
+    return daily.write_ledger_branch_days(_src(spark, sf_dir), path, RANGE_FROM, RANGE_TO)
 
 
 # -- curation ---------------------------------------------------------------------------

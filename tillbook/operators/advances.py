@@ -27,13 +27,19 @@ def valid_advances(src: Sources, refs: DataFrame) -> DataFrame:
     invoice branch's warehouse."""
     orders = src.sales_order.select(F.col("name").alias("_order"), F.col("set_warehouse").alias("_order_wh"))
     wh = branch_warehouse(src).select(F.col("branch").alias("_branch"), F.col("warehouse").alias("_branch_wh"))
-    r = refs.join(orders, refs["advance_voucher_no"] == orders["_order"], "left")
+    # Most allocations are ordinary payments without a voucher.  They join on
+    # their own row id, which matches no order, so they spread over all tasks
+    # instead of meeting in the one for NULL.
+    named = (F.col("advance_voucher_type") == "Sales Order") & F.col("advance_voucher_no").isNotNull()
+    key = F.when(named, F.col("advance_voucher_no")).otherwise(F.concat(F.lit("\n"), F.col("reference")))
+    r = refs.withColumn("_voucher", key)
+    r = r.join(orders, F.col("_voucher") == F.col("_order"), "left")
     r = r.join(wh, r["pos_profile"] == wh["_branch"], "left")
     flag = F.coalesce(
         (F.col("advance_voucher_type") == "Sales Order") & F.col("_order").isNotNull() & (F.col("_order_wh") == F.col("_branch_wh")),
         F.lit(False),
     )
-    return r.withColumn("is_advance", flag).drop("_order", "_order_wh", "_branch", "_branch_wh")
+    return r.withColumn("is_advance", flag).drop("_voucher", "_order", "_order_wh", "_branch", "_branch_wh")
 
 
 def order_advances(src: Sources, from_date, to_date, branch: str | None = None, all_branches: bool = False) -> DataFrame:

@@ -10,18 +10,22 @@ entry's calendar day and the branch owning the order's warehouse.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.operators import advances as A
-from tillbook.operators.scope import candidate_versions, date_grid, explode_business_days, submitted_only
+from tillbook.operators.scope import as_date, candidate_versions, date_grid, explode_business_days, submitted_only
 from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import residual as RS
 from tillbook.plans import tree as T
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources
+from tillbook.sources.versioned import PART, VersionedTable
 
 DEFAULT_FROM = "2026-01-01"
 DEFAULT_TO = "2026-03-31"
@@ -81,19 +85,16 @@ def ledger_branch_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_T
     return led.select("business_date", *L.BRANCH_COLUMNS)
 
 
-def write_ledger_branch_days(src: Sources, path: str, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> None:
-    """Write the branch ledger as a table partitioned by business day.
-
-    Only the days of this run are replaced (dynamic partition overwrite);
-    each day's slice is written to a staging folder and moved in place when
-    the job commits, so readers see a day either before or after a run.
-    Rows are range-partitioned on (day, invoice) so a busy day is spread
-    over many writers instead of one."""
-    led = ledger_branch_by_day(src, from_date, to_date, cfg)
-    (
-        led.repartitionByRange("business_date", "invoice")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date")
-        .parquet(path)
-    )
+def write_ledger_branch_days(src: Sources, path: str, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the branch ledger as a table with one part per business day and
+    return the whole table.
+
+    Every day from ``from_date`` to ``to_date`` is replaced, also one that has
+    no invoice left; other days stay.  All days of a run become visible in one
+    step, so a reader or a stop never meets a missing or half-written day."""
+    first, last = as_date(from_date), as_date(to_date)
+    days = [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+    led = ledger_branch_by_day(src, first, last, cfg).withColumn(PART, F.col("business_date").cast("string"))
+    table = VersionedTable(led.sparkSession, path)
+    table.commit(led, f"{first} to {last}, run {uuid.uuid4().hex}", days)
+    return table.current()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -85,15 +87,32 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 _STAGED: list[str] = []
 
 
+@contextmanager
+def report_stages(spark: SparkSession):
+    """Delete the stage tables of one report at the end of a ``with`` block.
+
+    Write or collect the report inside the block.  Stages that were written
+    before it stay, so another report that is still open stays readable.  Don't
+    build two reports at once, in threads, under blocks that overlap."""
+    before = set(_STAGED)
+    try:
+        yield
+    finally:
+        _delete_stages(spark, [p for p in _STAGED if p not in before])
+
+
 def release_stages(spark: SparkSession) -> int:
-    """Delete the stage tables this process wrote with ``materialize`` and
+    """Delete all stage tables this process wrote with ``materialize`` and
     return how many.  Call it once the reports built on them have been
     written or collected; DataFrames still reading a stage fail after."""
-    jvm = spark.sparkContext._jvm
+    return _delete_stages(spark, list(_STAGED))
+
+
+def _delete_stages(spark: SparkSession, paths: list[str]) -> int:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     n = 0
-    while _STAGED:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
-        if path.getFileSystem(conf).delete(path, True):
-            n += 1
+    for name in paths:
+        _STAGED.remove(name)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        n += path.getFileSystem(conf).delete(path, True)
     return n

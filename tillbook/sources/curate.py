@@ -7,18 +7,16 @@ a reason).  Writes overwrite the target as a whole, so a rerun on the same
 input leaves the same table.
 
 ``merge_invoice_batch`` keeps a curated invoice table current as new
-versions arrive: each batch is merged by name (newest ``modified`` wins)
-into a new snapshot, and a small commit log records which batch produced
-which snapshot.  A batch already in the log is skipped, and a snapshot
-whose commit was never logged (a stop part-way) is ignored, so replaying or
+versions arrive: each batch is merged by name (newest ``modified`` wins) into
+the blocks of invoices it touches, and a small commit log records which batch
+produced which blocks.  A batch already in the log is skipped, and folders
+whose commit was never logged (a stop part-way) are ignored, so replaying or
 resuming gives the same table.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.functions.rules import posting_ts
 from tillbook.sources.tables import current_versions
+from tillbook.sources.versioned import PART, VersionedTable, invoice_block, parts_of
 
 INVOICE_COLUMNS = [
     "name", "customer", "pos_profile", "posting_date", "posting_time", "posting_ts", "docstatus", "is_pos",
@@ -59,7 +58,7 @@ def load_sales_invoices(raw: DataFrame, out_dir: str) -> DataFrame:
      .write.mode("overwrite").partitionBy("posting_date").parquet(cur_path))
     v.where(~F.col("valid")).select(*INVOICE_COLUMNS, "reason").write.mode("overwrite").parquet(q_path)
     spark = raw.sparkSession
-    return spark.read.parquet(cur_path).select(*INVOICE_COLUMNS)
+    return spark.read.schema(v.select(*INVOICE_COLUMNS).schema).parquet(cur_path).select(*INVOICE_COLUMNS)
 
 
 def load_invoice_payments(payments: DataFrame, invoices: DataFrame, out_dir: str) -> DataFrame:
@@ -107,85 +106,18 @@ def load_payment_entries(entries: DataFrame, references: DataFrame, out_dir: str
 
 # -- incremental merge of invoice versions -------------------------------------
 
-class VersionedTable:
-    """A table kept as immutable snapshots plus a commit log.
-
-    ``<root>/_commits/<n>.json`` records batch id and snapshot folder of
-    commit ``n``; the current table is the snapshot of the highest commit.
-    A commit file appears only after its snapshot is complete, whole and by
-    a rename that never replaces another, so readers never see a partial
-    table and a stop at any step leaves the last commit readable."""
-
-    def __init__(self, spark: SparkSession, root: str, schema=None):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self._fs_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._fs_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _commit_dir(self) -> str:
-        return os.path.join(self.root, "_commits")
-
-    def commits(self) -> list[dict]:
-        d = self._fs_path(self._commit_dir())
-        if not self._fs.exists(d):
-            return []
-        out = []
-        for st in self._fs.listStatus(d):
-            name = st.getPath().getName()
-            if name.endswith(".json"):
-                stream = self._fs.open(st.getPath())
-                try:
-                    text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                out.append(json.loads(text))
-        return sorted(out, key=lambda c: c["commit"])
-
-    def applied_batches(self) -> set[str]:
-        return {c["batch"] for c in self.commits()}
-
-    def current(self) -> DataFrame | None:
-        cs = self.commits()
-        if not cs:
-            return None
-        return self.spark.read.parquet(cs[-1]["snapshot"])
-
-    def commit(self, df: DataFrame, batch: str) -> None:
-        cs = self.commits()
-        n = (cs[-1]["commit"] + 1) if cs else 0
-        snap = os.path.join(self.root, f"snapshot-{n:08d}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(snap)
-        record = json.dumps({"commit": n, "batch": batch, "snapshot": snap})
-        # Complete under another name first: a stop while writing leaves a
-        # file that no reader looks at.
-        draft = self._fs_path(os.path.join(self._commit_dir(), f"{n:08d}-{uuid.uuid4().hex}.draft"))
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(record.encode("utf-8")))
-        finally:
-            out.close()
-        self._publish(draft, self._fs_path(os.path.join(self._commit_dir(), f"{n:08d}.json")))
-
-    def _publish(self, draft, final) -> None:
-        """Rename ``draft`` to ``final``; fails when ``final`` exists."""
-        jvm = self.spark._jvm
-        kinds = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(kinds, 1)
-        options[0] = kinds.NONE
-        conf = self.spark._jsc.hadoopConfiguration()
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
-        context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), options)
-
-
 def merge_invoice_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of invoice versions by name, newest ``modified``
     winning; repeated rows count once; a batch already applied is skipped.
-    Returns the current table."""
-    if batch_id not in table.applied_batches():
-        stored = table.current()
-        merged = batch if stored is None else stored.unionByName(batch)
-        table.commit(current_versions(merged), batch_id)
+    Only the blocks of invoices that the batch touches are read and
+    rewritten.  Returns the current table."""
+    if not table.has_batch(batch_id):
+        batch = batch.withColumn(PART, invoice_block("name"))
+        touched = parts_of(batch)
+        stored = table.current(touched)
+        if stored is not None:
+            batch = batch.unionByName(stored.withColumn(PART, invoice_block("name")))
+        table.commit(current_versions(batch), batch_id, touched)
     return table.current()
 
 

@@ -6,8 +6,8 @@ greatest ``modified``) with a ``row_number`` window, which Spark runs as a
 partial top-1 per name before the shuffle and a final top-1 after it, so
 only one row per name and input partition crosses the network.  A curated
 table written by :mod:`tillbook.sources.curate` already holds one row per
-name; pass ``curated=True`` to skip that shuffle and let date filters reach
-the Parquet scan.
+name; pass its folder as ``curated_dir`` to skip that shuffle and let date
+filters prune its partitions.
 
 Till payment rows are clustered by their invoice once (``parent``) and
 de-duplicated inside that layout, so every later per-invoice aggregate and
@@ -160,7 +160,18 @@ class Sources:
         return self.pos_profile.select(F.col("name").alias("branch"), "warehouse", "disabled")
 
 
-def read_sources(spark: SparkSession, root: str, curated: bool = False) -> Sources:
-    """Read the eight extracts from ``root`` (one Parquet file per table)."""
-    t = {n: read_table(spark, root, n) for n in schemas.TABLES}
-    return Sources(curated=curated, **t)
+CURATED = ("sales_invoice", "invoice_payment", "payment_entry", "payment_reference")
+
+
+def read_sources(spark: SparkSession, root: str, curated: bool = False, curated_dir: str | None = None) -> Sources:
+    """Read the eight extracts from ``root`` (one Parquet file per table).
+
+    ``curated_dir`` is the folder given to the loaders of
+    :mod:`tillbook.sources.curate`: the four tables they write are then read
+    from there, invoices partitioned by posting date.  ``curated`` says that
+    the invoice extract in ``root`` itself has one row per name."""
+    t = {n: read_table(spark, root, n) for n in schemas.TABLES if not (curated_dir and n in CURATED)}
+    if curated_dir:
+        for n in CURATED:
+            t[n] = spark.read.schema(schemas.TABLES[n]).parquet(os.path.join(curated_dir, "curated", n))
+    return Sources(curated=curated or curated_dir is not None, **t)

@@ -1,0 +1,146 @@
+"""A table whose changes become visible in one step.
+
+Rows are kept in parts (a block of invoices, a business day).  A commit writes
+the parts it changes into a fresh folder and then publishes one small record
+that names the folder of every part.  Readers follow the latest record only,
+so they see all parts of a commit or none, and unchanged parts are never
+rewritten.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import os
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART = "_part"
+WHOLE = "all"
+
+
+def invoice_block(name: Column | str, blocks: int = 1024) -> Column:
+    """The part an invoice belongs to.  Names end in a counter, so invoices
+    that differ only in the last four characters share a part: new arrivals
+    touch a few parts and late versions one each, at any table size."""
+    series = F.regexp_replace(name, ".{4}$", "")
+    return F.pmod(F.xxhash64(series), F.lit(blocks)).cast("string")
+
+
+def parts_of(df: DataFrame) -> list[str]:
+    """The parts that ``df`` has rows of (as few as the table has parts)."""
+    return sorted(r[0] for r in df.select(PART).distinct().collect())
+
+
+class VersionedTable:
+    """Parts in immutable folders plus a commit log.
+
+    ``<root>/_commits/<n>.json`` records batch id, schema and the folder of
+    each part as of commit ``n``.  The file appears only after its folders are
+    complete, whole and by a rename that never replaces another, so a stop at
+    any step leaves the last commit readable and two writers can't both take
+    one number.  ``_batches`` holds an empty marker per batch applied before
+    the latest commit, so finding out whether a batch was applied reads one
+    record however long the log is.  Superseded folders stay until the table's
+    owner deletes them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._fs_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._fs_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, *names: str):
+        return self._fs_path(os.path.join(self.root, *names))
+
+    def _names(self, folder) -> list[str]:
+        if not self._fs.exists(folder):
+            return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(folder))
+
+    def _record(self, name: str) -> dict:
+        stream = self._fs.open(self._path("_commits", name))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit_names(self) -> list[str]:
+        return [n for n in self._names(self._path("_commits")) if n.endswith(".json")]
+
+    def latest(self) -> dict | None:
+        names = self._commit_names()
+        return self._record(names[-1]) if names else None
+
+    def commits(self) -> list[dict]:
+        """Every commit, oldest first; for audits, as it reads the whole log."""
+        return [self._record(n) for n in self._commit_names()]
+
+    def applied_batches(self) -> set[str]:
+        return {c["batch"] for c in self.commits()}
+
+    def _marker(self, batch: str):
+        return self._path("_batches", hashlib.sha256(batch.encode("utf-8")).hexdigest())
+
+    def has_batch(self, batch: str) -> bool:
+        last = self.latest()
+        return last is not None and (last["batch"] == batch or self._fs.exists(self._marker(batch)))
+
+    def current(self, parts: Iterable[str] | None = None) -> DataFrame | None:
+        """The table, or only some of its parts; None before the first commit."""
+        last = self.latest()
+        if last is None:
+            return None
+        schema = T.StructType.fromJson(last["schema"])
+        wanted = last["parts"] if parts is None else [p for p in parts if p in last["parts"]]
+        folders = [os.path.join(self.root, last["parts"][p]) for p in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def commit(self, df: DataFrame, batch: str, replace: Iterable[str] | None = None) -> None:
+        """Replace the parts named in ``replace`` by the rows of ``df``, whose
+        column ``_part`` names each row's part.  A part without rows becomes
+        empty; all others stay.  Without ``replace``, ``df`` (which then has no
+        such column) becomes the whole table."""
+        last = self.latest()
+        n = last["commit"] + 1 if last else 0
+        folder = f"snapshot-{n:08d}-{uuid.uuid4().hex[:8]}"
+        if replace is None:
+            parts = {}
+            df = df.withColumn(PART, F.lit(WHOLE))
+        else:
+            gone = set(replace)
+            parts = {p: f for p, f in (last["parts"] if last else {}).items() if p not in gone}
+            # One part's rows end up in as few files as their size asks for.
+            df = df.hint("rebalance", PART)
+        df.write.mode("errorifexists").partitionBy(PART).parquet(os.path.join(self.root, folder))
+        for name in self._names(self._path(folder)):
+            if name.startswith(f"{PART}="):
+                parts[name.removeprefix(f"{PART}=")] = f"{folder}/{name}"
+        record = {"commit": n, "batch": batch, "schema": df.drop(PART).schema.jsonValue(), "parts": parts}
+        if last:
+            self._fs.create(self._marker(last["batch"]), True).close()
+        # Complete under another name first: a stop while writing leaves a
+        # file that no reader looks at.
+        draft = self._path("_commits", f"{n:08d}-{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+        self._publish(draft, self._path("_commits", f"{n:08d}.json"))
+
+    def _publish(self, draft, final) -> None:
+        """Rename ``draft`` to ``final``; fails when ``final`` exists."""
+        jvm = self.spark._jvm
+        kinds = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(kinds, 1)
+        options[0] = kinds.NONE
+        conf = self.spark._jsc.hadoopConfiguration()
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
+        context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), options)

@@ -1,70 +1,40 @@
 """Residual group totals per branch and business day, kept current as
 invoice versions stream in.
 
-Each arriving invoice version is valued with the residual rules (a
-stream-static join to the payment tables) into contribution rows keyed by
-(branch, business day, group label).  A stateful step keyed by invoice name
-(``applyInPandasWithState``) remembers the contribution of the newest
-version seen; when a newer version arrives it emits the old contribution
-negated and the new one, so a draft that is submitted, a submitted invoice
-that is cancelled, or a version arriving weeks late all revise the right
-past days.  Copies of a version already seen change nothing.
-
-Each micro-batch's deltas are added to the totals table in one commit that
-records the batch id; a batch replayed after a restart finds its id
-recorded and is skipped, so nothing is counted twice or lost.  The totals
-table holds one row per branch, day and label (bounded by the calendar and
-the mode vocabulary, not by the number of invoices), so each commit
-rewrites it whole.  The per-invoice state is kept until the watermark on
-``modified`` passes an invoice's newest version by a retention period, so
-it holds the invoices still open to revision rather than every invoice ever
-seen; on a cluster, use the RocksDB state store provider.
+Each micro-batch is valued with the residual rules into contribution rows of
+(invoice, branch, business day, group label).  A table holds the contribution
+of every invoice's newest version, in blocks of invoices; a batch is merged
+into the blocks it touches, so a draft that is submitted, a submitted invoice
+that is cancelled, or a version arriving months late all revise the right past
+days.  Nothing expires, and copies of a version already seen change nothing.
+
+A second table holds each block's subtotals, recomputed from the stored
+contributions of the touched blocks.  Both tables record the batch they
+applied.  After a stop between the two commits, the replayed batch skips the
+first and finishes the second, so nothing is counted twice or lost.  Totals are
+the sum of the subtotals: at most one row per block, branch, day and label.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import sys
-from decimal import Decimal
+import os
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillbook import schemas
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import nz, posting_ts
 from tillbook.operators.scope import as_date, business_dates
 from tillbook.plans.residual import residual_rows
-from tillbook.sources.curate import VersionedTable
-from tillbook.sources.tables import Sources
-
-# The stateful step below runs in Python workers; ship its code with the
-# task so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillbook.sources.tables import Sources, current_versions
+from tillbook.sources.versioned import PART, VersionedTable, invoice_block, parts_of
 
 KEYS = ["pos_profile", "business_date", "group_label"]
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("pos_profile", T.StringType()),
-    T.StructField("business_date", T.DateType()),
-    T.StructField("group_label", T.StringType()),
-    T.StructField("amount", schemas.MONEY),
-    T.StructField("n", T.LongType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("modified", T.TimestampNTZType()),
-    T.StructField("contribution", T.StringType()),
-])
-
 
 def contribution_rows(src: Sources, versions: DataFrame, from_date, to_date, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Residual rows of each invoice version (batch or stream).  A version
+    """Residual rows of each invoice version.  A version
     outside the report (not submitted, no branch, outside the dates) still
     yields one row with NULL ``business_date`` so that it can replace an
     earlier version's contribution."""
@@ -83,54 +53,41 @@ def contribution_rows(src: Sources, versions: DataFrame, from_date, to_date, cfg
     )
 
 
-def _aggregate(rows: pd.DataFrame) -> dict[tuple, list]:
-    out: dict[tuple, list] = {}
-    for p, d, g, a in zip(rows["pos_profile"], rows["business_date"], rows["group_label"], rows["amount"]):
-        k = (p, d.isoformat() if hasattr(d, "isoformat") else str(d), g)
-        cur = out.setdefault(k, [Decimal(0), 0])
-        cur[0] += Decimal(str(a)) if a is not None else Decimal(0)
-        cur[1] += 1
-    return out
-
-
-def _latest_version(key, batches, state):
-    """Per invoice: emit (old contribution negated) + (new contribution)
-    when a newer version arrives; remember the newest until the watermark
-    has passed it by the retention period."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows["modified"].max()
-    old: dict = {}
-    if state.exists:
-        old_modified, old_json = state.get
-        if pd.Timestamp(newest) <= pd.Timestamp(old_modified):
+class ResidualTotals:
+    """The stored contributions and subtotals under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.contributions = VersionedTable(spark, os.path.join(root, "contributions"))
+        self.subtotals = VersionedTable(spark, os.path.join(root, "subtotals"))
+
+    def apply(self, src: Sources, versions: DataFrame, batch_id: str, from_date, to_date, cfg: Settings = DEFAULT_SETTINGS) -> None:
+        """Merge a batch of raw invoice versions, once per ``batch_id``."""
+        if self.subtotals.has_batch(batch_id):
             return
-        old = {tuple(k): v for k, v in json.loads(old_json)}
-    new_rows = rows[(rows["modified"] == newest) & rows["business_date"].notna()]
-    # Copies of one version give identical rows; keep each payment row once.
-    new_rows = new_rows.drop_duplicates(subset=["business_date", "payment_row"])
-    new = {k: [str(a), n] for k, (a, n) in _aggregate(new_rows).items()}
-    out = []
-    for k, (a, n) in old.items():
-        out.append((k[0], dt.date.fromisoformat(k[1]), k[2], -Decimal(a), -int(n)))
-    for k, (a, n) in new.items():
-        out.append((k[0], dt.date.fromisoformat(k[1]), k[2], Decimal(a), int(n)))
-    state.update((pd.Timestamp(newest).to_pydatetime(), json.dumps([[list(k), v] for k, v in new.items()])))
-    state.setTimeoutTimestamp(int(rows["event_ms"].max()) + 1)
-    if out:
-        yield pd.DataFrame(out, columns=["pos_profile", "business_date", "group_label", "amount", "n"])
-
-
-def apply_deltas(table: VersionedTable, deltas: DataFrame, batch_id: str) -> None:
-    """Add one micro-batch of deltas to the totals table, once per batch."""
-    if batch_id in table.applied_batches():
-        return
-    cur = table.current()
-    both = deltas if cur is None else cur.unionByName(deltas)
-    totals = both.groupBy(*KEYS).agg(F.sum("amount").cast(schemas.MONEY).alias("amount"), F.sum("n").alias("n"))
-    table.commit(totals.where(F.col("n") > 0), batch_id)
+        touched = parts_of(versions.select(invoice_block("name").alias(PART)))
+        if not self.contributions.has_batch(batch_id):
+            rows = contribution_rows(src, current_versions(versions), from_date, to_date, cfg)
+            stored = self.contributions.current(touched)
+            if stored is not None:
+                # A version seen before comes first, so its copy is left out.
+                rows = stored.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+            else:
+                rows = rows.withColumn("_new", F.lit(1))
+            newest = Window.partitionBy("invoice").orderBy(F.col("modified").desc(), "_new")
+            rows = rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age", "_new")
+            self.contributions.commit(rows.withColumn(PART, invoice_block("invoice")), batch_id, touched)
+        rows = self.contributions.current(touched).where(F.col("business_date").isNotNull())
+        sums = rows.groupBy(invoice_block("invoice").alias(PART), *KEYS).agg(F.sum("amount").cast(schemas.MONEY).alias("amount"))
+        self.subtotals.commit(sums, batch_id, touched)
+
+    def totals(self) -> DataFrame:
+        """Residual group totals per branch and business day."""
+        sums = self.subtotals.current()
+        if sums is None:
+            fields = "pos_profile string, business_date date, group_label string, amount decimal(18,2)"
+            return self.spark.createDataFrame([], fields)
+        return sums.groupBy(*KEYS).agg(F.sum("amount").cast(schemas.MONEY).alias("amount"))
 
 
 def start_residual_groups_stream(
@@ -144,50 +101,29 @@ def start_residual_groups_stream(
     cfg: Settings = DEFAULT_SETTINGS,
     max_files_per_trigger: int = 1,
     file_glob: str = "*.parquet",
-    retention: str = "90 days",
 ):
     """Start the stream over the invoice files matching ``file_glob`` in the
     folder ``invoice_path`` (read in file order, ``max_files_per_trigger``
     at a time) and return the query.  ``src`` supplies the payment and mode
-    tables.
-
-    ``retention`` bounds the per-invoice state: once the newest version
-    seen (by ``modified``) is that far behind the newest version of any
-    invoice, the invoice's state is dropped, and rows that far behind are
-    ignored.  It must exceed the longest gap between two versions of one
-    invoice."""
+    tables.  Versions may arrive in any order and at any distance."""
     stream = (
         spark.readStream.schema(schemas.SALES_INVOICE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", file_glob)
         .parquet(invoice_path)
     )
-    rows = contribution_rows(src, stream, from_date, to_date, cfg)
-    event_time = F.col("modified").cast("timestamp")
-    rows = (
-        rows.withColumn("event_time", event_time)
-        .withColumn("event_ms", F.unix_millis(event_time))
-        .withWatermark("event_time", retention)
-    )
-    deltas = rows.groupBy("invoice").applyInPandasWithState(
-        _latest_version, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    table = VersionedTable(spark, totals_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_deltas(table, batch, f"batch-{batch_id:010d}")
+        table = ResidualTotals(batch.sparkSession, totals_root)
+        table.apply(src, batch, f"batch-{batch_id:010d}", from_date, to_date, cfg)
 
     return (
-        deltas.writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_location)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_totals(spark: SparkSession, totals_root: str) -> DataFrame:
-    cur = VersionedTable(spark, totals_root).current()
-    if cur is None:
-        return spark.createDataFrame([], DELTA_SCHEMA).select(*KEYS, "amount")
-    return cur.select(*KEYS, "amount")
+    return ResidualTotals(spark, totals_root).totals()
