@@ -13,8 +13,9 @@ relation.
 2. Bands.  Documents that agree in all registers of a band are candidates.
    In each band the document that meets most others is compared with all of
    them.  Whoever is not linked that way is then compared with every member of
-   another class, unless too few of its shingles occur in other classes at all.  So no link is lost, yet a large group of copies costs work in
-   proportion to its size.
+   another class, once per pair, unless too few of its shingles occur in
+   other classes at all.  So no link is lost, yet a large group of copies
+   costs work in proportion to its size.
 3. Verification.  Candidates count only if their exact multisets overlap
    enough.
 
@@ -212,18 +213,24 @@ def near_classes(
         .join(hub_class, "band").withColumn("apart", F.col("class") != F.col("hub_class"))
     )
     placed = materialize(placed.join(placed.where("apart").select("band").distinct(), "band"), "unsettled")
-    placed = placed.join(_shared_sizes(placed.select("doc.node", "class").distinct(), multisets), F.col("doc.node") == F.col("node"))
-    x = placed.where("apart").select("band", F.col("doc").alias("x"), F.col("class").alias("x_class"), F.col("shared").alias("x_shared"))
-    y = placed.select(
-        "band", F.col("doc").alias("y"), F.col("class").alias("y_class"), F.col("shared").alias("y_shared"),
-        F.col("apart").alias("y_apart"),
+    # A document with too little in common with all other classes together has no near copy there.
+    shared = _shared_sizes(placed.select("doc.node", "class").distinct(), multisets)
+    bands = banded.groupBy("node").agg(F.collect_list("band").alias("bands"))
+    placed = (
+        placed.join(shared, F.col("doc.node") == F.col("node")).drop("node")
+        .where(F.col("shared") >= similarity * F.col("doc.size"))
+        .join(bands, F.col("doc.node") == F.col("node"))
     )
+    x = placed.where("apart").select("band", *[F.col(c).alias(f"x_{c}") for c in ("class", "shared", "bands")], F.col("doc").alias("x"))
+    y = placed.select("band", *[F.col(c).alias(f"y_{c}") for c in ("class", "shared", "bands", "apart")], F.col("doc").alias("y"))
     most = F.least("x_shared", "y_shared")
     rest = (
         x.join(y, "band")
         .where((F.col("x_class") != F.col("y_class")) & (~F.col("y_apart") | (F.col("x.node") < F.col("y.node"))))
         .where((most >= similarity * (F.col("x.size") + F.col("y.size") - most)) & _plausible(similarity))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        # Two documents that share several bands meet in the smallest only.
+        .where(F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("band"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
     more = _verified(rest, multisets, similarity)
     found = components(links.union(more))
