@@ -94,6 +94,8 @@ PAIRS = [
     ("load_payment_entries", Q.LOAD_PAYMENT_ENTRIES_SQL),
     ("allocation_by_branch_day", Q.ALLOCATION_BY_BRANCH_DAY_SQL),
     ("daily_closing_summary", Q.DAILY_CLOSING_SUMMARY_SQL),
+    ("ledger_branch_totals_by_day", Q.LEDGER_BRANCH_TOTALS_BY_DAY_SQL),
+    ("open_advances_aging", Q.OPEN_ADVANCES_AGING_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import pos_only as PO
 from tillbook.plans import precedence as PR
+from tillbook.plans import receivables as RV
 from tillbook.plans import residual as RS
 from tillbook.plans import tree as T
 from tillbook.session import materialize
@@ -654,6 +655,30 @@ def ledger_branch_daily_export(spark, sf_dir):
     return daily.write_ledger_branch_days(_src(spark, sf_dir), path, RANGE_FROM, RANGE_TO)
 
 
+def ledger_branch_totals_by_day(spark, sf_dir):
+    """Branch-ledger totals per branch and day, to reconcile with the closing summary."""
+    from tillbook.plans import daily
+
+    return daily.ledger_branch_totals_by_day(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
+# -- receivables ------------------------------------------------------------------------
+
+def report_allocation_many_branches(spark, sf_dir):
+    """Allocation tree pooled over all branches."""
+    return RV.report_allocation_many_branches(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
+def unpaid_by_customer_month(spark, sf_dir):
+    """Open credit sales per customer and month, so they can be collected."""
+    return RV.unpaid_by_customer_month(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
+def open_advances_aging(spark, sf_dir):
+    """Unused deposits per branch and order with days outstanding."""
+    return RV.open_advances_aging(_src(spark, sf_dir), RANGE_TO)
+
+
 # -- curation ---------------------------------------------------------------------------
 
 def load_sales_invoices(spark, sf_dir):

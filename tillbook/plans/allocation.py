@@ -181,6 +181,16 @@ def allocation_groups(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return g.withColumn("is_return", allocation_is_return(F.col("group_label")))
 
 
+def allocation_tree(lines: DataFrame, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
+    """Groups, lines and the five summary rows of stored ``lines``."""
+    groups = allocation_groups(lines)
+    details = lines.select(
+        F.col("label").alias("group_label"), "name", "invoice", "amount", allocation_is_return(F.col("label")).alias("is_return")
+    )
+    summary = T.summary_rows(T.summary_figures(groups, "allocation", (), cfg), (), cfg)
+    return T.assemble_tree(groups, details, summary, "allocation", ordered)
+
+
 def single_branch_advances(src: Sources, from_date, to_date, branch) -> DataFrame:
     return A.order_advances(src, from_date, to_date, branch=branch).drop("pos_profile", "business_date")
 
@@ -189,9 +199,4 @@ def report_allocation(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO,
     """One-branch collections tree over 04:00 business days."""
     scope = materialize(allocation_scope(src, from_date, to_date, branch, cfg), "allocation-scope")
     lines = materialize(collection_lines(src, scope, single_branch_advances(src, from_date, to_date, branch), (), cfg), "allocation-lines")
-    groups = allocation_groups(lines)
-    details = lines.select(
-        F.col("label").alias("group_label"), "name", "invoice", "amount", allocation_is_return(F.col("label")).alias("is_return")
-    )
-    summary = T.summary_rows(T.summary_figures(groups, "allocation", (), cfg), (), cfg)
-    return T.assemble_tree(groups, details, summary, "allocation", ordered)
+    return allocation_tree(lines, cfg, ordered)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_SETTINGS, Settings
+from tillbook.functions.rules import money, zero
 from tillbook.operators import advances as A
 from tillbook.operators.scope import as_date, candidate_versions, date_grid, explode_business_days, submitted_only
 from tillbook.plans import allocation as AL
@@ -85,6 +86,13 @@ def ledger_branch_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_T
     return led.select("business_date", *L.BRANCH_COLUMNS)
 
 
+def ledger_branch_totals_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Totals of the branch ledger per branch, as stored on invoices, and 03:00
+    business day."""
+    sums = [money(F.coalesce(F.sum(c), zero())).alias(c) for c in L.MONEY_COLUMNS]
+    return ledger_branch_by_day(src, from_date, to_date, cfg).groupBy(*KEYS).agg(*sums)
+
+
 def write_ledger_branch_days(src: Sources, path: str, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the branch ledger as a table with one part per business day and
     return the whole table.

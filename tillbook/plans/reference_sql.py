@@ -682,6 +682,32 @@ SELECT days.d AS business_date, posting_date, pos_profile, invoice, grand_total,
 FROM led JOIN days ON led.ts BETWEEN days.d + INTERVAL 3 HOUR AND days.d + INTERVAL 27 HOUR
 """
 
+LEDGER_BRANCH_TOTALS_BY_DAY_SQL = f"""
+SELECT pos_profile, business_date,
+       CAST(coalesce(sum(COLUMNS(* EXCLUDE (business_date, posting_date, pos_profile, invoice))), 0) AS DECIMAL(18,2))
+FROM ({LEDGER_BRANCH_DAILY_EXPORT_SQL}) GROUP BY pos_profile, business_date
+"""
+
+# Deposits no submitted invoice has used by the end of March.
+OPEN_ADVANCES_AGING_SQL = r"""
+WITH pe AS (SELECT DISTINCT name, posting_date, payment_type FROM payment_entry WHERE docstatus = 1),
+cur AS (SELECT name, arg_max(docstatus, modified) AS docstatus, arg_max(posting_date, modified) AS posting_date
+        FROM sales_invoice GROUP BY name),
+dep AS (SELECT DISTINCT r.parent AS entry, r.reference_name AS so, r.allocated_amount AS amt, pe.posting_date AS d
+        FROM payment_reference r JOIN pe ON pe.name = r.parent
+        WHERE r.reference_doctype = 'Sales Order' AND r.allocated_amount > 0
+          AND pe.payment_type = 'Receive' AND pe.posting_date <= DATE '2026-03-31')
+SELECT p.name AS pos_profile, o.name AS "order", o.customer, CAST(sum(amt) AS DECIMAL(18,2)) AS open_amount,
+       min(d) AS oldest_date, CAST(DATE '2026-03-31' - min(d) AS INTEGER) AS days_outstanding
+FROM dep JOIN (SELECT DISTINCT name, customer, set_warehouse FROM sales_order) o ON o.name = dep.so
+JOIN (SELECT DISTINCT name, warehouse FROM pos_profile) p ON p.warehouse = o.set_warehouse
+WHERE NOT EXISTS (SELECT 1 FROM payment_reference r JOIN cur ON cur.name = r.reference_name
+                  WHERE r.parent = dep.entry AND r.reference_doctype = 'Sales Invoice'
+                    AND r.advance_voucher_type = 'Sales Order' AND r.advance_voucher_no = dep.so
+                    AND cur.docstatus = 1 AND cur.posting_date <= DATE '2026-03-31')
+GROUP BY p.name, o.name, o.customer
+"""
+
 # -- curation --------------------------------------------------------------------------------
 
 LOAD_SALES_INVOICES_SQL = r"""
