@@ -81,7 +81,8 @@ def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
     low = np.where(block == 0, 0.0, 2.0 ** (block - 1))
     width, weight = np.maximum(low, 1.0), weights[which]
     key = _mixed(elements[which] + block.astype(np.uint64) * _STEP)
-    registers, points = np.full(REGISTERS, np.inf), max(1, 4 * REGISTERS // len(key))
+    # Eight points per register, rounded up, mostly fill all registers in one pass.
+    registers, points = np.full(REGISTERS, np.inf), -(-8 * REGISTERS // len(key))
     while len(key):
         draw = _mixed(key[:, None] + np.arange(1, points + 1, dtype=np.uint64) * _STEP)
         gaps = -np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
