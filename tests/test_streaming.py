@@ -5,13 +5,14 @@ micro-batches and the stream is stopped and restarted in between."""
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.golden import INVOICES, golden_sources
-from tillbook import schemas
+from tillbook import jobs, schemas
 from tillbook.plans import daily
 from tillbook.sources import read_sources
 from tillbook.streaming.residual_groups import ResidualTotals, read_totals, start_residual_groups_stream
@@ -67,6 +68,23 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
     assert batch.exceptAll(streamed).count() == 0
 
 
+def test_job_streams_a_folder_of_part_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    invoices = os.path.join(folder, "sales_invoice.parquet")
+    shutil.copytree(data_dir("odd"), folder, ignore=shutil.ignore_patterns("sales_invoice.parquet"))
+    raw = read_sources(spark, data_dir("odd")).sales_invoice
+    raw.repartition(3, "name").write.parquet(invoices)
+    parts = sorted(glob.glob(os.path.join(invoices, "part-*.parquet")))
+    assert len(parts) == 3
+    # Part files need no suffix to be read.
+    os.rename(parts[0], os.path.join(invoices, "000000_0"))
+
+    streamed = jobs.streaming_residual_groups(spark, folder)
+    batch = jobs.residual_by_branch_day(spark, folder)
+    assert batch.count() > 0
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
 def test_late_cancellation_and_stop_between_commits(spark, scratch_dir):
     # Invoice versions made up for the test: I01 is cancelled 113 days after
     # its posting, I02 gets an older version late, I03 arrives twice.

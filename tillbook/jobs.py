@@ -717,10 +717,16 @@ def streaming_residual_groups(spark, sf_dir):
     from tillbook.streaming.residual_groups import read_totals, start_residual_groups_stream
 
     out = output_dir(spark, "streaming_residual_groups")
+    # A stream reads folders only: a folder of part files is read whole, a
+    # single file is picked from the folder of extracts.
+    folder, files = os.path.join(sf_dir, "sales_invoice.parquet"), "*"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        folder, files = sf_dir, "sales_invoice.parquet"
     q = start_residual_groups_stream(
-        spark, sf_dir, _src(spark, sf_dir),
+        spark, folder, _src(spark, sf_dir),
         os.path.join(out, "totals"), os.path.join(out, "checkpoint"), RANGE_FROM, RANGE_TO,
-        file_glob="sales_invoice.parquet",
+        file_glob=files,
     )
     q.awaitTermination()
     return read_totals(spark, os.path.join(out, "totals"))
