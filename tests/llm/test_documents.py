@@ -80,6 +80,18 @@ def test_near_classes_equal_brute_force(docs, none):
     assert near_dedup.drop_near_copies(none).count() == 0
 
 
+def test_near_classes_of_a_lower_similarity(spark):
+    # Pairs that share 70 of 130 shingles.
+    rows = []
+    for i in range(40):
+        shared = [f"s{i}x{n}" for n in range(74)]
+        rows += [(2 * i + k, " ".join(shared + [f"d{i}x{k}x{n}" for n in range(30)])) for k in (0, 1)]
+    found = near_dedup.near_classes(spark.createDataFrame(rows, "doc_id long, text string"), similarity=0.5).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+    with pytest.raises(ValueError):
+        near_dedup.sketch_limits(0.01)
+
+
 def test_repeats_equal_brute_force(docs, none):
     rows = sorted((r.doc_id, (r.text or "").encode()) for r in docs.where("doc_id is not null").collect())
     first, want = {}, {}

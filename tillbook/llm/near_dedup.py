@@ -2,7 +2,7 @@
 
 A document is the multiset of its five-word shingles.  Two documents are near
 copies when the overlap of their multisets (weighted Jaccard similarity) is
-at least 0.8; classes of near copies are the connected components of that
+at least 0.8, or as much as the caller asks for; classes of near copies are the connected components of that
 relation.
 
 1. Signatures.  Every shingle starts Poisson processes over its weight, cut
@@ -28,7 +28,9 @@ row with the smallest id of a class stays (of rows sharing it, one).
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
@@ -43,12 +45,10 @@ from tillbook.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At similarity 0.8 a pair misses all 32 bands once in 17,000 times.
-BANDS, BAND_SIZE = 32, 6
-REGISTERS = BANDS * BAND_SIZE
-# Of one bit per register, near copies differ in 19 on average; 40 is five
-# standard deviations above.
-MOST_BITS_APART = 40
+REGISTERS = 192
+BAND_SIZES = (6, 4, 3, 2, 1)
+# How often a pair just similar enough may miss all bands.
+MOST_MISSED = 1 / 16_000
 
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -97,6 +97,20 @@ def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return registers
 
 
+def sketch_limits(similarity: float) -> tuple[int, int]:
+    """Registers per band, and the most bits in which the sketches of near
+    copies differ: 6 and 40 at 0.8, looser below, so that no more pairs are
+    missed there."""
+    agree = min(similarity, SIMILARITY)
+    sizes = [n for n in BAND_SIZES if (1 - agree**n) ** (REGISTERS // n) <= MOST_MISSED]
+    if agree <= 0 or not sizes:
+        raise ValueError(f"signatures of {REGISTERS} registers can't find pairs of similarity {similarity}")
+    # One bit per register, which differs in half of the registers that do;
+    # the limit is five standard deviations above the average.
+    apart = REGISTERS * (1 - agree) / 2
+    return sizes[0], math.ceil(apart + 5 * math.sqrt(apart * (1 + agree) / 2))
+
+
 def _node(elements: np.ndarray, weights: np.ndarray) -> bytes:
     return hashlib.blake2b(elements.tobytes() + weights.astype(np.int64).tobytes(), digest_size=16).digest()
 
@@ -104,21 +118,24 @@ def _node(elements: np.ndarray, weights: np.ndarray) -> bytes:
 _LONGS = T.ArrayType(T.LongType())
 
 
-@F.pandas_udf(T.StructType().add("node", "binary").add("size", "integer").add("bits", _LONGS).add("bands", _LONGS))
-def _features(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        elements, weights = shingles(text)
-        if not len(elements):
-            rows.append((None, 0, None, None))
-            continue
-        values = _mixed(signature(elements, weights).view(np.uint64))
-        bits = np.packbits((values & np.uint64(1)).astype(np.uint8)).view(np.int64)
-        bands = np.arange(BANDS, dtype=np.uint64)
-        for column in values.reshape(BANDS, BAND_SIZE).T:
-            bands = _mixed(bands * _STEP + column)
-        rows.append((_node(elements, weights), int(weights.sum()), bits, bands.view(np.int64)))
-    return pd.DataFrame(rows, columns=["node", "size", "bits", "bands"])
+def _features(band_size: int) -> Callable[[str], Column]:
+    @F.pandas_udf(T.StructType().add("node", "binary").add("size", "integer").add("bits", _LONGS).add("bands", _LONGS))
+    def features(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            elements, weights = shingles(text)
+            if not len(elements):
+                rows.append((None, 0, None, None))
+                continue
+            values = _mixed(signature(elements, weights).view(np.uint64))
+            bits = np.packbits((values & np.uint64(1)).astype(np.uint8)).view(np.int64)
+            bands = np.arange(REGISTERS // band_size, dtype=np.uint64)
+            for column in values.reshape(-1, band_size).T:
+                bands = _mixed(bands * _STEP + column)
+            rows.append((_node(elements, weights), int(weights.sum()), bits, bands.view(np.int64)))
+        return pd.DataFrame(rows, columns=["node", "size", "bits", "bands"])
+
+    return features
 
 
 @F.pandas_udf(T.StructType().add("node", "binary").add("elements", _LONGS))
@@ -134,11 +151,11 @@ def _multiset(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["node", "elements"])
 
 
-def _plausible(similarity: float) -> Column:
+def _plausible(similarity: float, most_bits: int) -> Column:
     """Whether the sketches of ``x`` and ``y`` leave them a chance."""
     apart = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(REGISTERS // 64))
     sizes = F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity
-    return sizes & (apart <= MOST_BITS_APART)
+    return sizes & (apart <= most_bits)
 
 
 def _verified(pairs: DataFrame, multisets: DataFrame, similarity: float) -> DataFrame:
@@ -169,11 +186,13 @@ def near_classes(
 ) -> DataFrame:
     """One row per input row: its id, ``class_id`` (smallest id among its near
     copies, itself included), ``class_size``, ``kept``, and ``text_sha256``."""
+    band_size, most_bits = sketch_limits(similarity)
+    plausible = _plausible(similarity, most_bits)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = materialize(
         texts.select(
             "id", F.monotonically_increasing_id().alias("row"),
-            F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("sha"), _features("text").alias("f"),
+            F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("sha"), _features(band_size)("text").alias("f"),
         ).select("id", "row", "sha", "f.*"),
         "signatures",
     )
@@ -199,7 +218,7 @@ def near_classes(
     hubs = materialize(hubs.select("band", F.col("hub.doc").alias("hub")), "hubs")
     starred = (
         banded.join(hubs, "band").select(F.col("doc").alias("x"), F.col("hub").alias("y"))
-        .where((F.col("x.node") != F.col("y.node")) & _plausible(similarity))
+        .where((F.col("x.node") != F.col("y.node")) & plausible)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
     links = materialize(_verified(starred, multisets, similarity), "near-links")
@@ -228,7 +247,7 @@ def near_classes(
     rest = (
         x.join(y, "band")
         .where((F.col("x_class") != F.col("y_class")) & (~F.col("y_apart") | (F.col("x.node") < F.col("y.node"))))
-        .where((most >= similarity * (F.col("x.size") + F.col("y.size") - most)) & _plausible(similarity))
+        .where((most >= similarity * (F.col("x.size") + F.col("y.size") - most)) & plausible)
         # Two documents that share several bands meet in the smallest only.
         .where(F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("band"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
