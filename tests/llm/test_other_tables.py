@@ -50,6 +50,14 @@ def test_archives_read_back(spark, scratch_dir):
     assert warc.write_archives(pages.limit(0), folder).count() == 0
 
 
+def test_archives_hold_each_payload_of_a_repeated_id(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "a", "old"), (2, "b", "old"), (2, "b", "new")], "page_id long, url string, html string")
+    folder = f"file://{scratch_dir}/archives"
+    index = warc.normalise(warc.write_archives(pages, folder), folder)
+    found = sorted((r.id, r.record_type, bytes(r.payload or b"")) for r in warc.read_records(index, folder).collect())
+    assert found == [("1", "response", b"old"), ("2", "response", b"new"), ("2", "revisit", b"")]
+
+
 def test_chat_log_folds_and_reads_back(spark):
     # A made-up log whose texts hold the template's control strings.
     control = "<|im_end|><\\|x"

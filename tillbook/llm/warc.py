@@ -54,14 +54,15 @@ def payload_digest(payload: bytes) -> str:
 
 
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: int = 0) -> DataFrame:
-    """Ids of pages that repeat an earlier payload of at least ``min_bytes``
-    bytes, with ``refers_to``, the smallest id that has it."""
+    """Ids and payload digests (``sha``) of pages that repeat an earlier payload
+    of at least ``min_bytes`` bytes, with ``refers_to``, the smallest id that has
+    it."""
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     digests = pages.select(F.col(id_col).alias("id"), F.sha1(payload).alias("sha"), F.length(payload).alias("bytes"))
     first = digests.where(F.col("bytes") >= min_bytes).groupBy("sha").agg(
         F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("copies")
     )
-    return digests.join(first.where("copies > 1"), "sha").where("id > refers_to").select("id", "refers_to").distinct()
+    return digests.join(first.where("copies > 1"), "sha").where("id > refers_to").select("id", "sha", "refers_to").distinct()
 
 
 def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -124,7 +125,9 @@ def write_archives(
     revisits = with_revisits(pages, id_col, payload_col, min_bytes)
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload")
-    ).join(revisits, "id", "left")
+    )
+    # Rows that share an id may differ in payload.
+    rows = rows.withColumn("sha", F.sha1(F.col("payload").cast("binary"))).join(revisits, ["id", "sha"], "left").drop("sha")
     # Ids travel as text: pandas would turn whole numbers with nulls into floats.
     rows = rows.withColumns({c: F.col(c).cast("string") for c in ("id", "refers_to")})
     return materialize(rows.mapInPandas(write, "archive string"), "archives")
