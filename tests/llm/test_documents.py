@@ -128,6 +128,17 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert words == mixing.mix(unique).agg(F.sum("taken")).first()[0]
 
 
+def test_mixed_documents_of_repeated_and_missing_ids(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(n)), s) for i, n, s in
+            [(1, 9, "a"), (1, 2, "a"), (1, 30, "b"), (None, 5, "b"), (None, 40, "a"), (None, 1, "b"), (2, 7, "a"), (2, 7, "b")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = F.sum(F.regexp_count("text", F.lit(mixing.WORD)))
+    found = {r[0]: r[1] for r in mixing.mixed_documents(docs).groupBy("source").agg(words).collect()}
+    want = {r[0]: r[1] for r in mixing.source_targets(
+        docs.select("source", F.regexp_count("text", F.lit(mixing.WORD)).alias("size")), (1, 2, 3), 3).select("source", "target").collect()}
+    assert found == {s: round(t) for s, t in want.items()}
+
+
 def test_quality_finds_junk_in_part_of_a_document(spark):
     rng = random.Random(5)
     clean = lambda n: " ".join("".join(rng.choice("aeioubcdst") for _ in range(rng.randint(2, 8))) for _ in range(n))

@@ -65,14 +65,20 @@ def mix(
     weights: Sequence[float] = (1, 2, 3),
     max_epochs: int = 3,
     seed: int = 17,
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document: id, ``size`` in words, ``source_size``, the
-    source's ``target`` and ``taken``, the words the mix takes from it."""
+    source's ``target`` and ``taken``, the words the mix takes from it.  With
+    ``row_col``, a column that tells apart even rows of one id, also ``row``,
+    its value."""
+    # Rows of one id and size follow their texts, so that a rerun takes the same.
+    row = [F.xxhash64(text_col).alias("content"), F.col(row_col).alias("row")] if row_col else []
     sizes = materialize(
         docs.select(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            *row,
         ).withColumn("key", F.xxhash64("id", F.lit(seed))),
         "sizes",
     )
@@ -88,7 +94,7 @@ def mix(
         .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .select(F.col("source").alias("name"), F.col("range").alias("part"), "offset", "source_size", "target")
     )
-    before = Window.partitionBy("source", "range").orderBy("key", "id", "size").rowsBetween(
+    before = Window.partitionBy("source", "range").orderBy("key", "id", "size", *(["content", "row"] if row else [])).rowsBetween(
         Window.unboundedPreceding, -1
     )
     budget = F.round("target").cast("long")
@@ -101,26 +107,24 @@ def mix(
         .withColumn("budget", budget)
         .withColumn("epochs", epochs)
         .withColumn("taken", F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest)))
-        .select(F.col("id").alias(id_col), "size", "source_size", F.col("target").cast("double"), "taken")
+        .select(F.col("id").alias(id_col), "size", "source_size", F.col("target").cast("double"), "taken", *(["row"] if row else []))
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
     """The mix itself: ``docs`` with each document repeated as often as the
     mix takes it, its last repeat cut after the words taken, all columns
-    unchanged.  Ids must be unique; the rows of a repeated id are all taken
-    as the first of them is."""
-    plan = (
-        mix(docs, id_col, text_col, **options)
-        .where("taken > 0")
-        .groupBy(F.col(id_col).alias("taken_id"))
-        .agg(F.first("size").alias("size"), F.first("taken").alias("taken"))
-    )
-    whole = docs.select(packed(docs), F.col(id_col).alias("id"))
+    unchanged.  Rows that share an id, or have none, are documents of their own."""
+    # Row numbers hold only once they are written down.
+    whole = materialize(docs.select(packed(docs), F.monotonically_increasing_id().alias("row")), "numbered")
+    columns = (f"doc.{c}" for c in (id_col, text_col, source_col))
+    plan = mix(whole, *columns, row_col="row", **options).where("taken > 0").select("row", "size", "taken")
     words = F.regexp_extract_all(F.col(f"doc.{text_col}"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     part = F.concat_ws("", F.slice(words, F.lit(1), F.col("left").cast("int")))
     return (
-        whole.join(plan, F.col("id").eqNullSafe(F.col("taken_id")))
+        whole.join(plan, "row")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.expr("cast((taken - 1) div size as int)"))))
         .withColumn("left", F.col("taken") - F.col("pass") * F.col("size"))
         .withColumn("doc", F.when(F.col("left") >= F.col("size"), F.col("doc")).otherwise(F.col("doc").withField(text_col, part)))
