@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillbook.llm import near_dedup as _near
 from tillbook.llm import pieces as _pieces
 from tillbook.llm import quality as _quality
 from tillbook.llm import repeated_passages as _repeats
+from tillbook.llm import token_files as _files
 from tillbook.llm import toxicity as _toxicity
 from tillbook.llm import warc as _warc
 from tillbook.session import output_dir
@@ -89,3 +92,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _pieces.encode(docs, model).select(
         "doc_id", F.size("ids").alias("n_ids"), "ids", (back == F.coalesce("text", F.lit(""))).alias("reads_back")
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token ids and read back, each with the number
+    of ids before it and a checksum of its own."""
+    shared = output_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    index = _files.write_ids(_table(spark, folder, "documents"), shared, tokenizer)
+    return _files.read_ids(index, shared).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
