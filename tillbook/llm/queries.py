@@ -14,6 +14,7 @@ from tillbook.llm import near_dedup as _near
 from tillbook.llm import pieces as _pieces
 from tillbook.llm import quality as _quality
 from tillbook.llm import repeated_passages as _repeats
+from tillbook.llm import source_divergence as _divergence
 from tillbook.llm import token_files as _files
 from tillbook.llm import toxicity as _toxicity
 from tillbook.llm import warc as _warc
@@ -103,3 +104,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return _files.read_ids(index, shared).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from other sources of its language."""
+    return _divergence.divergence(_table(spark, folder, "documents"))
