@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm import collocations as _collocations
 from tillbook.llm import embedding_dedup as _embedding
 from tillbook.llm import exact_dedup as _exact
 from tillbook.llm import mixing as _mixing
@@ -109,3 +110,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How each source's words differ from other sources of its language."""
     return _divergence.divergence(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return _collocations.collocations(_table(spark, folder, "documents"))
