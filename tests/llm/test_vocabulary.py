@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillbook.llm import collocations, source_divergence, token_files
+from tillbook.llm.rows import text_parts
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, n long, block string, word string, chunk string, part string"
 
@@ -100,11 +101,11 @@ def test_divergence_equals_brute_force(docs, rows, least, top):
 def test_a_block_counts_all_chunks_and_lists_few_documents(rows):
     block = source_divergence.Block()
     for _, text, _, source in rows:
-        block.add(source, text)
+        block.add(len(source or ""), text)
     found = block.rows(30)
     counts = Counter(c for _, t, _, _ in rows for c in _low(t or "").encode().split())
-    assert dict(zip(found["chunk"], found["counts"].map(sum))) == counts
-    assert found["documents"].map(len).max() == 30
+    assert dict(zip(found["chunk"].to_pylist(), map(sum, found["counts"].to_pylist()))) == counts
+    assert max(map(len, found["documents"].to_pylist())) == 30
 
 
 def test_divergence_of_an_empty_table(docs):
@@ -154,3 +155,11 @@ def test_filters_lose_nothing(bits):
     halves = [(distinct[i::2], counts[i::2]) for i in (0, 1)]
     back = collocations.merged([collocations.filter_content(collocations.filter_bytes(*h, size), size) for h in halves if len(h[0])])
     assert (back[0] == distinct).all() and (back[1] == counts).all()
+
+
+def test_long_texts_are_cut_behind_white_space():
+    text = "ab cd\nefghijkl m  n" * 3
+    parts = list(text_parts(text, 4))
+    assert "".join(parts) == text and len(parts) > 5
+    assert [w for p in parts for w in p.split()] == text.split()
+    assert list(text_parts(None)) == [""] and list(text_parts("x" * 9, 4)) == ["x" * 9]

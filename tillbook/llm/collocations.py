@@ -26,11 +26,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import text_parts
 from tillbook.operators.ordering import positions
 from tillbook.session import materialize
 
-BLOCK_WORDS = 1 << 22
-SHARD_PHRASES = 1 << 23  # occurrences of phrases that a shard holds on average
+BLOCK_WORDS = 1 << 21
+PART_WORDS = 1 << 20  # words of a block whose phrases are counted at a time
+SHARD_PHRASES = 1 << 21  # occurrences of phrases that a shard holds on average
 LEAST_COUNT = 10
 LEAST_COVER = 50  # percent of a phrase's occurrences that a longer one must hold to replace it
 TOP_PHRASES = 2_000
@@ -54,8 +56,11 @@ class Numbers(dict):
 
 def word_sequence(text: str | None, numbers: Numbers) -> np.ndarray:
     """A text's words as numbers, with ``PIECE_END`` between pieces and last."""
-    parts = ((text or "") + "\n").encode().lower().translate(PLAIN).replace(b"\n", b" \n ").split(b" ")
-    found = np.fromiter(map(numbers.__getitem__, parts), np.int32, len(parts))
+    found = []
+    for part in text_parts(text):
+        words = part.encode().lower().translate(PLAIN).replace(b"\n", b" \n ").split(b" ")
+        found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    found = np.append(np.concatenate(found), np.int32(PIECE_END))
     return found[found != NOTHING]
 
 
@@ -89,7 +94,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             yield from close(lang)
 
     rows = docs.select("lang", "text").mapInPandas(read, "lang string, block long, number int, word binary, n long, words binary")
-    return rows.withColumn("block", F.struct(F.spark_partition_id().alias("part"), "block"))
+    return rows.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block"))
 
 
 @dataclass(frozen=True)
@@ -189,18 +194,25 @@ def phrase_counts(blocks: DataFrame, vocabulary: DataFrame, least_count: int) ->
                 words = np.frombuffer(words, np.int32)
                 known = np.zeros(words.max() + 1, np.uint64)
                 known[np.asarray(numbers)] = ids
-                w = known[words]
-                two, three = (w[:-1] > 0) & (w[1:] > 0), (w[:-2] > 0) & (w[1:-1] > 0) & (w[2:] > 0)
-                packed = [packing.pack(w[:-1][two], w[1:][two], np.uint64(0)), packing.pack(w[:-2][three], w[1:-1][three], w[2:][three])]
-                segments, keys = (np.concatenate(x) for x in zip(*packed))
-                for segment in np.unique(segments):
-                    found, n = np.unique(keys[segments == segment], return_counts=True)
-                    ends = np.searchsorted(found >> np.uint64(low) if split else np.zeros(len(found)), np.arange((1 << split) + 1))
-                    rows = [
-                        (int(segment), shard, filter_bytes(found[a:b] & np.uint64((1 << low) - 1), n[a:b], low))
-                        for shard, (a, b) in enumerate(zip(ends, ends[1:])) if b > a
-                    ]
-                    yield pd.DataFrame(rows, columns=["segment", "shard", "filter"])
+                for at in range(0, len(words), PART_WORDS):
+                    # Phrases that begin in this part may end in the next.
+                    n = min(PART_WORDS, len(words) - at)
+                    w = np.append(known[words[at : at + n + 2]], np.zeros(2, np.uint64))
+                    yield filters_of(w[:n], w[1 : n + 1], w[2 : n + 2])
+
+    def filters_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> pd.DataFrame:
+        two = (first > 0) & (second > 0)
+        three = two & (third > 0)
+        packed = [packing.pack(first[two], second[two], np.uint64(0)), packing.pack(first[three], second[three], third[three])]
+        segments, keys = (np.concatenate(x) for x in zip(*packed))
+        rows = []
+        for segment in np.unique(segments):
+            found, n = np.unique(keys[segments == segment], return_counts=True)
+            ends = np.searchsorted(found >> np.uint64(low) if split else np.zeros(len(found)), np.arange((1 << split) + 1))
+            for shard, (a, b) in enumerate(zip(ends, ends[1:])):
+                if b > a:
+                    rows.append((int(segment), shard, filter_bytes(found[a:b] & np.uint64((1 << low) - 1), n[a:b], low)))
+        return pd.DataFrame(rows, columns=["segment", "shard", "filter"])
 
     def merge(key: tuple[int, int], filters: pd.DataFrame) -> pd.DataFrame:
         keys, counts = merged([filter_content(x, low) for x in filters["filter"]])

@@ -1,7 +1,11 @@
-"""Taking decisions about rows back to the documents they are about."""
+"""Taking decisions about rows back to the documents they are about, and long
+texts in parts."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,3 +28,13 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, sha: Column) -> Dat
         .where("copy = 1")
         .select("doc.*")
     )
+
+
+def text_parts(text: str | None, size: int = 1 << 20) -> Iterator[str]:
+    """A text in parts of about ``size`` characters, cut behind ASCII white space,
+    so that lists of its words need little memory at a time."""
+    text, start = text or "", 0
+    while len(text) - start > size and (cut := re.compile("[ \t-\r]").search(text, start + size)):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]

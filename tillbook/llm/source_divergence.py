@@ -6,7 +6,7 @@ chunks, the runs between white space:
 1. Texts are read in blocks.  A block gives one row per language and chunk, with the
    chunk's count per source and its documents.
 2. Each globally distinct chunk is split into terms once.
-3. The terms are joined back to the rows of their chunks.  Blocks share no document,
+3. The terms that may be frequent are joined back to the rows of their chunks.  Blocks share no document,
    so the documents of a term are the distinct ones within each block, summed.
 
 A language keeps the terms found in ``least_documents`` of its documents.  That is a
@@ -23,9 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import text_parts
 from tillbook.session import materialize
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -34,6 +36,7 @@ SMOOTHING = 5
 SHARES = 1_000_000_000
 TOP_TERMS = 50
 BLOCK_BYTES = 1 << 25
+BROADCAST_ROWS = 1 << 20  # of a chunk and a term, so some 50 MB
 
 
 class Numbers(dict):
@@ -52,51 +55,59 @@ class Block:
 
     def add(self, source: int, text: str | None) -> None:
         # Only A-Z change in bytes, and only ASCII white space separates them.
-        chunks = (text or "").encode().lower().split()
+        numbers = []
+        for part in text_parts(text):
+            chunks = part.encode().lower().split()
+            numbers.append(np.fromiter(map(self.chunks.__getitem__, chunks), np.int64, len(chunks)))
         self.size += len(text or "")
-        numbers = np.fromiter(map(self.chunks.__getitem__, chunks), np.int64, len(chunks))
-        self.texts.append((self.sources[source], *np.unique(numbers, return_counts=True)))
+        self.texts.append((self.sources[source], *np.unique(np.concatenate(numbers), return_counts=True)))
 
-    def rows(self, most: int) -> pd.DataFrame:
+    def rows(self, most: int) -> dict[str, pa.Array]:
         """One row per chunk: its count in each source that has it, and up to
         ``most`` of its documents, numbered within the block."""
         sizes = [len(found) for _, found, _ in self.texts]
         chunk = np.concatenate([found for _, found, _ in self.texts])
         count = np.concatenate([n for _, _, n in self.texts])
-        document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         order = np.argsort(chunk, kind="stable")
-        documents = [d[:most] for d in np.split(document[order], np.flatnonzero(np.diff(chunk[order])) + 1)]
+        document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        ends = np.searchsorted(chunk[order], np.arange(len(self.chunks) + 1))
+        nth = np.arange(len(order)) - np.repeat(ends[:-1], np.diff(ends))
 
-        pair, at = np.unique(chunk * len(self.sources) + np.repeat([s for s, _, _ in self.texts], sizes), return_inverse=True)
-        sums = np.zeros(len(pair), np.int64)
-        np.add.at(sums, at, count)
+        pair = chunk * len(self.sources) + np.repeat([s for s, _, _ in self.texts], sizes)
+        pair, at = np.unique(pair, return_inverse=True)
+        sums = np.bincount(at, count, len(pair)).astype(np.int64)
         chunk, source = np.divmod(pair, len(self.sources))
-        ends = np.flatnonzero(np.diff(chunk)) + 1
-        n = len(self.chunks)
-        return pd.DataFrame({
-            "chunk": list(self.chunks),
-            "sources": np.split(np.array(list(self.sources))[source], ends)[:n],
-            "counts": np.split(sums, ends)[:n],
-            "documents": documents[:n],
-        })
+        pairs = np.searchsorted(chunk, np.arange(len(self.chunks) + 1))
+        return {
+            "chunk": pa.array(list(self.chunks), pa.binary()),
+            "sources": _lists(pairs, np.array(list(self.sources), np.int64)[source]),
+            "counts": _lists(pairs, sums),
+            "documents": _lists(np.append(0, np.cumsum(np.minimum(np.diff(ends), most))), document[nth < most]),
+        }
+
+
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 def chunk_rows(docs: DataFrame, most: int) -> DataFrame:
     """``docs`` (``lang_id``, ``source_id``, ``text``) as rows of chunks per block."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, Block] = {}
         done = 0
 
-        def close(lang: int) -> Iterator[pd.DataFrame]:
+        def close(lang: int) -> Iterator[pa.RecordBatch]:
             nonlocal done
-            rows = blocks.pop(lang).rows(most)
-            done += 1
-            for at in range(0, len(rows), 50_000):
-                yield rows[at : at + 50_000].assign(lang_id=lang, block=done)
+            rows, done = blocks.pop(lang).rows(most), done + 1
+            n = len(rows["chunk"])
+            rows |= {"lang_id": pa.array(np.full(n, lang)), "block": pa.array(np.full(n, done))}
+            whole = pa.RecordBatch.from_pydict(rows)
+            for at in range(0, n, 50_000):
+                yield whole.slice(at, 50_000)
 
         for batch in batches:
-            for lang, source, text in zip(batch["lang_id"], batch["source_id"], batch["text"]):
+            for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang_id", "source_id", "text"))):
                 block = blocks.setdefault(lang, Block())
                 block.add(source, text)
                 if block.size >= BLOCK_BYTES:
@@ -105,8 +116,8 @@ def chunk_rows(docs: DataFrame, most: int) -> DataFrame:
             yield from close(lang)
 
     schema = "chunk binary, sources array<long>, counts array<long>, documents array<int>, lang_id long, block long"
-    found = docs.select("lang_id", "source_id", "text").mapInPandas(read, schema)
-    return found.withColumn("block", F.struct(F.spark_partition_id().alias("part"), "block"))
+    found = docs.select("lang_id", "source_id", "text").mapInArrow(read, schema)
+    return found.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block"))
 
 
 def numbered_groups(docs: DataFrame) -> DataFrame:
@@ -120,23 +131,38 @@ def kept_term_counts(docs: DataFrame, groups: DataFrame, least_documents: int) -
     """``lang_id``, ``term``, ``source_id`` and ``n``, the term's occurrences, for
     the terms that each language keeps."""
     rows = materialize(chunk_rows(docs.join(groups, ["lang", "source"]), least_documents), "chunks")
+    # Both groupings use the one shuffle by chunk.
+    chunks = (
+        rows.select("chunk", "lang_id", F.size("documents").alias("most")).repartition("chunk")
+        .groupBy("chunk", "lang_id").agg(F.sum("most").alias("most"))
+        .groupBy("chunk").agg(F.collect_list(F.struct("lang_id", "most")).alias("langs"))
+    )
     found = F.regexp_extract_all(F.col("chunk").cast("string"), F.lit(TERM), F.lit(0))
-    terms = rows.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
-    per_block = materialize(
-        rows.join(terms, "chunk").groupBy("lang_id", "term", "block").agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("documents")))).alias("documents"),
-            F.flatten(F.collect_list(F.arrays_zip("sources", "counts"))).alias("found"),
-        ),
-        "terms",
+    split = materialize(chunks.select("chunk", "langs", F.explode(found).alias("term")).select("chunk", "term", F.inline("langs")), "chunk-terms")
+    # The documents of a term are at least those of one chunk, and at most those of
+    # all.  Few terms need a closer look.
+    bounds = split.groupBy("lang_id", "term").agg(F.max("most").alias("least"), F.sum("most").alias("most"))
+    possible = bounds.where(F.col("most") >= least_documents).select("lang_id", "term", (F.col("least") >= least_documents).alias("certain"))
+    terms = materialize(split.drop("most").join(possible, ["lang_id", "term"]), "possible-terms")
+    confirmed = (
+        rows.select("lang_id", "chunk", "block", "documents").join(_small(terms.where("not certain")), ["lang_id", "chunk"])
+        .groupBy("lang_id", "term", "block").agg(F.size(F.array_distinct(F.flatten(F.collect_list("documents")))).alias("n"))
+        .groupBy("lang_id", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_documents)
     )
-    kept = per_block.groupBy("lang_id", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
+    kept = materialize(terms.where("certain").union(terms.join(confirmed.drop("n"), ["lang_id", "term"], "left_semi").select(terms.columns)), "kept-terms")
     return (
-        per_block.join(kept, ["lang_id", "term"], "left_semi")
-        .select("lang_id", "term", F.inline("found"))
+        rows.select("lang_id", "chunk", "sources", "counts").join(_small(kept), ["lang_id", "chunk"])
+        .select("lang_id", "term", F.inline(F.arrays_zip("sources", "counts")))
         .groupBy("lang_id", "term", F.col("sources").alias("source_id")).agg(F.sum("counts").alias("n"))
     )
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """A written table, sent to all executors if it has few rows; otherwise a join
+    with it shuffles both sides."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def share(n: Column, words: Column, terms: Column) -> Column:
     """A term's smoothed share of all words, exact at any size."""
     exact = [c.cast("decimal(20,0)") for c in (n, words, terms)]

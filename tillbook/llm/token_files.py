@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillbook.llm.rows import text_parts
 from tillbook.session import materialize
 
 MAGIC = b"IDFRAMES1"
@@ -42,6 +45,16 @@ REMEMBERED_WORDS = 1 << 20
 READ_BYTES = 1 << 23
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder as Spark names it, and its path in there."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+
+
+# A mark between a letter and white space is a token of its own, so words with and
+# without one need to be encoded once only.
+SENTENCE_MARK = re.compile(rb"(?<=[a-z])[.,](?=\s)")
+
+
 class WordIds(dict):
     """The ids of words, as bytes of 32-bit numbers, encoded when first met."""
 
@@ -50,14 +63,17 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def text(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()
+        return np.frombuffer(b"".join(map(self._part, text_parts(text))), "<u4")
+
+    def _part(self, text: str) -> bytes:
+        words = SENTENCE_MARK.sub(b" \\g<0>", text.encode()).split()
         new = [w for w in dict.fromkeys(words) if w not in self]
         if len(self) + len(new) > REMEMBERED_WORDS:
             self.clear()
             new = list(dict.fromkeys(words))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return np.frombuffer(b"".join([self[w] for w in words]), "<u4")
+        self.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        return b"".join([self[w] for w in words])
 
 
 _WORDS: dict[str, WordIds] = {}
@@ -79,11 +95,13 @@ def deserialized(data: bytes) -> bytes:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.tobytes()
 
 
-def train_dictionary(docs: DataFrame, path: str, text_col: str) -> bytes:
+def train_dictionary(docs: DataFrame, path: str, id_col: str, text_col: str) -> bytes:
     """A dictionary for the ids of ``docs``, from a bounded sample that is the
     same in every run."""
-    short = docs.where(F.length(text_col).between(1, SAMPLE_CHARACTERS)).select(text_col)
-    rows = short.orderBy(F.xxhash64(text_col), text_col).limit(SAMPLE_DOCUMENTS).collect()
+    short = docs.where(F.length(text_col).between(1, SAMPLE_CHARACTERS)).select(text_col, F.xxhash64(id_col, text_col).alias("_hash"))
+    # Only hashes are compared, so tasks send few bytes to the driver.
+    last = short.select("_hash").orderBy("_hash").limit(SAMPLE_DOCUMENTS).agg(F.max("_hash")).first()[0]
+    rows = short.where(F.col("_hash") <= last).limit(SAMPLE_DOCUMENTS).collect() if last is not None else []
     sample = [serialized(encode_text(r[0], path)) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
@@ -99,7 +117,7 @@ def write_ids(docs: DataFrame, folder: str, path: str, id_col: str = "doc_id", t
     """Encode ``docs`` with the tokenizer file ``path``, write the ids below
     ``folder``, and return the index: ``id``, ``file``, ``offset``, ``length``,
     ``n_tokens`` and ``start``, the number of ids of all documents before."""
-    dictionary = train_dictionary(docs, path, text_col)
+    dictionary = train_dictionary(docs, path, id_col, text_col)
 
     @F.pandas_udf("struct<frame: binary, n_tokens: long>")
     def frames(texts: pd.Series) -> pd.DataFrame:
@@ -111,7 +129,7 @@ def write_ids(docs: DataFrame, folder: str, path: str, id_col: str = "doc_id", t
         return pd.DataFrame(rows, columns=["frame", "n_tokens"])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, base = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+        store, base = open_store(folder)
         file, out = f"{uuid.uuid4().hex}.ids", None
         offset = before = 0
         for batch in batches:
@@ -149,7 +167,7 @@ def write_ids(docs: DataFrame, folder: str, path: str, id_col: str = "doc_id", t
 
 def save_dictionary(folder: str, dictionary: bytes) -> None:
     """Put the dictionary beside the files, named for its hash."""
-    store, base = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+    store, base = open_store(folder)
     store.create_dir(base)
     with store.open_output_stream(f"{base}/{_hash(dictionary).hex()}.dictionary", compression=None) as out:
         out.write(dictionary)
@@ -160,7 +178,7 @@ def read_ids(index: DataFrame, folder: str) -> DataFrame:
     ``ids``: little-endian unsigned 32-bit numbers, for ``numpy.frombuffer``."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, base = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+        store, base = open_store(folder)
         for batch in batches:
             for file, places in batch.groupby("file", sort=False):
                 with store.open_input_file(f"{base}/{file}") as source:
