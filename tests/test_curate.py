@@ -1,6 +1,6 @@
 """Curation: loaders keep one current row per key and flag what they
-reject; the versioned merge keeps the newest version, skips replayed
-batches and ignores snapshots whose commit was never logged."""
+reject; the merge of batches keeps the newest version, stores a batch once and
+ignores batches that never completed."""
 
 import datetime as dt
 import os
@@ -17,8 +17,8 @@ from tillbook.plans.pos_only import report_pos_only
 from tillbook.plans.precedence import report_precedence
 from tillbook.plans.residual import report_residual
 from tillbook.sources import read_sources
+from tillbook.sources.batches import finished, read_batches, write_batch
 from tillbook.sources.curate import (
-    VersionedTable,
     load_invoice_payments,
     load_payment_entries,
     load_sales_invoices,
@@ -49,30 +49,36 @@ def test_merge_batch(spark, scratch_dir):
         MERGE_SCHEMA,
     )
     root = os.path.join(scratch_dir, "invoices")
-    table = VersionedTable(spark, root)
-    merge_invoice_batch(table, stored, "initial")
+    merge_invoice_batch(stored, root, "0")
     expected = [
         ("A", 1, D("10.00"), D("10.00"), T2),
         ("B", 1, D("20.00"), D("20.00"), T1),
         ("C", 1, D("5.00"), None, T2),
     ]
-    assert _rows(merge_invoice_batch(table, batch, "b1")) == expected
+    assert _rows(merge_invoice_batch(batch, root, "1")) == expected
+    # Replaying the batch changes nothing.
+    assert _rows(merge_invoice_batch(batch, root, "1")) == expected
+    assert finished(spark, root) == ["0", "1"]
 
-    # Replaying the batch changes nothing and adds no commit.
-    assert _rows(merge_invoice_batch(table, batch, "b1")) == expected
-    assert [c["batch"] for c in table.commits()] == ["initial", "b1"]
-
-    # A snapshot left by a stop before its commit was logged is ignored.
-    spark.createDataFrame([("Z", 1, D("1.00"), None, T2)], MERGE_SCHEMA).write.parquet(
-        os.path.join(root, "snapshot-00000002-stopped")
-    )
-    reopened = VersionedTable(spark, root)
-    assert _rows(reopened.current()) == expected
+    # A batch that stopped before it was complete is ignored, then replaced.
     later = spark.createDataFrame([("C", 2, D("5.00"), None, T2 + dt.timedelta(days=1))], MERGE_SCHEMA)
-    out = _rows(merge_invoice_batch(reopened, later, "b2"))
+    stopped = os.path.join(root, "batch=2")
+    spark.createDataFrame([("Z", 1, D("1.00"), None, T2)], MERGE_SCHEMA).write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert _rows(merge_invoice_batch(batch, root, "1")) == expected
+    out = _rows(merge_invoice_batch(later, root, "2"))
     assert [r[0] for r in out] == ["A", "B", "C"] and out[2][1] == 2
 
 
+def test_a_stopped_batch_leaves_no_partition_behind(spark, scratch_dir):
+    write_batch(spark.range(3).withColumn("day", F.col("id")), scratch_dir, "0", "day")
+    os.remove(os.path.join(scratch_dir, "batch=0", "_SUCCESS"))
+    rows = spark.range(1).withColumn("day", F.col("id"))
+    assert read_batches(spark, scratch_dir, rows.schema).count() == 0
+    write_batch(rows, scratch_dir, "0", "day")
+    assert [r.asDict() for r in read_batches(spark, scratch_dir, rows.schema).collect()] == [{"id": 0, "day": 0, "batch": "0"}]
+
+
 def test_load_sales_invoices(spark, scratch_dir):
     src = read_sources(spark, data_dir("odd"))
     out = load_sales_invoices(src.sales_invoice, scratch_dir)
@@ -85,26 +91,6 @@ def test_load_sales_invoices(spark, scratch_dir):
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
-def test_a_stop_while_committing_leaves_the_table_readable(spark, scratch_dir):
-    table = VersionedTable(spark, os.path.join(scratch_dir, "stopped"))
-    table.commit(spark.range(3), "first")
-    publish = table._publish
-
-    def stop(draft, final):
-        raise KeyboardInterrupt
-
-    table._publish = stop
-    with pytest.raises(KeyboardInterrupt):
-        table.commit(spark.range(5), "second")
-    assert table.current().count() == 3 and table.applied_batches() == {"first"}
-    table._publish = publish
-    table.commit(spark.range(5), "second")
-    assert table.current().count() == 5
-    taken = table._fs_path(os.path.join(table.root, "_commits", "00000000.json"))
-    with pytest.raises(Exception, match="exist"):
-        publish(table._fs_path(os.path.join(table.root, "_commits", "00000001.json")), taken)
-
-
 def test_load_invoice_payments(spark, scratch_dir):
     src = read_sources(spark, data_dir("odd"))
     out = load_invoice_payments(src.invoice_payment, src.sales_invoice, scratch_dir)
@@ -124,20 +110,6 @@ def test_load_payment_entries(spark, scratch_dir):
     assert out.withColumn("n", F.count(F.lit(1)).over(w)).where("n > 1").count() == 0
 
 
-def test_a_small_batch_rewrites_only_its_blocks(spark, scratch_dir):
-    # Invoice numbers made up for the test: 20 blocks of ten invoices each.
-    def rows(numbers, when):
-        return spark.createDataFrame([(f"INV-{i:09d}", 1, D("1.00"), None, when) for i in numbers], MERGE_SCHEMA)
-
-    table = VersionedTable(spark, os.path.join(scratch_dir, "blocks"))
-    merge_invoice_batch(table, rows([b * 10_000 + i for b in range(20) for i in range(10)], T0), "initial")
-    before = table.latest()["parts"]
-    out = merge_invoice_batch(table, rows([50_003, 50_011], T1), "b1")
-    after = table.latest()["parts"]
-    assert len(before) > 10 and sum(after[p] != before[p] for p in before) == 1
-    assert out.count() == 201 and out.where(F.col("modified") == F.lit(T1).cast("timestamp_ntz")).count() == 2
-
-
 def test_reports_read_the_curated_tables(spark, scratch_dir):
     raw = data_dir("odd")
     src = read_sources(spark, raw)

@@ -15,7 +15,7 @@ from tests.golden import INVOICES, golden_sources
 from tillbook import jobs, schemas
 from tillbook.plans import daily
 from tillbook.sources import read_sources
-from tillbook.streaming.residual_groups import ResidualTotals, read_totals, start_residual_groups_stream
+from tillbook.streaming.residual_groups import apply_versions, read_totals, start_residual_groups_stream
 
 FROM, TO = "2026-01-01", "2026-03-31"
 ARRIVALS = ["2026-02-01 00:00:00", "2026-03-01 00:00:00"]
@@ -71,7 +71,11 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
 def test_job_streams_a_folder_of_part_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
     invoices = os.path.join(folder, "sales_invoice.parquet")
-    shutil.copytree(data_dir("odd"), folder, ignore=shutil.ignore_patterns("sales_invoice.parquet"))
+    os.mkdir(folder)
+    for path in glob.glob(os.path.join(data_dir("odd"), "*.parquet")):
+        # Contents only: the given tables may be read-only.
+        if os.path.isfile(path) and os.path.basename(path) != "sales_invoice.parquet":
+            shutil.copyfile(path, os.path.join(folder, os.path.basename(path)))
     raw = read_sources(spark, data_dir("odd")).sales_invoice
     raw.repartition(3, "name").write.parquet(invoices)
     parts = sorted(glob.glob(os.path.join(invoices, "part-*.parquet")))
@@ -85,7 +89,7 @@ def test_job_streams_a_folder_of_part_files(spark, scratch_dir):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
-def test_late_cancellation_and_stop_between_commits(spark, scratch_dir):
+def test_late_cancellation_and_a_replayed_batch(spark, scratch_dir):
     # Invoice versions made up for the test: I01 is cancelled 113 days after
     # its posting, I02 gets an older version late, I03 arrives twice.
     def version(row, status, days):
@@ -96,26 +100,20 @@ def test_late_cancellation_and_stop_between_commits(spark, scratch_dir):
     src = golden_sources(spark, invoices=first + late)
     expected = sorted(tuple(r) for r in daily.residual_by_branch_day(src, FROM, TO).collect())
 
-    def batch(rows):
-        return spark.createDataFrame(rows, schemas.SALES_INVOICE)
+    def rows():
+        return sorted(tuple(r) for r in read_totals(spark, scratch_dir).collect())
 
-    def rows(totals):
-        return sorted(tuple(r) for r in totals.totals().collect())
+    def apply(versions, batch):
+        apply_versions(src, spark.createDataFrame(versions, schemas.SALES_INVOICE), scratch_dir, batch, FROM, TO)
 
-    totals = ResidualTotals(spark, scratch_dir)
-    assert rows(totals) == []
-    totals.apply(src, batch(first), "b0", FROM, TO)
-    before = rows(totals)
+    assert rows() == []
+    apply(first, "0")
+    before = rows()
     assert before and before != expected
-
-    def stop(*args):
-        raise KeyboardInterrupt
-
-    totals.subtotals.commit = stop
-    with pytest.raises(KeyboardInterrupt):
-        totals.apply(src, batch(late), "b1", FROM, TO)
-    resumed = ResidualTotals(spark, scratch_dir)
-    assert rows(resumed) == before
-    for name in ("b1", "b1", "b0"):
-        resumed.apply(src, batch(late if name == "b1" else first), name, FROM, TO)
-        assert rows(resumed) == expected
+    apply(late, "1")
+    assert rows() == expected
+    os.remove(os.path.join(scratch_dir, "batch=1", "_SUCCESS"))  # stopped just before the end
+    assert rows() == before
+    for batch, versions in (("1", late), ("1", late), ("0", first)):
+        apply(versions, batch)
+        assert rows() == expected

@@ -23,6 +23,7 @@ from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import pos_only as PO
 from tillbook.plans import precedence as PR
+from tillbook.plans import receipts as RC
 from tillbook.plans import receivables as RV
 from tillbook.plans import residual as RS
 from tillbook.plans import tree as T
@@ -65,18 +66,22 @@ def _precedence_parts(src: Sources):
 def _residual_parts(src: Sources):
     scope = materialize(RS.residual_scope(src, RANGE_FROM, RANGE_TO, None), "residual-scope")
     rows = materialize(RS.residual_rows(src, scope), "residual-rows")
-    return scope, rows, RS.residual_groups(rows)
+    return scope, rows, materialize(RS.residual_groups(rows), "residual-groups")
 
 
 def _pos_only_parts(src: Sources):
     scope = PO.pos_only_scope(src, RANGE_FROM, RANGE_TO, BRANCH)
     rows = materialize(PO.pos_only_rows(src, scope), "pos-only-rows")
-    return scope, rows, PO.pos_only_groups(rows)
+    return scope, rows, materialize(PO.pos_only_groups(rows), "pos-only-groups")
+
+
+def _allocation_groups(src: Sources) -> DataFrame:
+    return AL.allocation_groups(_allocation_lines(src))
 
 
 def _group_tables(src: Sources) -> dict[str, DataFrame]:
     return {
-        "allocation": AL.allocation_groups(_allocation_lines(src)),
+        "allocation": _allocation_groups(src),
         "precedence": _precedence_parts(src)[2],
         "residual": _residual_parts(src)[2],
     }
@@ -172,22 +177,26 @@ def pos_invoices_only(spark, sf_dir):
 
 def one_branch(spark, sf_dir):
     """Current invoices of branch Saihat, any state."""
-    return S.one_branch(_src(spark, sf_dir).invoices(), BRANCH).select("name")
+    wanted = S.candidate_versions([BRANCH], None, None, any_state=True)
+    return S.one_branch(_src(spark, sf_dir).invoices(wanted), BRANCH).select("name")
 
 
 def many_branches(spark, sf_dir):
     """Current invoices of a comma-separated branch list, any state."""
-    return S.many_branches(_src(spark, sf_dir).invoices(), BRANCH_LIST).select("name", "pos_profile")
+    wanted = S.candidate_versions(S.parse_branches(BRANCH_LIST), None, None, any_state=True)
+    return S.many_branches(_src(spark, sf_dir).invoices(wanted), BRANCH_LIST).select("name", "pos_profile")
 
 
 def calendar_range(spark, sf_dir):
     """Current invoices posted in an inclusive calendar range, any state."""
-    return S.calendar_range(_src(spark, sf_dir).invoices(), WINDOW_FROM, WINDOW_TO).select("name", "posting_date")
+    wanted = S.candidate_versions(None, WINDOW_FROM, WINDOW_TO, any_state=True)
+    return S.calendar_range(_src(spark, sf_dir).invoices(wanted), WINDOW_FROM, WINDOW_TO).select("name", "posting_date")
 
 
 def business_day_range(spark, sf_dir):
     """Current invoices posted within 04:00 business days, both ends kept."""
-    inv = _src(spark, sf_dir).invoices()
+    wanted = S.candidate_versions(None, WINDOW_FROM, WINDOW_TO, extra_days=1, any_state=True)
+    inv = _src(spark, sf_dir).invoices(wanted)
     return S.business_day_range(inv, WINDOW_FROM, WINDOW_TO, "04:00:00").select("name", "posting_ts")
 
 
@@ -212,8 +221,8 @@ def positive_lines(spark, sf_dir):
 def nonzero_details(spark, sf_dir):
     """Detail rows of the residual report (zero and NULL amounts dropped)."""
     src = _src(spark, sf_dir)
-    scope, _, groups = _residual_parts(src)
-    return RS.residual_details(src, scope, groups).select("group_label", "invoice", "amount")
+    _, rows, groups = _residual_parts(src)
+    return RS.residual_details(rows, groups).select("group_label", "invoice", "amount")
 
 
 # -- rules -----------------------------------------------------------------------
@@ -481,7 +490,8 @@ def card_amount(spark, sf_dir):
 
 def entry_rollup(spark, sf_dir):
     """Per invoice: submitted entries' total and their tender class."""
-    return L.entry_rollup(_src(spark, sf_dir))
+    refs = _src(spark, sf_dir).invoice_entry_references()
+    return L.entry_rollup(refs.withColumnRenamed("reference_name", "invoice"))
 
 
 def distinct_advances(spark, sf_dir):
@@ -514,7 +524,7 @@ def _cash_card(groups: DataFrame, rule: str) -> DataFrame:
 
 def cash_card_allocation(spark, sf_dir):
     """Counter and home cash and card of the allocation tree."""
-    return _cash_card(_group_tables(_src(spark, sf_dir))["allocation"], "allocation")
+    return _cash_card(_allocation_groups(_src(spark, sf_dir)), "allocation")
 
 
 def cash_card_precedence(spark, sf_dir):
@@ -546,35 +556,32 @@ def ledger_totals(spark, sf_dir):
 
 def receipt_lines(spark, sf_dir):
     """The allocation tree as printable receipt lines."""
-    return _receipt_lines(_src(spark, sf_dir)).select("line_no", "name", "amount_text", "row_class")
-
-
-def _receipt_lines(src: Sources) -> DataFrame:
-    tree = AL.report_allocation(src, RANGE_FROM, RANGE_TO, BRANCH, ordered=False)
-    tree = positions(tree, T.tree_order("allocation"), (), "line_no")
-    row_class = (
-        F.when(F.col("section") > 0, F.when(F.col("name").contains("VAT"), F.lit("summary")).otherwise(F.lit("")))
-        .when(F.col("indent") == 0, F.lit("parent"))
-        .otherwise(F.lit("child"))
-    )
-    text = R.money(R.nz("amount")).cast("string")
-    return tree.select("line_no", "name", text.alias("amount_text"), row_class.alias("row_class"), "amount")
+    tree = AL.report_allocation(_src(spark, sf_dir), RANGE_FROM, RANGE_TO, BRANCH, ordered=False)
+    lines = positions(tree, T.tree_order("allocation"), (), "line_no")
+    return lines.select("line_no", "name", RC.amount_text().alias("amount_text"), RC.row_class("allocation").alias("row_class"))
 
 
 def receipt_headline(spark, sf_dir):
-    """Total sales, cash and card read from the allocation tree."""
-    lines = _receipt_lines(_src(spark, sf_dir))
+    """Total sales, cash and card read from the allocation tree: of the rows
+    whose name holds each text, the last one in tree order."""
+    tree = AL.report_allocation(_src(spark, sf_dir), RANGE_FROM, RANGE_TO, BRANCH, ordered=False)
+    place = F.struct(*T.tree_order("allocation"))
 
     def last(cond):
-        return R.money(F.coalesce(F.max_by(F.when(cond, R.nz("amount")), F.when(cond, F.col("line_no"))), R.zero()))
+        return R.money(F.coalesce(F.max_by(F.when(cond, R.nz("amount")), F.when(cond, place)), R.zero()))
 
-    return lines.agg(
+    return tree.agg(
         last(F.upper("name").contains("TOTAL")).alias("total_sales"),
         last(F.col("name").contains("Total Cash")).alias("total_cash"),
         last(F.col("name").contains("Total Card")).alias("total_card"),
     )
 
 
+def branch_day_receipts(spark, sf_dir):
+    """Receipts of two reports for every branch and business day."""
+    return RC.branch_day_receipts(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
 # -- ordering ------------------------------------------------------------------------
 
 def sort_groups(spark, sf_dir):
@@ -662,6 +669,20 @@ def ledger_branch_totals_by_day(spark, sf_dir):
     return daily.ledger_branch_totals_by_day(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
 
 
+def closing_revisions(spark, sf_dir):
+    """Changes of each closing figure since its day was reported."""
+    from tillbook.plans import revisions
+
+    return revisions.closing_revisions(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
+def reports_side_by_side(spark, sf_dir):
+    """Total, cash and card of all six reports per branch and day."""
+    from tillbook.plans import comparison
+
+    return comparison.reports_side_by_side(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
 # -- receivables ------------------------------------------------------------------------
 
 def report_allocation_many_branches(spark, sf_dir):

@@ -66,6 +66,7 @@ def order_advances(src: Sources, from_date, to_date, branch: str | None = None,
     return adv.select(
         F.col("branch").alias("pos_profile"),
         F.col("entry_date").alias("business_date"),
+        "entry_modified",
         "reference",
         "entry",
         "order",

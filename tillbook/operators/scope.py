@@ -70,9 +70,9 @@ def many_branches(df: DataFrame, branches, col: str = "pos_profile") -> DataFram
     return df.where(F.col(col).isin(*names))
 
 
-def candidate_versions(branches: list[str] | None, from_date, to_date, extra_days: int = 0) -> Column | None:
+def candidate_versions(branches: list[str] | None, from_date, to_date, extra_days: int = 0, any_state: bool = False) -> Column | None:
     """A condition on raw invoice versions that the current version of every
-    invoice a report keeps must meet: submitted, in ``branches`` (None: any
+    invoice a report keeps must meet: submitted (unless ``any_state``), in ``branches`` (None: any
     branch; an empty list: none) and posted from ``from_date`` to
     ``to_date`` plus ``extra_days`` (no date test when either is missing).
 
@@ -85,7 +85,7 @@ def candidate_versions(branches: list[str] | None, from_date, to_date, extra_day
     dated = f is not None and t is not None
     if branches is None and not dated:
         return None
-    conds = [F.col("docstatus") == 1]
+    conds = [] if any_state else [F.col("docstatus") == 1]
     if branches is not None:
         conds.append(F.col("pos_profile").isin(*branches) if branches else F.lit(False))
     if dated:

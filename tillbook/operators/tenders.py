@@ -38,10 +38,13 @@ def pos_by_mode(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> Dat
 
 def scoped_invoice_references(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Submitted-entry allocations to scoped invoices, whenever the entry
-    was paid and whatever its type."""
-    r = src.invoice_entry_references()
+    was paid and whatever its type.
+
+    Allocations meet the scope first and their entries after it, so those of
+    other invoices are dropped at the first join."""
+    r = src.references().where(F.col("reference_doctype") == "Sales Invoice")
     s = scope.select(*keys, F.col("name").alias("invoice"))
-    return s.join(r, s["invoice"] == r["reference_name"], "inner").drop("reference_name")
+    return src.with_entries(s.join(r, s["invoice"] == r["reference_name"], "inner").drop("reference_name"))
 
 
 def entries_by_mode(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_SETTINGS, Settings
@@ -83,7 +83,7 @@ def invoice_tenders(src: Sources, scope: DataFrame, refs: DataFrame, keys: Seque
     return tenders.unionByName(adv).groupBy(*keys, "invoice", "kind", "mode").agg(money(F.sum("amount")).alias("amount"))
 
 
-def invoice_balances(scope: DataFrame, tenders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def invoice_balances(scope: DataFrame, tenders: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per scoped invoice: cash, net cash, other-tender sum, advance sum and
     the credit balance, all unsigned, plus the return sign."""
     sums = tenders.groupBy(*keys, "invoice").agg(
@@ -103,7 +103,7 @@ def invoice_balances(scope: DataFrame, tenders: DataFrame, keys: Sequence[str] =
         money(cash).alias("cash_amount"),
         money(net).alias("net_cash"),
         return_sign("is_return", "grand_total").alias("sign"),
-        sales_channel("customer").alias("channel"),
+        sales_channel("customer", cfg).alias("channel"),
     )
     return b.withColumn(
         "balance", money(F.col("grand_total") - nz("advance_sum") - F.col("net_cash") - nz("tender_sum"))
@@ -139,16 +139,20 @@ def candidate_lines(tenders: DataFrame, balances: DataFrame, keys: Sequence[str]
     return c.withColumn("kept", F.coalesce(F.col("amount") > 0, F.lit(False)))
 
 
-def collection_lines(src: Sources, scope: DataFrame, advances: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def collection_lines(
+    src: Sources, scope: DataFrame, advances: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS, entries: Column | None = None
+) -> DataFrame:
     """All lines of the allocation report: applied advances, net cash, other
     tenders, credit and open advances, repeats kept.
 
     ``advances`` are order advances (``order_advances``) carrying ``keys``.
+    ``entries``, if given, says which allocations to scoped invoices count.
     References, tenders and balances each feed several line kinds, so each
     is computed once (see :func:`tillbook.session.materialize`)."""
-    refs = materialize(applied_references(src, scope, keys), "allocation-references")
+    refs = applied_references(src, scope, keys)
+    refs = materialize(refs if entries is None else refs.where(entries), "allocation-references")
     tenders = materialize(invoice_tenders(src, scope, refs, keys), "allocation-tenders")
-    balances = materialize(invoice_balances(scope, tenders, keys), "allocation-balances")
+    balances = materialize(invoice_balances(scope, tenders, keys, cfg), "allocation-balances")
 
     adv_lines = applied_advance_lines(refs, balances, keys).select(
         *keys, F.lit("advance").alias("kind"), "label", F.col("order").alias("name"), F.lit(None).cast("string").alias("invoice"), "amount"
@@ -192,7 +196,7 @@ def allocation_tree(lines: DataFrame, cfg: Settings = DEFAULT_SETTINGS, ordered:
 
 
 def single_branch_advances(src: Sources, from_date, to_date, branch) -> DataFrame:
-    return A.order_advances(src, from_date, to_date, branch=branch).drop("pos_profile", "business_date")
+    return A.order_advances(src, from_date, to_date, branch=branch).drop("pos_profile", "business_date", "entry_modified")
 
 
 def report_allocation(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:

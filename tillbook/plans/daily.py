@@ -10,23 +10,20 @@ entry's calendar day and the branch owning the order's warehouse.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money, zero
 from tillbook.operators import advances as A
-from tillbook.operators.scope import as_date, candidate_versions, date_grid, explode_business_days, submitted_only
+from tillbook.operators.scope import candidate_versions, date_grid, explode_business_days, submitted_only
 from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import residual as RS
 from tillbook.plans import tree as T
 from tillbook.session import materialize
+from tillbook.sources.batches import BATCH, finished, read_batches, write_batch
 from tillbook.sources.tables import Sources
-from tillbook.sources.versioned import PART, VersionedTable
 
 DEFAULT_FROM = "2026-01-01"
 DEFAULT_TO = "2026-03-31"
@@ -39,22 +36,22 @@ def residual_by_branch_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT
     stored, NULL excluded) and 03:00 business day."""
     inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
     inv = inv.where(F.col("pos_profile").isNotNull())
-    scope = explode_business_days(inv, from_date, to_date, cfg.residual_cutoff)
+    scope = materialize(explode_business_days(inv, from_date, to_date, cfg.residual_cutoff), "residual-scope-by-day")
     rows = RS.residual_rows(src, scope, KEYS, cfg)
     return RS.residual_groups(rows, KEYS).select(*GROUP_COLUMNS)
 
 
-def allocation_scope_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def branch_scope_by_day(src: Sources, from_date, to_date, cutoff: str) -> DataFrame:
     """Submitted current invoices of the branches in the profile table, one
-    row per 04:00 business day they fall in."""
+    row per business day they fall in."""
     inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
     branches = src.profiles().select(F.col("branch").alias("pos_profile"))
     inv = inv.join(branches, "pos_profile", "left_semi")
-    return explode_business_days(inv, from_date, to_date, cfg.allocation_cutoff)
+    return explode_business_days(inv, from_date, to_date, cutoff)
 
 
 def allocation_lines_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    scope = materialize(allocation_scope_by_day(src, from_date, to_date, cfg), "allocation-scope-by-day")
+    scope = materialize(branch_scope_by_day(src, from_date, to_date, cfg.allocation_cutoff), "allocation-scope-by-day")
     advances = A.order_advances(src, from_date, to_date, all_branches=True)
     return AL.collection_lines(src, scope, advances, KEYS, cfg)
 
@@ -94,15 +91,17 @@ def ledger_branch_totals_by_day(src: Sources, from_date=DEFAULT_FROM, to_date=DE
 
 
 def write_ledger_branch_days(src: Sources, path: str, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Write the branch ledger as a table with one part per business day and
+    """Write the branch ledger as a table with one slice per business day and
     return the whole table.
 
     Every day from ``from_date`` to ``to_date`` is replaced, also one that has
-    no invoice left; other days stay.  All days of a run become visible in one
-    step, so a reader or a stop never meets a missing or half-written day."""
-    first, last = as_date(from_date), as_date(to_date)
-    days = [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
-    led = ledger_branch_by_day(src, first, last, cfg).withColumn(PART, F.col("business_date").cast("string"))
-    table = VersionedTable(led.sparkSession, path)
-    table.commit(led, f"{first} to {last}, run {uuid.uuid4().hex}", days)
-    return table.current()
+    no invoice left; other days stay.  A run names each day it covers in a row
+    without an invoice, and the latest run that covers a day supplies it."""
+    led = ledger_branch_by_day(src, from_date, to_date, cfg)
+    spark = led.sparkSession
+    covered = date_grid(spark.range(1).select(), from_date, to_date)
+    run = f"{len(finished(spark, path)):09d}"
+    write_batch(led.unionByName(covered, allowMissingColumns=True).hint("rebalance", "business_date"), path, run, "business_date")
+    rows = read_batches(spark, path, led.schema)
+    latest = rows.where(F.col("invoice").isNull()).groupBy("business_date").agg(F.max(BATCH).alias(BATCH))
+    return rows.where(F.col("invoice").isNotNull()).join(latest, ["business_date", BATCH], "left_semi").select(led.columns)

@@ -31,7 +31,7 @@ from tillbook.operators.scope import (
     parse_branches,
     submitted_only,
 )
-from tillbook.operators.tenders import scoped_payments
+from tillbook.operators.tenders import scoped_invoice_references, scoped_payments
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources
 
@@ -138,13 +138,12 @@ def branch_payment_facts(src: Sources, scope: DataFrame, keys=(), cfg: Settings
     )
 
 
-def entry_rollup(src: Sources, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per referenced invoice: total allocated by submitted entries and one
-    tender class from the greatest entry mode name (ignoring case, ties by
-    code points); NULL class when every mode is NULL."""
-    r = src.invoice_entry_references()
+def entry_rollup(refs: DataFrame, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per ``invoice`` of the allocations ``refs``: total allocated by submitted
+    entries and one tender class from the greatest entry mode name (ignoring
+    case, ties by code points); NULL class when every mode is NULL."""
     greatest = F.max(F.when(F.col("entry_mode").isNotNull(), F.struct(F.lower("entry_mode").alias("k"), F.col("entry_mode").alias("m"))))
-    g = r.groupBy(F.col("reference_name").alias("invoice")).agg(
+    g = refs.groupBy("invoice").agg(
         money(F.sum("allocated_amount")).alias("amount"), greatest.alias("_top")
     )
     return g.select("invoice", entry_tender_class(F.col("_top.m"), cfg).alias("class"), "amount")
@@ -154,7 +153,8 @@ def invoice_totals_left(src: Sources, scope: DataFrame, keys=(), cfg: Settings =
     """Scoped invoices with their payment facts and entry rollup attached
     (NULL where they have none); one row per scoped invoice."""
     facts = branch_payment_facts(src, scope, keys, cfg)
-    roll = entry_rollup(src, cfg).select("invoice", F.col("class").alias("entry_class"), F.col("amount").alias("entry_amount"), F.lit(True).alias("has_entry"))
+    refs = scoped_invoice_references(src, scope.select("name").distinct())
+    roll = entry_rollup(refs, cfg).select("invoice", F.col("class").alias("entry_class"), F.col("amount").alias("entry_amount"), F.lit(True).alias("has_entry"))
     inv = scope.withColumnRenamed("name", "invoice")
     return inv.join(facts, [*keys, "invoice"], "left").join(roll, "invoice", "left")
 

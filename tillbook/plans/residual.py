@@ -29,8 +29,6 @@ from tillbook.functions.rules import (
     money,
     nz,
     sales_channel,
-    starts_with_ci,
-    strict_channel,
     zero,
 )
 from tillbook.operators.scope import business_day_range, candidate_versions, many_branches, parse_branches, submitted_only
@@ -126,75 +124,39 @@ def _group_keys(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def residual_details(src: Sources, scope: DataFrame, groups: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Detail rows under each residual group.
+def residual_details(rows: DataFrame, groups: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Detail rows under each residual group, from the saved ``residual_rows``.
 
     * Sales groups of a mode list that channel's till rows in exactly the
-      group's mode (the label's last segment), at the row amount, or for a
-      cash-named mode at the invoice's cash residual.
-    * 'Credit Sale' groups list every invoice of the channel at its total.
+      group's mode (the label's last segment), at the value they add to their
+      own group.
+    * 'Credit Sale' groups list every invoice of the channel at its total,
+      unless it has till rows in a mode of that name.
     * Return groups list every return of the channel at its total, once per
       till row in the group's mode (once when it has none).
     Rows of amount 0 or NULL are dropped; NULL customers match no channel.
-    The group table is small (channels x modes) and is joined by equality, so
-    adaptive execution broadcasts it once its size is measured."""
+    ``groups`` is small (channels x modes).  Save it first: Spark then knows its
+    size and joins it without shuffling the rows."""
     gk = _group_keys(groups, keys)
-    inv = scope.select(
-        *keys,
-        F.col("name").alias("invoice"),
-        strict_channel("customer", cfg).alias("channel"),
-        "is_return",
-        "grand_total",
-        "paid",
-        "change",
-    )
-    till = src.till_rows().select(F.col("parent").alias("invoice"), F.col("name").alias("payment_row"), "mode_of_payment", "amount")
-
-    # Sales groups of a real mode: matching till rows.
-    sale_groups = gk.where((F.col("g_is_return") == 0) & (F.col("mode_only") != cfg.credit_label))
-    nc = non_cash_paid(src, scope, keys)
-    sale_rows = inv.where(F.col("is_return") == 0).join(till, "invoice", "inner").join(nc, [*keys, "invoice"], "left")
-    sale = sale_rows.join(
-        sale_groups,
-        [*[sale_rows[k] == sale_groups[k] for k in keys],
-         sale_rows["channel"] == sale_groups["g_channel"],
-         sale_rows["mode_of_payment"] == sale_groups["mode_only"]],
-        "inner",
-    ).select(
-        *[sale_rows[k] for k in keys],
-        "group_label",
-        "invoice",
-        F.col("g_is_return").alias("is_return"),
-        F.when(starts_with_ci(F.col("mode_only"), "Cash"), F.col("paid") - F.col("change") - nz("non_cash"))
-        .otherwise(F.col("amount"))
-        .alias("amount"),
-    )
+    known = rows.where(F.col("customer").isNotNull())
+    same = lambda left, right, *pairs: [left[k] == right[k] for k in keys] + [left[a] == right[b] for a, b in pairs]
 
-    # Credit and return groups: every invoice of the channel at its total.
-    whole_groups = gk.where((F.col("g_is_return") == 1) | (F.col("mode_only") == cfg.credit_label))
-    cand = inv.join(
-        whole_groups,
-        [*[inv[k] == whole_groups[k] for k in keys],
-         inv["channel"] == whole_groups["g_channel"],
-         inv["is_return"] == whole_groups["g_is_return"]],
-        "inner",
-    ).select(*[inv[k] for k in keys], "group_label", "invoice", "g_is_return", "mode_only", "grand_total")
-    matches = till.groupBy("invoice", F.col("mode_of_payment").alias("mode_only")).agg(F.count(F.lit(1)).alias("n"))
-    cand = cand.join(matches, ["invoice", "mode_only"], "left")
-    copies = F.when(F.col("g_is_return") == 1, F.coalesce(F.col("n"), F.lit(1))).otherwise(
-        F.when(F.col("n").isNull(), F.lit(1)).otherwise(F.lit(0))
+    sales = known.where((F.col("is_return") == 0) & F.col("mode_of_payment").isNotNull())
+    of_mode = gk.where((F.col("g_is_return") == 0) & (F.col("mode_only") != cfg.credit_label))
+    sale = sales.join(of_mode, same(sales, of_mode, ("channel", "g_channel"), ("mode_of_payment", "mode_only")), "inner").select(
+        *[sales[k] for k in keys], "group_label", "invoice", F.col("g_is_return").alias("is_return"), "amount"
     )
-    whole = cand.where(copies > 0).select(
-        *keys,
-        "group_label",
-        "invoice",
-        F.col("g_is_return").alias("is_return"),
-        F.col("grand_total").alias("amount"),
-        F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"),
+
+    invoices = known.groupBy(*keys, "invoice", "channel", "is_return", "grand_total").agg(F.collect_list("mode_of_payment").alias("modes"))
+    of_all = gk.where((F.col("g_is_return") == 1) | (F.col("mode_only") == cfg.credit_label))
+    n = F.size(F.filter("modes", lambda m: m == F.col("mode_only")))
+    copies = F.when(F.col("g_is_return") == 1, F.greatest(n, F.lit(1))).otherwise(F.when(n == 0, 1).otherwise(0))
+    whole = invoices.join(of_all, same(invoices, of_all, ("channel", "g_channel"), ("is_return", "g_is_return")), "inner").select(
+        *[invoices[k] for k in keys], "group_label", "invoice", F.col("g_is_return").alias("is_return"), F.col("grand_total").alias("amount"),
+        F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"),
     ).drop("_copy")
 
-    details = sale.unionByName(whole)
-    details = details.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
+    details = sale.unionByName(whole).where(F.col("amount").isNotNull() & (F.col("amount") != 0))
     return details.select(*keys, "group_label", "invoice", F.col("invoice").alias("name"), money(F.col("amount")).alias("amount"), "is_return")
 
 
@@ -202,7 +164,7 @@ def report_residual(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, br
     """Collections tree for many branches (pooled) over 03:00 business days."""
     scope = materialize(residual_scope(src, from_date, to_date, branches, cfg), "residual-scope")
     rows = materialize(residual_rows(src, scope, (), cfg), "residual-rows")
-    groups = residual_groups(rows)
-    details = residual_details(src, scope, groups, (), cfg)
+    groups = materialize(residual_groups(rows), "residual-groups")
+    details = residual_details(rows, groups, (), cfg)
     summary = T.summary_rows(T.summary_figures(groups, "residual", (), cfg), (), cfg)
     return T.assemble_tree(groups, details, summary, "residual", ordered)

@@ -6,12 +6,9 @@ write curated tables (plus quarantine tables holding the rejected rows with
 a reason).  Writes overwrite the target as a whole, so a rerun on the same
 input leaves the same table.
 
-``merge_invoice_batch`` keeps a curated invoice table current as new
-versions arrive: each batch is merged by name (newest ``modified`` wins) into
-the blocks of invoices it touches, and a small commit log records which batch
-produced which blocks.  A batch already in the log is skipped, and folders
-whose commit was never logged (a stop part-way) are ignored, so replaying or
-resuming gives the same table.
+``merge_invoice_batch`` keeps an invoice table current as new versions arrive:
+each batch is stored in its own folder, once, and the newest ``modified`` of an
+invoice wins, so replaying or resuming gives the same table.
 """
 
 from __future__ import annotations
@@ -23,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.rules import posting_ts
+from tillbook.sources.batches import BATCH, read_batches, write_batch
 from tillbook.sources.tables import current_versions
-from tillbook.sources.versioned import PART, VersionedTable, invoice_block, parts_of
 
 INVOICE_COLUMNS = [
     "name", "customer", "pos_profile", "posting_date", "posting_time", "posting_ts", "docstatus", "is_pos",
@@ -106,19 +103,12 @@ def load_payment_entries(entries: DataFrame, references: DataFrame, out_dir: str
 
 # -- incremental merge of invoice versions -------------------------------------
 
-def merge_invoice_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch of invoice versions by name, newest ``modified``
-    winning; repeated rows count once; a batch already applied is skipped.
-    Only the blocks of invoices that the batch touches are read and
-    rewritten.  Returns the current table."""
-    if not table.has_batch(batch_id):
-        batch = batch.withColumn(PART, invoice_block("name"))
-        touched = parts_of(batch)
-        stored = table.current(touched)
-        if stored is not None:
-            batch = batch.unionByName(stored.withColumn(PART, invoice_block("name")))
-        table.commit(current_versions(batch), batch_id, touched)
-    return table.current()
+def merge_invoice_batch(batch: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Add a batch of invoice versions to the table under ``root`` and return the
+    current version of every invoice.  Repeated rows count once, and so does a
+    batch that is applied again."""
+    write_batch(batch, root, batch_id)
+    return current_versions(read_batches(batch.sparkSession, root, batch.schema).drop(BATCH))
 
 
 def read_raw_invoices(spark: SparkSession, path: str) -> DataFrame:

@@ -42,6 +42,28 @@ def current_versions(df: DataFrame, key: str = "name", version: str = "modified"
     return df.withColumn("_version_rank", F.row_number().over(w)).where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
+def with_posting(invoices: DataFrame, *more: str) -> DataFrame:
+    """The invoice columns that reports use, and ``more``, with the combined
+    posting timestamp and ``paid``/``change`` read as 0 when NULL."""
+    return invoices.select(
+        "name",
+        "customer",
+        "pos_profile",
+        "posting_date",
+        "posting_time",
+        posting_ts().alias("posting_ts"),
+        "docstatus",
+        "is_pos",
+        "is_return",
+        "grand_total",
+        "paid_amount",
+        "change_amount",
+        nz("paid_amount").alias("paid"),
+        nz("change_amount").alias("change"),
+        *more,
+    )
+
+
 @dataclass
 class Sources:
     """The eight extracts a report can read.
@@ -84,22 +106,7 @@ class Sources:
                     inv = inv.join(names, inv["name"] == names["_candidate"], "left_semi")
             if not self.curated:
                 inv = current_versions(inv)
-            self._cache[key] = inv.select(
-                "name",
-                "customer",
-                "pos_profile",
-                "posting_date",
-                "posting_time",
-                posting_ts().alias("posting_ts"),
-                "docstatus",
-                "is_pos",
-                "is_return",
-                "grand_total",
-                "paid_amount",
-                "change_amount",
-                nz("paid_amount").alias("paid"),
-                nz("change_amount").alias("change"),
-            )
+            self._cache[key] = with_posting(inv)
         return self._cache[key]
 
     # -- till payment rows --------------------------------------------------
@@ -122,28 +129,37 @@ class Sources:
         return self.payments().where((F.col("parenttype") == "Sales Invoice") & (F.col("parentfield") == "payments"))
 
     # -- payment entries ----------------------------------------------------
-    def entry_references(self) -> DataFrame:
-        """Allocation rows of submitted entries, with the entry's mode.
+    def references(self) -> DataFrame:
+        """Allocation rows of entries in any state."""
+        return self.payment_reference.select(
+            F.col("name").alias("reference"),
+            F.col("parent").alias("entry"),
+            "reference_doctype",
+            "reference_name",
+            "allocated_amount",
+            "advance_voucher_type",
+            "advance_voucher_no",
+        )
+
+    def with_entries(self, references: DataFrame) -> DataFrame:
+        """Allocation rows with the mode, type, date and arrival of their entry.
 
         Rows whose entry is missing or not submitted drop out; the entry's
-        date and payment type are not tested."""
+        date and payment type are not tested.  Select the rows a report needs
+        first: a few are joined without shuffling the entries of all time."""
+        entries = self.payment_entry.where(F.col("docstatus") == 1).select(
+            F.col("name").alias("entry"),
+            F.col("mode_of_payment").alias("entry_mode"),
+            F.col("payment_type").alias("entry_type"),
+            F.col("posting_date").alias("entry_date"),
+            F.col("modified").alias("entry_modified"),
+        )
+        return references.join(entries, "entry", "inner")
+
+    def entry_references(self) -> DataFrame:
+        """All allocation rows of submitted entries."""
         if "entry_refs" not in self._cache:
-            pe = self.payment_entry.where(F.col("docstatus") == 1).select(
-                F.col("name").alias("entry"),
-                F.col("mode_of_payment").alias("entry_mode"),
-                F.col("payment_type").alias("entry_type"),
-                F.col("posting_date").alias("entry_date"),
-            )
-            ref = self.payment_reference.select(
-                F.col("name").alias("reference"),
-                F.col("parent").alias("entry"),
-                "reference_doctype",
-                "reference_name",
-                "allocated_amount",
-                "advance_voucher_type",
-                "advance_voucher_no",
-            )
-            self._cache["entry_refs"] = ref.join(pe, "entry", "inner")
+            self._cache["entry_refs"] = self.with_entries(self.references())
         return self._cache["entry_refs"]
 
     def invoice_entry_references(self) -> DataFrame:

@@ -2,33 +2,26 @@
 invoice versions stream in.
 
 Each micro-batch is valued with the residual rules into contribution rows of
-(invoice, branch, business day, group label).  A table holds the contribution
-of every invoice's newest version, in blocks of invoices; a batch is merged
-into the blocks it touches, so a draft that is submitted, a submitted invoice
-that is cancelled, or a version arriving months late all revise the right past
-days.  Nothing expires, and copies of a version already seen change nothing.
-
-A second table holds each block's subtotals, recomputed from the stored
-contributions of the touched blocks.  Both tables record the batch they
-applied.  After a stop between the two commits, the replayed batch skips the
-first and finishes the second, so nothing is counted twice or lost.  Totals are
-the sum of the subtotals: at most one row per block, branch, day and label.
+(invoice, branch, business day, group label), which are stored in a folder of its
+own.  So a micro-batch costs what it holds, and a replayed one changes nothing.
+Totals are the sum of every invoice's newest contribution: a draft that is submitted,
+a submitted invoice that is cancelled, or a version arriving months late all revise
+the right past days.  Nothing expires.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook import schemas
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import nz, posting_ts
 from tillbook.operators.scope import as_date, business_dates
 from tillbook.plans.residual import residual_rows
+from tillbook.sources.batches import BATCH, read_batches, write_batch
 from tillbook.sources.tables import Sources, current_versions
-from tillbook.sources.versioned import PART, VersionedTable, invoice_block, parts_of
 
 KEYS = ["pos_profile", "business_date", "group_label"]
 
@@ -53,41 +46,24 @@ def contribution_rows(src: Sources, versions: DataFrame, from_date, to_date, cfg
     )
 
 
-class ResidualTotals:
-    """The stored contributions and subtotals under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.contributions = VersionedTable(spark, os.path.join(root, "contributions"))
-        self.subtotals = VersionedTable(spark, os.path.join(root, "subtotals"))
-
-    def apply(self, src: Sources, versions: DataFrame, batch_id: str, from_date, to_date, cfg: Settings = DEFAULT_SETTINGS) -> None:
-        """Merge a batch of raw invoice versions, once per ``batch_id``."""
-        if self.subtotals.has_batch(batch_id):
-            return
-        touched = parts_of(versions.select(invoice_block("name").alias(PART)))
-        if not self.contributions.has_batch(batch_id):
-            rows = contribution_rows(src, current_versions(versions), from_date, to_date, cfg)
-            stored = self.contributions.current(touched)
-            if stored is not None:
-                # A version seen before comes first, so its copy is left out.
-                rows = stored.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
-            else:
-                rows = rows.withColumn("_new", F.lit(1))
-            newest = Window.partitionBy("invoice").orderBy(F.col("modified").desc(), "_new")
-            rows = rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age", "_new")
-            self.contributions.commit(rows.withColumn(PART, invoice_block("invoice")), batch_id, touched)
-        rows = self.contributions.current(touched).where(F.col("business_date").isNotNull())
-        sums = rows.groupBy(invoice_block("invoice").alias(PART), *KEYS).agg(F.sum("amount").cast(schemas.MONEY).alias("amount"))
-        self.subtotals.commit(sums, batch_id, touched)
-
-    def totals(self) -> DataFrame:
-        """Residual group totals per branch and business day."""
-        sums = self.subtotals.current()
-        if sums is None:
-            fields = "pos_profile string, business_date date, group_label string, amount decimal(18,2)"
-            return self.spark.createDataFrame([], fields)
-        return sums.groupBy(*KEYS).agg(F.sum("amount").cast(schemas.MONEY).alias("amount"))
+CONTRIBUTION = (
+    "invoice string, modified timestamp_ntz, pos_profile string, business_date date, payment_row string, "
+    "group_label string, amount decimal(18,2)"
+)
+
+
+def apply_versions(src: Sources, versions: DataFrame, root: str, batch: str, from_date, to_date, cfg: Settings = DEFAULT_SETTINGS) -> None:
+    """Store the contributions of a batch of raw invoice versions, once."""
+    write_batch(contribution_rows(src, current_versions(versions), from_date, to_date, cfg), root, batch)
+
+
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Residual group totals per branch and business day, from each invoice's
+    newest version.  A version that arrived in several batches counts once."""
+    rows = read_batches(spark, root, T.StructType.fromDDL(CONTRIBUTION))
+    newest = Window.partitionBy("invoice").orderBy(F.col("modified").desc(), BATCH)
+    rows = rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").where(F.col("business_date").isNotNull())
+    return rows.groupBy(*KEYS).agg(F.sum("amount").cast(schemas.MONEY).alias("amount"))
 
 
 def start_residual_groups_stream(
@@ -114,8 +90,7 @@ def start_residual_groups_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table = ResidualTotals(batch.sparkSession, totals_root)
-        table.apply(src, batch, f"batch-{batch_id:010d}", from_date, to_date, cfg)
+        apply_versions(src, batch, totals_root, f"{batch_id:010d}", from_date, to_date, cfg)
 
     return (
         stream.writeStream.foreachBatch(sink)
@@ -124,6 +99,3 @@ def start_residual_groups_stream(
         .start()
     )
 
-
-def read_totals(spark: SparkSession, totals_root: str) -> DataFrame:
-    return ResidualTotals(spark, totals_root).totals()
