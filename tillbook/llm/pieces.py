@@ -35,6 +35,7 @@ from sentencepiece import SentencePieceProcessor
 from tillbook.session import materialize
 
 CHUNK = 1 << 15  # characters
+BATCH_ROWS = 1_000
 SPACE = "▁"
 
 
@@ -133,7 +134,12 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", out: str = "ids", chunk: int = CHUNK) -> DataFrame:
-    """``docs`` with the column ``out``, the ids of each text."""
+    """``docs`` with the column ``out``, the ids of each text.
+
+    Lowers the session's number of rows per batch sent to Python to
+    ``BATCH_ROWS``: texts and their ids take far more memory than usual rows."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs.sparkSession.conf.set(rows, str(min(BATCH_ROWS, int(docs.sparkSession.conf.get(rows)) or BATCH_ROWS)))
 
     @F.pandas_udf("array<int>")
     def whole(texts: pd.Series) -> pd.Series:
