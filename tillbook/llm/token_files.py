@@ -41,7 +41,7 @@ LEVEL = 3
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCUMENTS = 1_000  # at most this many, of at most SAMPLE_CHARACTERS, train the dictionary
 SAMPLE_CHARACTERS = 1 << 14
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 3 << 19
 READ_BYTES = 1 << 23
 
 
