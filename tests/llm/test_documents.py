@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,35 @@ def test_near_classes_equal_brute_force(docs, none):
     assert near_dedup.drop_near_copies(none).count() == 0
 
 
+@pytest.mark.parametrize("apart", [0, 1, 40, 700, 5000])
+def test_parity_sketches_never_overstate_a_difference(apart):
+    numbers = np.random.default_rng(apart).integers(0, 2**63, 3000 + apart, dtype=np.uint64)
+    one, other = near_dedup.parities(numbers[:3000]), near_dedup.parities(numbers[apart:])
+    bits = sum(int(x).bit_count() for x in (one ^ other).view(np.uint64))
+    assert bits <= 2 * apart and (apart == 0 or bits > 0)
+
+
+def test_group_of_looser_copies_equals_brute_force(spark):
+    """Made-up variants of one text, many of them just below the similarity."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for place in rng.sample(range(5, 150, 13), rng.randint(1, 6)):
+            words[place] = rng.choice("abc")
+        texts.append(" ".join(words))
+    bags = [Counter(tuple(t.split()[i : i + 5]) for i in range(146)) for t in texts]
+    label = list(range(len(bags)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if label[i] != label[j] and (a & b).total() >= 0.8 * (a | b).total():
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = near_dedup.near_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(label)) > 1 and [r.class_id for r in sorted(found)] == label
+
+
 def test_near_classes_of_a_lower_similarity(spark):
     # Pairs that share 70 of 130 shingles.
     rows = []

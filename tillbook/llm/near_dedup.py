@@ -15,7 +15,10 @@ relation.
    them.  Whoever is not linked that way is then compared with every member of
    another class, once per pair, unless too few of its shingles occur in
    other classes at all.  So no link is lost, yet a large group of copies
-   costs work in proportion to its size.
+   costs work in proportion to its size.  The comparison is by parity
+   sketches: each shingle flips one bit, so two sketches never differ in more
+   bits than their multisets in shingles, and pairs too far apart are ruled
+   out without reading them.
 3. Verification.  Candidates count only if their exact multisets overlap
    enough.
 
@@ -46,6 +49,7 @@ from tillbook.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 REGISTERS = 192
+PARITY_BITS = 2048
 BAND_SIZES = (6, 4, 3, 2, 1)
 # How often a pair just similar enough may miss all bands.
 MOST_MISSED = 1 / 16_000
@@ -138,17 +142,23 @@ def _features(band_size: int) -> Callable[[str], Column]:
     return features
 
 
-@F.pandas_udf(T.StructType().add("node", "binary").add("elements", _LONGS))
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Which of the sketch's bits an odd number of ``elements`` flips."""
+    flips = np.bincount((elements % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+@F.pandas_udf(T.StructType().add("node", "binary").add("elements", _LONGS).add("parity", _LONGS))
 def _multiset(texts: pd.Series) -> pd.DataFrame:
     """Each occurrence of a shingle as a number of its own, so that plain set
-    overlap measures multisets."""
+    overlap measures multisets, and their parity sketch."""
     rows = []
     for text in texts:
         elements, weights = shingles(text)
         nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
         each = _mixed(np.repeat(elements, weights) + nth.astype(np.uint64) * _STEP)
-        rows.append((_node(elements, weights), each.view(np.int64)))
-    return pd.DataFrame(rows, columns=["node", "elements"])
+        rows.append((_node(elements, weights), each.view(np.int64), parities(each)))
+    return pd.DataFrame(rows, columns=["node", "elements", "parity"])
 
 
 def _plausible(similarity: float, most_bits: int) -> Column:
@@ -158,6 +168,16 @@ def _plausible(similarity: float, most_bits: int) -> Column:
     return sizes & (apart <= most_bits)
 
 
+def _within_reach(similarity: float) -> Column:
+    """Whether the parity sketches of ``x`` and ``y`` differ in no more bits than
+    near copies of their sizes can in shingles.  False only for pairs that are
+    not near copies."""
+    apart = F.aggregate(
+        F.zip_with("x_parity", "y_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits
+    )
+    return apart * (1 + similarity) <= (F.col("x.size") + F.col("y.size")) * (1 - similarity) + 1e-6
+
+
 def _verified(pairs: DataFrame, multisets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose multisets overlap enough."""
     one = multisets.select(F.col("node").alias("a"), F.col("elements").alias("of_a"))
@@ -239,15 +259,17 @@ def near_classes(
     placed = (
         placed.join(shared, F.col("doc.node") == F.col("node")).drop("node")
         .where(F.col("shared") >= similarity * F.col("doc.size"))
-        .join(bands, F.col("doc.node") == F.col("node"))
+        .join(bands.join(multisets.select("node", "parity"), "node"), F.col("doc.node") == F.col("node"))
     )
-    x = placed.where("apart").select("band", *[F.col(c).alias(f"x_{c}") for c in ("class", "shared", "bands")], F.col("doc").alias("x"))
-    y = placed.select("band", *[F.col(c).alias(f"y_{c}") for c in ("class", "shared", "bands", "apart")], F.col("doc").alias("y"))
+    kept = ("class", "shared", "bands", "parity")
+    x = placed.where("apart").select("band", *[F.col(c).alias(f"x_{c}") for c in kept], F.col("doc").alias("x"))
+    y = placed.select("band", *[F.col(c).alias(f"y_{c}") for c in (*kept, "apart")], F.col("doc").alias("y"))
     most = F.least("x_shared", "y_shared")
     rest = (
         x.join(y, "band")
         .where((F.col("x_class") != F.col("y_class")) & (~F.col("y_apart") | (F.col("x.node") < F.col("y.node"))))
         .where((most >= similarity * (F.col("x.size") + F.col("y.size") - most)) & plausible)
+        .where(_within_reach(similarity))
         # Two documents that share several bands meet in the smallest only.
         .where(F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("band"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
