@@ -96,6 +96,10 @@ PAIRS = [
     ("daily_closing_summary", Q.DAILY_CLOSING_SUMMARY_SQL),
     ("ledger_branch_totals_by_day", Q.LEDGER_BRANCH_TOTALS_BY_DAY_SQL),
     ("open_advances_aging", Q.OPEN_ADVANCES_AGING_SQL),
+    ("closing_reconciliation", Q.CLOSING_RECONCILIATION_SQL),
+    ("money_received_by_day", Q.MONEY_RECEIVED_BY_DAY_SQL),
+    ("customer_statement", Q.CUSTOMER_STATEMENT_SQL),
+    ("overpaid_invoices", Q.OVERPAID_INVOICES_SQL),
 ]
 
 

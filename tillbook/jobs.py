@@ -19,6 +19,7 @@ from tillbook.operators.ordering import positions
 from tillbook.operators.tenders import entries_by_mode as _entries_by_mode
 from tillbook.operators.tenders import pos_by_mode as _pos_by_mode
 from tillbook.operators.tenders import scoped_invoice_references, scoped_payments
+from tillbook.plans import accounts as AC
 from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import pos_only as PO
@@ -700,6 +701,33 @@ def open_advances_aging(spark, sf_dir):
     return RV.open_advances_aging(_src(spark, sf_dir), RANGE_TO)
 
 
+# -- accounts ---------------------------------------------------------------------------
+
+def closing_reconciliation(spark, sf_dir):
+    """Why each closing total differs from the day's invoices."""
+    return AC.closing_reconciliation(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
+def money_received_by_day(spark, sf_dir):
+    """Money received per branch, day and tender, to match drawers and bank."""
+    return AC.money_received_by_day(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
+def customer_statement(spark, sf_dir):
+    """Every customer's account with a running balance."""
+    return AC.customer_statement(_src(spark, sf_dir))
+
+
+def overpaid_invoices(spark, sf_dir):
+    """Sales paid and returns refunded beyond their total."""
+    return AC.overpaid_invoices(_src(spark, sf_dir))
+
+
+def match_payments_to_invoices(spark, sf_dir):
+    """Which unpaid sales each customer's free money should pay."""
+    return AC.match_payments_to_invoices(_src(spark, sf_dir), RANGE_FROM, RANGE_TO)
+
+
 # -- curation ---------------------------------------------------------------------------
 
 def load_sales_invoices(spark, sf_dir):

@@ -123,6 +123,7 @@ def applied_advance_lines(refs: DataFrame, balances: DataFrame, keys: Sequence[s
         "invoice",
         allocation_label(F.col("channel"), F.col("is_return"), tail).alias("label"),
         money(F.col("allocated_amount") * F.col("sign")).alias("amount"),
+        "is_return",
     )
 
 
@@ -147,6 +148,7 @@ def collection_lines(
 
     ``advances`` are order advances (``order_advances``) carrying ``keys``.
     ``entries``, if given, says which allocations to scoped invoices count.
+    ``of_return`` tells the lines of returns; it is NULL for open advances.
     References, tenders and balances each feed several line kinds, so each
     is computed once (see :func:`tillbook.session.materialize`)."""
     refs = applied_references(src, scope, keys)
@@ -155,7 +157,8 @@ def collection_lines(
     balances = materialize(invoice_balances(scope, tenders, keys, cfg), "allocation-balances")
 
     adv_lines = applied_advance_lines(refs, balances, keys).select(
-        *keys, F.lit("advance").alias("kind"), "label", F.col("order").alias("name"), F.lit(None).cast("string").alias("invoice"), "amount"
+        *keys, F.lit("advance").alias("kind"), "label", F.col("order").alias("name"), F.lit(None).cast("string").alias("invoice"), "amount",
+        F.col("is_return").alias("of_return"),
     )
     cands = candidate_lines(tenders, balances, keys, cfg).where("kept")
     b = balances.select(*keys, "invoice", "channel", "is_return", "sign")
@@ -166,6 +169,7 @@ def collection_lines(
         F.col("invoice").alias("name"),
         "invoice",
         money(F.col("amount") * F.col("sign")).alias("amount"),
+        F.col("is_return").alias("of_return"),
     )
     one = A.one_advance_per_entry(A.distinct_advances(advances, keys), keys)
     open_ = A.open_advances(one, refs, keys)
@@ -176,6 +180,7 @@ def collection_lines(
         F.col("order").alias("name"),
         F.lit(None).cast("string").alias("invoice"),
         money(F.col("amount")).alias("amount"),
+        F.lit(None).cast("int").alias("of_return"),
     )
     return adv_lines.unionByName(inv_lines).unionByName(open_lines)
 

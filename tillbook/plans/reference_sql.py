@@ -851,3 +851,96 @@ SELECT p AS pos_profile, d AS business_date, cash AS total_cash, card AS total_c
        CAST(total - """ + _VAT + r""" AS DECIMAL(18,2)) AS total_wo_vat, """ + _VAT + r""" AS total_vat, total
 FROM out
 """
+
+# -- accounts -------------------------------------------------------------------
+
+# Till money per invoice and tender, less the change given on a sale's cash.
+_TILL_MONEY = _BASE + r""",
+cash_modes AS (SELECT DISTINCT name AS cm FROM mode_of_payment WHERE type = 'Cash'),
+sub AS (SELECT *, grand_total * CASE WHEN is_return = 1 AND grand_total > 0 THEN -1 ELSE 1 END AS total,
+               CASE WHEN is_return = 1 AND grand_total > 0 THEN -1 ELSE 1 END AS sgn FROM inv WHERE docstatus = 1),
+tendered AS (
+  SELECT s.name, CASE WHEN t.mode_of_payment IN (SELECT cm FROM cash_modes) THEN 'Cash' ELSE t.mode_of_payment END AS tender,
+         s.is_return, s.chg, s.sgn, sum(t.amount) AS amt
+  FROM till t JOIN sub s ON s.name = t.parent GROUP BY ALL
+),
+tm AS (
+  SELECT name, tender, sgn * CASE WHEN is_return = 0 AND tender = 'Cash' AND amt > 0 THEN greatest(amt - chg, 0) ELSE amt END AS till
+  FROM tendered
+),
+tmi AS (SELECT name, sum(till) AS till FROM tm GROUP BY name)
+"""
+
+MONEY_RECEIVED_BY_DAY_SQL = _TILL_MONEY + r""",
+led AS (
+  SELECT r.parent AS entry, i.pos_profile AS p FROM payment_reference r JOIN inv i ON i.name = r.reference_name WHERE r.reference_doctype = 'Sales Invoice'
+  UNION
+  SELECT r.parent, b.name FROM payment_reference r JOIN sales_order o ON o.name = r.reference_name
+  JOIN pos_profile b ON b.warehouse = o.set_warehouse WHERE r.reference_doctype = 'Sales Order'
+),
+eb AS (SELECT entry, max(p) AS p FROM led WHERE p IS NOT NULL GROUP BY entry HAVING count(DISTINCT p) = 1),
+moved AS (
+  SELECT s.pos_profile, CAST(s.ts - INTERVAL 4 HOUR AS DATE) AS day, tm.tender, tm.till, 0 AS entries FROM tm JOIN sub s ON s.name = tm.name
+  UNION ALL
+  SELECT eb.p, e.posting_date, CASE WHEN e.mode_of_payment IN (SELECT cm FROM cash_modes) THEN 'Cash' ELSE e.mode_of_payment END, 0,
+         CASE WHEN e.payment_type = 'Pay' THEN -e.paid_amount ELSE e.paid_amount END
+  FROM payment_entry e LEFT JOIN eb ON eb.entry = e.name WHERE e.docstatus = 1 AND e.payment_type IN ('Receive', 'Pay')
+)
+SELECT pos_profile, day, tender, CAST(sum(till) AS DECIMAL(18,2)) AS till, CAST(sum(entries) AS DECIMAL(18,2)) AS entries,
+       CAST(sum(till) + sum(entries) AS DECIMAL(18,2)) AS received
+FROM moved WHERE day BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' GROUP BY ALL
+"""
+CUSTOMER_STATEMENT_SQL = _TILL_MONEY + r""",
+docs AS (
+  SELECT s.customer, s.posting_date AS date, 'Sales Invoice' AS doctype, s.name AS document, s.total AS charged, coalesce(tmi.till, 0) AS paid
+  FROM sub s LEFT JOIN tmi ON tmi.name = s.name
+  UNION ALL
+  SELECT party, posting_date, 'Payment Entry', name, 0, CASE WHEN payment_type = 'Pay' THEN -paid_amount ELSE paid_amount END
+  FROM payment_entry WHERE docstatus = 1 AND party_type = 'Customer' AND payment_type IN ('Receive', 'Pay')
+)
+SELECT customer, date, doctype, document, CAST(charged AS DECIMAL(18,2)) AS charged, CAST(paid AS DECIMAL(18,2)) AS paid,
+       CAST(sum(charged - paid) OVER (PARTITION BY customer ORDER BY date, doctype = 'Payment Entry', document ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS balance
+FROM docs
+"""
+OVERPAID_INVOICES_SQL = _TILL_MONEY + r""",
+al AS (SELECT reference_name AS name, sum(allocated_amount) AS entries FROM eref WHERE reference_doctype = 'Sales Invoice' GROUP BY ALL),
+sums AS (
+  SELECT s.*, coalesce(tmi.till, 0) AS till, coalesce(al.entries, 0) AS entries, coalesce(tmi.till, 0) + coalesce(al.entries, 0) - s.total AS excess
+  FROM sub s LEFT JOIN tmi ON tmi.name = s.name LEFT JOIN al ON al.name = s.name
+)
+SELECT name AS invoice, pos_profile, customer, posting_date, CAST(total AS DECIMAL(18,2)) AS total, CAST(till AS DECIMAL(18,2)) AS till,
+       CAST(entries AS DECIMAL(18,2)) AS entries, CAST(excess AS DECIMAL(18,2)) AS excess
+FROM sums WHERE (is_return = 0 AND excess > 0) OR (is_return = 1 AND excess < 0)
+"""
+
+# The gap of an invoice: its printed lines minus its signed total.
+CLOSING_RECONCILIATION_SQL = _ALLOCATION_BY_DAY + r""",
+printed AS (
+  SELECT b.p, b.d, b.inv, b.grand_total * b.sgn AS value, s.is_return,
+         b.sgn * (b.asum + CASE WHEN b.net > 0 THEN b.net ELSE 0 END + CASE WHEN b.balance > 0 THEN b.balance ELSE 0 END
+                  + coalesce((SELECT sum(k.amt) FROM buckets k WHERE k.kind = 'tender' AND k.amt > 0 AND k.p = b.p AND k.d = b.d AND k.inv = b.inv), 0)) AS shown
+  FROM bal b JOIN s ON s.p = b.p AND s.d = b.d AND s.name = b.inv
+),
+pi AS (
+  SELECT p, d, sum(value) AS invoiced, sum(shown - value) FILTER (WHERE is_return <> 1) AS sg, sum(shown - value) FILTER (WHERE is_return = 1) AS rg
+  FROM printed GROUP BY p, d
+),
+op AS (
+  SELECT p, d, sum(amt) AS amt FROM one
+  WHERE NOT EXISTS (SELECT 1 FROM refs WHERE refs.is_adv AND refs.p = one.p AND refs.d = one.d AND refs.entry = one.entry) GROUP BY p, d
+),
+gt AS (SELECT p, d, sum(amount) AS total FROM groups GROUP BY p, d)
+SELECT br.p AS pos_profile, days.d AS business_date, CAST(coalesce(pi.invoiced, 0) AS DECIMAL(18,2)) AS invoiced,
+       CAST(coalesce(pi.sg, 0) AS DECIMAL(18,2)) AS sales_gap, CAST(coalesce(pi.rg, 0) AS DECIMAL(18,2)) AS returns_gap,
+       CAST(coalesce(op.amt, 0) AS DECIMAL(18,2)) AS open_advances, CAST(0 AS DECIMAL(18,2)) AS no_closing,
+       CAST(coalesce(gt.total, 0) AS DECIMAL(18,2)) AS closing_total
+FROM br CROSS JOIN days LEFT JOIN pi ON pi.p = br.p AND pi.d = days.d LEFT JOIN op ON op.p = br.p AND op.d = days.d
+LEFT JOIN gt ON gt.p = br.p AND gt.d = days.d
+WHERE br.disabled = 0
+UNION ALL
+SELECT inv.pos_profile, days.d, CAST(sum(v) AS DECIMAL(18,2)), 0, 0, 0, CAST(-sum(v) AS DECIMAL(18,2)), 0
+FROM (SELECT *, grand_total * CASE WHEN is_return = 1 AND grand_total > 0 THEN -1 ELSE 1 END AS v FROM inv WHERE docstatus = 1) inv
+JOIN days ON inv.ts BETWEEN days.d + INTERVAL 4 HOUR AND days.d + INTERVAL 28 HOUR
+WHERE inv.pos_profile IS NULL OR inv.pos_profile NOT IN (SELECT p FROM br WHERE disabled = 0)
+GROUP BY inv.pos_profile, days.d
+"""
