@@ -67,6 +67,13 @@ def test_words_are_encoded_again_once_forgotten(monkeypatch, tokenizer):
     assert [words.text(text).tolist() for _ in range(2)] == [Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids] * 2
 
 
+@pytest.mark.parametrize("text", [
+    "The END. Of it, (so) A.B. x.. y., , . 1. é. É.", "a <|EndOfText|> B", "A<|endoftext|>B <|ENDOFTEXT|>. x", "A\u030a a\u030a. \u212a K",
+])
+def test_words_keep_the_ids_of_the_whole_text(tokenizer, text):
+    assert token_files.WordIds(tokenizer).text(text).tolist() == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+
+
 def _divergence(rows, least, top):
     counts, documents, groups, out = defaultdict(Counter), defaultdict(Counter), set(), []
     for _, text, lang, source in rows:

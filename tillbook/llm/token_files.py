@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -50,30 +51,44 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
-# A mark between a letter and white space is a token of its own, so words with and
-# without one need to be encoded once only.
-SENTENCE_MARK = re.compile(rb"(?<=[a-z])[.,](?=\s)")
-
-
 class WordIds(dict):
     """The ids of words, as bytes of 32-bit numbers, encoded when first met."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Where a word of small letters reaches the model as it is, the model alone is much faster.
+        letters, splitter = string.ascii_lowercase, self.tokenizer.pre_tokenizer
+        kept = letters if normalizer is None else normalizer.normalize_str(letters)
+        pieces = [kept] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(kept)]
+        self.letters_stay = pieces == [letters] and not any(m.isalpha() for m in self.marks)
+        self.model = self.tokenizer.model
 
     def text(self, text: str | None) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._part, text_parts(text))), "<u4")
 
     def _part(self, text: str) -> bytes:
-        words = SENTENCE_MARK.sub(b" \\g<0>", text.encode()).split()
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if len(self) + len(new) > REMEMBERED_WORDS:
+        data = text.encode()
+        low = data.lower() if self.ignores_case else data
+        if any(m in low for m in self.marks):  # their case matters
+            low = data
+        return b"".join([self[w] for w in low.split()])
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the mark is a token of its own
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif self.letters_stay and word.isalpha() and word.islower():
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+        else:
+            found = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0]
+            ids = array("I", found.ids).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
-            new = list(dict.fromkeys(words))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
-        return b"".join([self[w] for w in words])
+        self[word] = ids
+        return ids
 
 
 _WORDS: dict[str, WordIds] = {}
