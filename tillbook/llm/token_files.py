@@ -166,7 +166,9 @@ def write_ids(docs: DataFrame, folder: str, path: str, id_col: str = "doc_id", t
     coded = materialize(docs.select(F.col(id_col).alias("id"), frames(text_col).alias("_")).select("id", "_.*"), "id-frames")
     # Ids travel as text: pandas would turn whole numbers with nulls into floats.
     kind = coded.schema["id"].dataType.simpleString()
-    ordered = coded.repartitionByRange("id", "frame").sortWithinPartitions("id", "frame").withColumn("id", F.col("id").cast("string"))
+    # Rows with equal ids go by a hash: Spark samples these columns on the driver, and frames are large.
+    order = ["id", F.xxhash64("frame")]
+    ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.col("id").cast("string"))
     rows = materialize(
         ordered.mapInPandas(write, "id string, part int, file string, offset long, length long, n_tokens long, before long"), "id-files"
     )
