@@ -15,6 +15,7 @@ from tests.golden import INVOICES, golden_sources
 from tillbook import jobs, schemas
 from tillbook.plans import daily
 from tillbook.sources import read_sources
+from tillbook.sources.batches import finished
 from tillbook.streaming.residual_groups import apply_versions, read_totals, start_residual_groups_stream
 
 FROM, TO = "2026-01-01", "2026-03-31"
@@ -55,6 +56,8 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
     for part, target in files[:2]:
         os.rename(part, target)
     _run_stream(spark, incoming, src, out)
+    # Both files are joined to the payments at once.
+    assert finished(spark, os.path.join(out, "totals")) == ["0000000000"]
     early = read_totals(spark, os.path.join(out, "totals")).count()
 
     os.rename(*files[2])

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import money
+from tillbook.session import spread
 from tillbook.sources.tables import Sources
 
 
@@ -54,3 +55,76 @@ def entries_by_mode(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) ->
         .groupBy(*keys, "invoice", F.col("entry_mode").alias("mode"))
         .agg(money(F.sum("allocated_amount")).alias("amount"))
     )
+
+
+# -- what was paid, kept with the invoice -------------------------------------
+# An invoice has a handful of payment rows and allocations.  Held in arrays beside
+# it, they are shuffled once, and the rules that read them need no further join.
+
+def _of(rows: DataFrame, key: str, invoices: DataFrame, whole: bool) -> DataFrame:
+    if whole:
+        return rows
+    names = invoices.select(F.col("name").alias("_scoped"))
+    return rows.join(names, rows[key] == names["_scoped"], "left_semi")
+
+
+def with_payments(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
+    """``invoices`` with ``payments``: their payment rows of any parent type, each once.
+
+    ``whole`` says that most invoices are among them; else only their own
+    payment rows are shuffled, which reads ``invoices`` twice."""
+    modes = src.modes()
+    p = spread(_of(src.payment_rows(), "parent", invoices, whole), "parent").distinct()
+    p = p.join(modes, p["mode_of_payment"] == modes["mode"], "left")
+    till = (F.col("parenttype") == "Sales Invoice") & (F.col("parentfield") == "payments")
+    row = F.struct(
+        F.col("name").alias("row"), F.coalesce(till, F.lit(False)).alias("till"), F.col("mode_of_payment").alias("mode"),
+        F.coalesce(F.col("type") == "Cash", F.lit(False)).alias("cash"), "amount",
+    )
+    p = p.groupBy(F.col("parent").alias("_paid_on")).agg(F.collect_list(row).alias("payments"))
+    return invoices.join(p, invoices["name"] == p["_paid_on"], "left").drop("_paid_on")
+
+
+def with_allocations(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
+    """``invoices`` with ``allocations``: the allocations of submitted entries to them,
+    whenever paid.  ``warehouse`` is that of the sales order named as the
+    advance's voucher.  For ``whole``, see :func:`with_payments`."""
+    r = _of(src.references().where(F.col("reference_doctype") == "Sales Invoice"), "reference_name", invoices, whole)
+    orders = src.sales_order.select(F.col("name").alias("advance_voucher_no"), F.col("set_warehouse").alias("warehouse"))
+    # Few allocations name an order; the others need not be shuffled to meet it.
+    named = F.coalesce((F.col("advance_voucher_type") == "Sales Order") & F.col("advance_voucher_no").isNotNull(), F.lit(False))
+    kept = ["reference", "entry", "reference_name", "allocated_amount", "advance_voucher_no"]
+    advances = r.where(named).join(orders, "advance_voucher_no", "left").select(*kept, "warehouse")
+    r = r.where(~named).select(*kept, F.lit(None).cast("string").alias("warehouse")).unionByName(advances)
+    modes = src.modes()
+    r = src.with_entries(r)
+    r = r.join(modes, r["entry_mode"] == modes["mode"], "left")
+    row = F.struct(
+        "reference", "entry", "entry_modified", F.col("entry_mode").alias("mode"),
+        F.coalesce(F.col("type") == "Cash", F.lit(False)).alias("cash"), F.col("allocated_amount").alias("amount"),
+        F.col("advance_voucher_no").alias("order"), "warehouse",
+    )
+    r = spread(r, "reference_name").groupBy(F.col("reference_name").alias("_allocated_to")).agg(F.collect_list(row).alias("allocations"))
+    return invoices.join(r, invoices["name"] == r["_allocated_to"], "left").drop("_allocated_to")
+
+
+def with_money(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
+    """``invoices`` with ``payments`` and ``allocations``, unless they have them already."""
+    if "payments" not in invoices.columns:
+        invoices = with_payments(src, invoices, whole)
+    return invoices if "allocations" in invoices.columns else with_allocations(src, invoices, whole)
+
+
+def total(rows: Column) -> Column:
+    """The sum of ``amount`` over an array; 0 when it is empty or NULL."""
+    start = F.lit(0).cast("decimal(28,2)")
+    add = lambda sum_, row: (sum_ + F.coalesce(row["amount"], F.lit(0))).cast("decimal(28,2)")
+    return money(F.coalesce(F.aggregate(rows, start, add), start))
+
+
+def by_mode(rows: Column) -> Column:
+    """``mode`` and ``amount`` for each mode in an array, NULL being one more."""
+    modes = F.array_distinct(F.transform(rows, lambda r: r["mode"]))
+    return F.transform(modes, lambda m: F.struct(
+        m.alias("mode"), total(F.filter(rows, lambda r: r["mode"].eqNullSafe(m))).alias("amount")
+    ))

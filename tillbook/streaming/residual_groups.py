@@ -3,7 +3,7 @@ invoice versions stream in.
 
 Each micro-batch is valued with the residual rules into contribution rows of
 (invoice, branch, business day, group label), which are stored in a folder of its
-own.  So a micro-batch costs what it holds, and a replayed one changes nothing.
+own, so a replayed micro-batch changes nothing.
 Totals are the sum of every invoice's newest contribution: a draft that is submitted,
 a submitted invoice that is cancelled, or a version arriving months late all revise
 the right past days.  Nothing expires.
@@ -75,19 +75,21 @@ def start_residual_groups_stream(
     from_date="2026-01-01",
     to_date="2026-03-31",
     cfg: Settings = DEFAULT_SETTINGS,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     file_glob: str = "*.parquet",
 ):
     """Start the stream over the invoice files matching ``file_glob`` in the
-    folder ``invoice_path`` (read in file order, ``max_files_per_trigger``
-    at a time) and return the query.  ``src`` supplies the payment and mode
-    tables.  Versions may arrive in any order and at any distance."""
-    stream = (
-        spark.readStream.schema(schemas.SALES_INVOICE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(invoice_path)
-    )
+    folder ``invoice_path`` (read in file order) and return the query.  ``src``
+    supplies the payment and mode tables.  Versions may arrive in any order and
+    at any distance.
+
+    Every micro-batch is joined to the whole payment table, so all files that
+    have arrived since the last run make one, unless ``max_files_per_trigger``
+    sets a limit."""
+    files = spark.readStream.schema(schemas.SALES_INVOICE).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        files = files.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = files.parquet(invoice_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         apply_versions(src, batch, totals_root, f"{batch_id:010d}", from_date, to_date, cfg)
