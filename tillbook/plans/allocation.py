@@ -16,7 +16,7 @@ produce the report for every branch and day at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from tillbook.functions.rules import (
 )
 from tillbook.operators import advances as A
 from tillbook.operators.scope import business_day_range, candidate_versions, one_branch, submitted_only
-from tillbook.operators.tenders import pos_by_mode, scoped_invoice_references
+from tillbook.operators.tenders import by_mode, pos_by_mode, scoped_invoice_references, total, with_money
 from tillbook.plans import tree as T
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources
@@ -92,13 +92,18 @@ def invoice_balances(scope: DataFrame, tenders: DataFrame, keys: Sequence[str] =
         F.sum(F.when(F.col("kind") == "advance", F.col("amount"))).alias("advance_sum"),
     )
     inv = scope.select(*keys, F.col("name").alias("invoice"), "customer", "is_return", "grand_total", "change_amount")
-    b = inv.join(sums, [*keys, "invoice"], "left")
+    return with_balance(inv.join(sums, [*keys, "invoice"], "left"), cfg)
+
+
+def with_balance(invoices: DataFrame, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Net cash, credit balance, return sign and channel of invoices from their
+    ``cash``, ``tender_sum`` and ``advance_sum``."""
     cash = nz("cash")
     net = F.when(
         (F.col("is_return") == 0) & (cash > 0) & F.col("change_amount").isNotNull() & (F.col("change_amount") != 0),
         F.greatest(cash - F.col("change_amount"), zero()),
     ).otherwise(cash)
-    b = b.select(
+    b = invoices.select(
         "*",
         money(cash).alias("cash_amount"),
         money(net).alias("net_cash"),
@@ -140,37 +145,71 @@ def candidate_lines(tenders: DataFrame, balances: DataFrame, keys: Sequence[str]
     return c.withColumn("kept", F.coalesce(F.col("amount") > 0, F.lit(False)))
 
 
+def invoice_lines(
+    src: Sources, scope: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS,
+    entries: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """The lines of scoped invoices: applied advances (with their ``entry``), net
+    cash, other tenders and credit, worked out invoice by invoice from the money
+    kept with each (see :func:`tillbook.operators.tenders.with_money`)."""
+    wh = A.branch_warehouse(src).select(F.col("branch").alias("_branch"), F.col("warehouse").alias("_branch_wh"))
+    inv = with_money(src, scope)
+    inv = inv.join(wh, inv["pos_profile"] == wh["_branch"], "left")
+    refs = F.coalesce("allocations", F.array())
+    if entries is not None:
+        refs = F.filter(refs, entries)
+    applied = lambda r: F.coalesce(r["warehouse"] == F.col("_branch_wh"), F.lit(False))
+    tender = lambda r: F.struct(r["mode"].alias("mode"), r["cash"].alias("cash"), r["amount"].alias("amount"))
+    inv = inv.withColumn("_refs", refs).select(
+        *keys, F.col("name").alias("invoice"), "customer", "is_return", "grand_total", "change_amount",
+        F.filter("_refs", applied).alias("advances"),
+        F.concat(
+            F.transform(F.coalesce("payments", F.array()), tender),
+            F.transform(F.filter("_refs", lambda r: ~applied(r)), tender),
+        ).alias("tenders"),
+    )
+    others = F.filter("tenders", lambda t: ~t["cash"])
+    b = with_balance(inv.withColumns({
+        "cash": total(F.filter("tenders", lambda t: t["cash"])), "tender_sum": total(others), "advance_sum": total(F.col("advances")),
+    }), cfg)
+
+    def line(kind, tail, amount, name=F.col("invoice"), invoice=F.col("invoice"), entry=F.lit(None).cast("string")):
+        return F.struct(
+            F.lit(kind).alias("kind"), allocation_label(F.col("channel"), F.col("is_return"), tail).alias("label"),
+            name.alias("name"), invoice.alias("invoice"), money(amount * F.col("sign")).alias("amount"), entry.alias("entry"),
+        )
+
+    advance = lambda r: line(
+        "advance", F.concat(F.lit("Sales Advance - "), F.coalesce(r["mode"], F.lit("None"))), r["amount"], r["order"],
+        F.lit(None).cast("string"), r["entry"],
+    )
+    kept = F.filter(by_mode(others), lambda t: t["amount"] > 0)
+    lines = F.concat(
+        F.transform("advances", advance),
+        F.transform(kept, lambda t: line("tender", F.coalesce(t["mode"], F.lit("None")), t["amount"])),
+        F.array_compact(F.array(
+            F.when(F.col("net_cash") > 0, line("cash", F.lit("Cash"), F.col("net_cash"))),
+            F.when(F.col("balance") > 0, line("credit", F.lit(cfg.credit_label), F.col("balance"))),
+        )),
+    )
+    return b.select(*keys, F.col("is_return").alias("of_return"), F.inline(lines))
+
+
 def collection_lines(
-    src: Sources, scope: DataFrame, advances: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS, entries: Column | None = None
+    src: Sources, scope: DataFrame, advances: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS,
+    entries: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """All lines of the allocation report: applied advances, net cash, other
     tenders, credit and open advances, repeats kept.
 
     ``advances`` are order advances (``order_advances``) carrying ``keys``.
-    ``entries``, if given, says which allocations to scoped invoices count.
+    ``entries``, if given, tells which of an invoice's ``allocations`` count.
     ``of_return`` tells the lines of returns; it is NULL for open advances.
-    References, tenders and balances each feed several line kinds, so each
-    is computed once (see :func:`tillbook.session.materialize`)."""
-    refs = applied_references(src, scope, keys)
-    refs = materialize(refs if entries is None else refs.where(entries), "allocation-references")
-    tenders = materialize(invoice_tenders(src, scope, refs, keys), "allocation-tenders")
-    balances = materialize(invoice_balances(scope, tenders, keys, cfg), "allocation-balances")
-
-    adv_lines = applied_advance_lines(refs, balances, keys).select(
-        *keys, F.lit("advance").alias("kind"), "label", F.col("order").alias("name"), F.lit(None).cast("string").alias("invoice"), "amount",
-        F.col("is_return").alias("of_return"),
-    )
-    cands = candidate_lines(tenders, balances, keys, cfg).where("kept")
-    b = balances.select(*keys, "invoice", "channel", "is_return", "sign")
-    inv_lines = cands.join(b, [*keys, "invoice"], "inner").select(
-        *keys,
-        "kind",
-        allocation_label(F.col("channel"), F.col("is_return"), F.col("tail")).alias("label"),
-        F.col("invoice").alias("name"),
-        "invoice",
-        money(F.col("amount") * F.col("sign")).alias("amount"),
-        F.col("is_return").alias("of_return"),
-    )
+    All lines are stored (see :func:`tillbook.session.materialize`): the advances
+    among the invoices' lines decide which others are open."""
+    stored = materialize(invoice_lines(src, scope, keys, cfg, entries), "invoice-lines")
+    inv_lines = stored.select(*keys, *LINE_COLUMNS, "of_return")
+    refs = stored.select(*keys, "entry", (F.col("kind") == "advance").alias("is_advance"))
     one = A.one_advance_per_entry(A.distinct_advances(advances, keys), keys)
     open_ = A.open_advances(one, refs, keys)
     open_lines = open_.select(
@@ -182,7 +221,7 @@ def collection_lines(
         money(F.col("amount")).alias("amount"),
         F.lit(None).cast("int").alias("of_return"),
     )
-    return adv_lines.unionByName(inv_lines).unionByName(open_lines)
+    return inv_lines.unionByName(materialize(open_lines, "open-advance-lines"))
 
 
 def allocation_groups(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -207,5 +246,5 @@ def single_branch_advances(src: Sources, from_date, to_date, branch) -> DataFram
 def report_allocation(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True) -> DataFrame:
     """One-branch collections tree over 04:00 business days."""
     scope = materialize(allocation_scope(src, from_date, to_date, branch, cfg), "allocation-scope")
-    lines = materialize(collection_lines(src, scope, single_branch_advances(src, from_date, to_date, branch), (), cfg), "allocation-lines")
+    lines = collection_lines(src, scope, single_branch_advances(src, from_date, to_date, branch), (), cfg)
     return allocation_tree(lines, cfg, ordered)

@@ -24,7 +24,7 @@ from tillbook.functions.rules import (
     strict_channel,
 )
 from tillbook.operators.scope import business_day_range, candidate_versions, one_branch, submitted_only
-from tillbook.operators.tenders import entries_by_mode, pos_by_mode
+from tillbook.operators.tenders import by_mode, with_money
 from tillbook.plans import tree as T
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources
@@ -43,10 +43,13 @@ def precedence_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, b
 def invoice_dual_tenders(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every (till mode, entry mode) pair of each scoped invoice; a side with
     no rows contributes one NULL row."""
-    pos = pos_by_mode(src, scope, keys).select(*keys, "invoice", F.col("mode").alias("pos_mode"), F.col("amount").alias("pos_amount"))
-    ent = entries_by_mode(src, scope, keys).select(*keys, "invoice", F.col("mode").alias("entry_mode"), F.col("amount").alias("entry_amount"))
-    inv = scope.select(*keys, F.col("name").alias("invoice"), "customer", "is_return", "grand_total", "change")
-    return inv.join(pos, [*keys, "invoice"], "left").join(ent, [*keys, "invoice"], "left")
+    both = with_money(src, scope).withColumn("_pos", F.explode_outer(by_mode(F.col("payments"))))
+    both = both.withColumn("_entry", F.explode_outer(by_mode(F.col("allocations"))))
+    return both.select(
+        *keys, F.col("name").alias("invoice"), "customer", "is_return", "grand_total", "change",
+        F.col("_pos.mode").alias("pos_mode"), F.col("_pos.amount").alias("pos_amount"),
+        F.col("_entry.mode").alias("entry_mode"), F.col("_entry.amount").alias("entry_amount"),
+    )
 
 
 def precedence_amounts(src: Sources, dual: DataFrame, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import allocation_is_return, money, nz
 from tillbook.operators.ordering import positions
-from tillbook.operators.scope import date_grid
+from tillbook.operators.scope import date_grid, explode_business_days
 from tillbook.plans import allocation as AL
 from tillbook.plans import daily as D
 from tillbook.plans import precedence as PR
@@ -83,12 +83,13 @@ def branch_day_receipts(src: Sources, from_date=D.DEFAULT_FROM, to_date=D.DEFAUL
     enabled = src.profiles().where(F.col("disabled") == 0).select(F.col("branch").alias("pos_profile"))
     days = date_grid(enabled, from_date, to_date)
 
-    lines = materialize(D.allocation_lines_by_day(src, from_date, to_date, cfg), "allocation-lines-by-day")
+    invoices = D.stored_money(src, from_date, to_date)
+    lines = D.allocation_lines_by_day(src, from_date, to_date, cfg, invoices)
     is_return = allocation_is_return(F.col("label")).alias("is_return")
     details = lines.select(*D.KEYS, F.col("label").alias("group_label"), "name", "invoice", "amount", is_return)
     allocation = _tree(AL.allocation_groups(lines, D.KEYS), details, days, "allocation", cfg)
 
-    scope = materialize(D.branch_scope_by_day(src, from_date, to_date, cfg.precedence_cutoff), "precedence-scope-by-day")
+    scope = explode_business_days(invoices, from_date, to_date, cfg.precedence_cutoff)
     rows = materialize(PR.precedence_rows(src, scope, D.KEYS, cfg), "precedence-rows-by-day")
     groups = materialize(PR.precedence_groups(rows, D.KEYS), "precedence-groups-by-day")
     precedence = _tree(groups, PR.precedence_details(rows, groups, D.KEYS, cfg), days, "precedence", cfg)
