@@ -21,6 +21,7 @@ from tillbook import schemas
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.operators import advances as A
 from tillbook.operators.scope import as_date, date_grid, explode_business_days
+from tillbook.operators.tenders import with_money
 from tillbook.plans import allocation as AL
 from tillbook.plans import daily as D
 from tillbook.plans import tree as TR
@@ -67,7 +68,8 @@ def touched_days(src: Sources, invoices: DataFrame, entries: DataFrame, from_dat
 def closing_figures(src: Sources, days: DataFrame, from_date, to_date, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The closing figures of ``days`` alone, which lie in the range given."""
     keys = list(D.KEYS)
-    scope = materialize(D.branch_scope_by_day(src, from_date, to_date, cfg.allocation_cutoff).join(days, keys, "left_semi"), "touched-invoices")
+    invoices = with_money(src, D.branch_invoices(src, from_date, to_date), whole=True)
+    scope = explode_business_days(invoices, from_date, to_date, cfg.allocation_cutoff).join(days, keys, "left_semi")
     advances = A.order_advances(src, from_date, to_date, all_branches=True).join(days, keys, "left_semi")
     groups = AL.allocation_groups(AL.collection_lines(src, scope, advances, D.KEYS, cfg), D.KEYS)
     return days.join(TR.summary_figures(groups, "allocation", D.KEYS, cfg), keys, "left").fillna(0).select(*keys, *FIGURES)
