@@ -17,10 +17,10 @@ from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money
 from tillbook.operators import advances as A
 from tillbook.operators.scope import candidate_versions, date_grid, explode_business_days
+from tillbook.operators.tenders import with_money
 from tillbook.plans import allocation as AL
 from tillbook.plans import daily as D
 from tillbook.plans import tree as T
-from tillbook.session import materialize
 from tillbook.sources.tables import Sources, with_posting
 
 KEYS = (*D.KEYS, "edition")
@@ -46,7 +46,9 @@ def both_editions(src: Sources, from_date, to_date, cfg: Settings = DEFAULT_SETT
     following = F.lead("modified").over(Window.partitionBy("name").orderBy("modified"))
     versions = src.sales_invoice.join(names, "name", "left_semi").withColumn("replaced", following).where(wanted)
     branches = src.profiles().select(F.col("branch").alias("pos_profile"))
-    days = explode_business_days(with_posting(versions.join(branches, "pos_profile", "left_semi"), "modified", "replaced"), from_date, to_date, cfg.allocation_cutoff)
+    versions = with_posting(versions.join(branches, "pos_profile", "left_semi"), "modified", "replaced")
+    versions = with_money(src, versions.select(*D.INVOICE_COLUMNS, "modified", "replaced"), whole=True)
+    days = explode_business_days(versions, from_date, to_date, cfg.allocation_cutoff)
     end = reported_at(cfg.allocation_cutoff)
     seen = (F.col("modified") <= end) & (F.col("replaced").isNull() | (F.col("replaced") > end))
     editions = F.array_compact(F.array(F.when(F.col("replaced").isNull(), F.lit(NOW)), F.when(seen, F.lit(REPORTED))))
@@ -56,12 +58,13 @@ def both_editions(src: Sources, from_date, to_date, cfg: Settings = DEFAULT_SETT
 def closing_revisions(src: Sources, from_date=D.DEFAULT_FROM, to_date=D.DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each closing figure as of now minus the figure as reported, per enabled
     branch and business day."""
-    scope = materialize(both_editions(src, from_date, to_date, cfg), "both-editions")
+    scope = both_editions(src, from_date, to_date, cfg)
     arrived = F.col("entry_modified") <= reported_at(cfg.allocation_cutoff)
     advances = A.order_advances(src, from_date, to_date, all_branches=True)
     editions = F.array_compact(F.array(F.lit(NOW), F.when(arrived, F.lit(REPORTED))))
     advances = advances.withColumn("edition", F.explode(editions))
-    lines = AL.collection_lines(src, scope, advances, KEYS, cfg, entries=(F.col("edition") == NOW) | arrived)
+    counted = lambda r: (F.col("edition") == NOW) | (r["entry_modified"] <= reported_at(cfg.allocation_cutoff))
+    lines = AL.collection_lines(src, scope, advances, KEYS, cfg, entries=counted)
     figures = T.summary_figures(AL.allocation_groups(lines, KEYS), "allocation", KEYS, cfg)
     sign = F.when(F.col("edition") == NOW, 1).otherwise(-1)
     changes = figures.groupBy(*D.KEYS).agg(*[F.sum(F.col(c) * sign).alias(c) for c in FIGURES])
