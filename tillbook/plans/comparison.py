@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money
 from tillbook.operators.scope import candidate_versions, date_grid, explode_business_days, pos_invoices_only, submitted_only
+from tillbook.operators.tenders import with_money
 from tillbook.plans import allocation as AL
 from tillbook.plans import daily as D
 from tillbook.plans import ledgers as L
@@ -63,12 +64,14 @@ def reports_side_by_side(src: Sources, from_date=D.DEFAULT_FROM, to_date=D.DEFAU
     src = selected(src, branches, from_date, to_date)
     invoices = submitted_only(src.invoices())
 
-    def days(cutoff: str) -> DataFrame:
-        return explode_business_days(invoices, from_date, to_date, cutoff)
+    paid = materialize(with_money(src, invoices.select(*D.INVOICE_COLUMNS), whole=True), "compared-money")
+
+    def days(cutoff: str, rows: DataFrame = paid) -> DataFrame:
+        return explode_business_days(rows, from_date, to_date, cutoff)
 
     calendar = invoices.withColumn("business_date", F.col("posting_date"))
     groups = {
-        "allocation": D.allocation_by_branch_day(src, from_date, to_date, cfg),
+        "allocation": AL.allocation_groups(D.allocation_lines_by_day(src, from_date, to_date, cfg, paid), D.KEYS),
         "precedence": PR.precedence_groups(PR.precedence_rows(src, days(cfg.precedence_cutoff), D.KEYS, cfg), D.KEYS),
         "residual": RS.residual_groups(RS.residual_rows(src, days(cfg.residual_cutoff), D.KEYS, cfg), D.KEYS),
     }
@@ -78,7 +81,7 @@ def reports_side_by_side(src: Sources, from_date=D.DEFAULT_FROM, to_date=D.DEFAU
         "*", *[F.lit(None).cast("decimal(18,2)").alias(c) for c in FIGURES[1:]]
     )
     figures["ledger_basic"] = _ledger(L.ledger_cash_card(src, calendar, cfg))
-    figures["ledger_branch"] = _ledger(L.ledger_branch_rows(src, days(cfg.ledger_cutoff), ("business_date",), cfg))
+    figures["ledger_branch"] = _ledger(L.ledger_branch_rows(src, days(cfg.ledger_cutoff, invoices), ("business_date",), cfg))
 
     found = None
     for report in REPORTS:
