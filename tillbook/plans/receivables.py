@@ -13,6 +13,7 @@ from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money
 from tillbook.operators import advances as A
 from tillbook.operators.scope import as_date, business_day_range, candidate_versions, many_branches, parse_branches, submitted_only
+from tillbook.operators.tenders import with_money
 from tillbook.plans import allocation as AL
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources, current_versions
@@ -23,11 +24,14 @@ NO_BRANCH = "\n"
 
 def pooled_scope(src: Sources, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Submitted invoices of the listed branches (none listed: all) over 04:00
-    business days.  Invoices without a branch count as one more branch."""
+    business days.  Invoices without a branch count as one more branch.  Those of all
+    branches come with the money paid on them."""
     wanted = candidate_versions(parse_branches(branches) or None, from_date, to_date, extra_days=1)
     inv = many_branches(submitted_only(src.invoices(wanted)), branches)
     inv = inv.withColumn("pos_profile", F.coalesce("pos_profile", F.lit(NO_BRANCH)))
-    return business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
+    inv = business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
+    inv = inv.select("name", "customer", "pos_profile", "posting_date", "is_return", "grand_total", "change_amount")
+    return inv if parse_branches(branches) else with_money(src, inv, whole=True)
 
 
 def pooled_lines(src: Sources, scope: DataFrame, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -42,7 +46,7 @@ def report_allocation_many_branches(
 ) -> DataFrame:
     """One collections tree over the lines of many branches."""
     scope = materialize(pooled_scope(src, from_date, to_date, branches, cfg), "pooled-scope")
-    lines = materialize(pooled_lines(src, scope, from_date, to_date, branches, cfg), "pooled-lines")
+    lines = pooled_lines(src, scope, from_date, to_date, branches, cfg)
     return AL.allocation_tree(lines, cfg, ordered)
 
 
