@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions.rules import posting_ts
+from tillbook.session import spread
 from tillbook.sources.batches import BATCH, read_batches, write_batch
 from tillbook.sources.tables import current_versions
 
@@ -63,7 +64,7 @@ def load_invoice_payments(payments: DataFrame, invoices: DataFrame, out_dir: str
     when its parent names no invoice in any version) and
     ``quarantine/invoice_payment`` (the orphans)."""
     names = invoices.select(F.col("name").alias("_invoice")).distinct()
-    p = payments.repartition("parent").distinct()
+    p = spread(payments, "parent").distinct()
     p = p.join(names, p["parent"] == names["_invoice"], "left")
     p = p.withColumn("orphan", F.col("_invoice").isNull()).drop("_invoice")
     cols = ["name", "parent", "parenttype", "parentfield", "idx", "mode_of_payment", "amount", "orphan"]
