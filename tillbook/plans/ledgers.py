@@ -125,9 +125,7 @@ def branch_payment_facts(src: Sources, scope: DataFrame, keys=(), cfg: Settings
     (a row whose mode starts with 'Cash') and ``known`` (a row in any
     branch's known mode)."""
     spark = scope.sparkSession
-    p = scoped_payments(src, scope.select(*keys, "name", "pos_profile"), keys)
-    branch = scope.select(*keys, F.col("name").alias("invoice"), F.col("pos_profile").alias("branch"))
-    p = p.join(branch, [*keys, "invoice"], "inner")
+    p = scoped_payments(src, scope.withColumn("branch", F.col("pos_profile")), [*keys, "branch"])
     mm = branch_mode_map(spark, cfg)
     p = p.join(mm, (p["branch"] == mm["map_branch"]) & (p["mode_of_payment"] == mm["map_mode"]), "left")
     return p.groupBy(*keys, "invoice").agg(
