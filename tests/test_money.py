@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.golden import golden_sources
 from tests.test_plans import _plan, whole_plans
-from tillbook.operators.tenders import by_mode, total
+from tillbook.operators.tenders import INVOICE_COLUMNS, by_mode, invoices_with_money, total, with_money
 from tillbook.plans import daily, ledgers, receivables
-from tillbook.session import spread
+from tillbook.session import TASK_ROWS, spread
 
 RANGE = ("2026-01-01", "2026-03-31")
 
@@ -46,6 +46,36 @@ def test_spread_keeps_small_partitions_apart(spark):
     assert spread(spark.range(100), "id").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_spread_takes_more_partitions_for_more_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread(spark.range(100), "id", rows=(least + 1) * TASK_ROWS + 1).rdd.getNumPartitions() == least + 2
+
+
+def _ordered(df):
+    kept = [F.sort_array(c).alias(c) if c in ("payments", "allocations") else F.col(c) for c in df.columns]
+    return sorted(df.select(kept).collect(), key=lambda r: r["name"])
+
+
+def test_invoices_gathered_with_their_money_equal_joined_ones(spark):
+    src = golden_sources(spark)
+    # Copies of rows, as some deliveries have them.
+    src.invoice_payment = src.invoice_payment.union(src.invoice_payment)
+    src.sales_invoice = src.sales_invoice.union(src.sales_invoice)
+    joined = with_money(src, src.invoices().select(*INVOICE_COLUMNS), whole=True)
+    joined = joined.withColumns({c: F.coalesce(c, F.array()) for c in ("payments", "allocations")})
+    found = _ordered(invoices_with_money(src).select(joined.columns))
+    assert found and any(r.payments for r in found) and any(r.allocations for r in found)
+    assert found == _ordered(joined)
+
+
+@pytest.mark.parametrize("job", [
+    lambda src: receivables.pooled_scope(src, *RANGE),
+])
+def test_money_is_gathered_without_grouping_it_first(spark, whole_plans, job):
+    """Each grouping and join would hold one more sorted table in the same task."""
+    assert "collect_list" not in "".join(x for x in _plan(job(golden_sources(spark))).splitlines() if "Aggregate" in x)
+
+
 def test_sums_by_mode_keep_missing_modes_apart(spark):
     rows = "array<struct<mode string, amount decimal(18,2)>>"
     df = spark.sql(f"SELECT from_json('[{{\"mode\":\"A\",\"amount\":1}},{{\"amount\":2}},{{\"mode\":\"A\",\"amount\":3}}]', '{rows}') AS r")

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import money
 from tillbook.session import spread
-from tillbook.sources.tables import Sources
+from tillbook.sources.tables import Sources, with_posting
+
+# What the rules that go by tender need to know of an invoice.
+INVOICE_COLUMNS = [
+    "name", "customer", "pos_profile", "posting_date", "posting_ts", "is_return", "grand_total", "paid", "change", "change_amount",
+]
 
 
 def scoped_payments(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -68,28 +73,33 @@ def _of(rows: DataFrame, key: str, invoices: DataFrame, whole: bool) -> DataFram
     return rows.join(names, rows[key] == names["_scoped"], "left_semi")
 
 
-def with_payments(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
-    """``invoices`` with ``payments``: their payment rows of any parent type, each once.
-
-    ``whole`` says that most invoices are among them; else only their own
-    payment rows are shuffled, which reads ``invoices`` twice."""
+def _payments(src: Sources, rows: DataFrame) -> DataFrame:
+    """Payment rows as ``parent`` and a struct ``payment``."""
     modes = src.modes()
-    p = spread(_of(src.payment_rows(), "parent", invoices, whole), "parent").distinct()
-    p = p.join(modes, p["mode_of_payment"] == modes["mode"], "left")
     till = (F.col("parenttype") == "Sales Invoice") & (F.col("parentfield") == "payments")
     row = F.struct(
         F.col("name").alias("row"), F.coalesce(till, F.lit(False)).alias("till"), F.col("mode_of_payment").alias("mode"),
         F.coalesce(F.col("type") == "Cash", F.lit(False)).alias("cash"), "amount",
     )
-    p = p.groupBy(F.col("parent").alias("_paid_on")).agg(F.collect_list(row).alias("payments"))
+    return rows.join(modes, rows["mode_of_payment"] == modes["mode"], "left").select("parent", row.alias("payment"))
+
+
+def with_payments(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
+    """``invoices`` with ``payments``: their payment rows of any parent type, each once.
+
+    ``whole`` says that most invoices are among them; else only their own
+    payment rows are shuffled, which reads ``invoices`` twice."""
+    p = _payments(src, spread(_of(src.payment_rows(), "parent", invoices, whole), "parent").distinct())
+    p = p.groupBy(F.col("parent").alias("_paid_on")).agg(F.collect_list("payment").alias("payments"))
     return invoices.join(p, invoices["name"] == p["_paid_on"], "left").drop("_paid_on")
 
 
-def with_allocations(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
-    """``invoices`` with ``allocations``: the allocations of submitted entries to them,
-    whenever paid.  ``warehouse`` is that of the sales order named as the
-    advance's voucher.  For ``whole``, see :func:`with_payments`."""
-    r = _of(src.references().where(F.col("reference_doctype") == "Sales Invoice"), "reference_name", invoices, whole)
+def _invoice_references(src: Sources) -> DataFrame:
+    return src.references().where(F.col("reference_doctype") == "Sales Invoice")
+
+
+def _allocations(src: Sources, r: DataFrame) -> DataFrame:
+    """Allocations of submitted entries as ``reference_name`` and a struct ``allocation``."""
     orders = src.sales_order.select(F.col("name").alias("advance_voucher_no"), F.col("set_warehouse").alias("warehouse"))
     # Few allocations name an order; the others need not be shuffled to meet it.
     named = F.coalesce((F.col("advance_voucher_type") == "Sales Order") & F.col("advance_voucher_no").isNotNull(), F.lit(False))
@@ -104,7 +114,15 @@ def with_allocations(src: Sources, invoices: DataFrame, whole: bool = False) ->
         F.coalesce(F.col("type") == "Cash", F.lit(False)).alias("cash"), F.col("allocated_amount").alias("amount"),
         F.col("advance_voucher_no").alias("order"), "warehouse",
     )
-    r = spread(r, "reference_name").groupBy(F.col("reference_name").alias("_allocated_to")).agg(F.collect_list(row).alias("allocations"))
+    return r.select("reference_name", row.alias("allocation"))
+
+
+def with_allocations(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFrame:
+    """``invoices`` with ``allocations``: the allocations of submitted entries to them,
+    whenever paid.  ``warehouse`` is that of the sales order named as the
+    advance's voucher.  For ``whole``, see :func:`with_payments`."""
+    r = _allocations(src, _of(_invoice_references(src), "reference_name", invoices, whole))
+    r = spread(r, "reference_name").groupBy(F.col("reference_name").alias("_allocated_to")).agg(F.collect_list("allocation").alias("allocations"))
     return invoices.join(r, invoices["name"] == r["_allocated_to"], "left").drop("_allocated_to")
 
 
@@ -115,6 +133,33 @@ def with_money(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFr
     return invoices if "allocations" in invoices.columns else with_allocations(src, invoices, whole)
 
 
+def invoices_with_money(src: Sources, allocations: bool = True) -> DataFrame:
+    """All current invoices, in any state, with ``payments`` and, if wanted, ``allocations``.
+
+    Invoice versions, payment rows and allocations are stacked and sorted by invoice
+    together.  So each table is shuffled once, and a task holds one sorted table
+    instead of one for every join and grouping.  For reports over most invoices; a few
+    are cheaper to select first (:func:`with_money`)."""
+    tables = [src.sales_invoice, src.invoice_payment]
+    versions = with_posting(src.sales_invoice, "modified")
+    rows = versions.select("name", "modified", F.struct("docstatus", *INVOICE_COLUMNS[1:]).alias("invoice"))
+    paid = _payments(src, src.payment_rows()).withColumnRenamed("parent", "name")
+    rows = rows.unionByName(paid, allowMissingColumns=True)
+    if allocations:
+        tables.append(src.payment_reference)
+        given = _allocations(src, _invoice_references(src)).withColumnRenamed("reference_name", "name")
+        rows = rows.unionByName(given, allowMissingColumns=True)
+    rows = spread(rows, "name", rows=sum(t.count() for t in tables))
+    newest = Window.partitionBy("name").orderBy(F.col("invoice").isNull(), F.col("modified").desc())
+    every = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies of a payment row are equal, so the set holds each once.
+    money_ = {"payments": F.collect_set("payment").over(every)}
+    if allocations:
+        money_["allocations"] = F.collect_list("allocation").over(every)
+    rows = rows.withColumns({"_version_rank": F.row_number().over(newest), **money_})
+    return rows.where((F.col("_version_rank") == 1) & F.col("invoice").isNotNull()).select("name", "invoice.*", *money_)
+
+
 def total(rows: Column) -> Column:
     """The sum of ``amount`` over an array; 0 when it is empty or NULL."""
     start = F.lit(0).cast("decimal(28,2)")

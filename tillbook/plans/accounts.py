@@ -17,7 +17,7 @@ from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money, nz, return_sign, zero
 from tillbook.operators import advances as A
 from tillbook.operators.scope import as_date, candidate_versions, date_grid, explode_business_days, submitted_only
-from tillbook.operators.tenders import with_money
+from tillbook.operators.tenders import INVOICE_COLUMNS, invoices_with_money
 from tillbook.plans import allocation as AL
 from tillbook.plans import daily as D
 from tillbook.plans import receivables as RV
@@ -222,10 +222,10 @@ def closing_reconciliation(src: Sources, from_date=D.DEFAULT_FROM, to_date=D.DEF
     ``no_closing`` takes out sales under branches that are disabled, unknown or
     missing, which no closing shows."""
     enabled = src.profiles().where(F.col("disabled") == 0).select(F.col("branch").alias("pos_profile"))
-    invoices = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
+    invoices = submitted_only(invoices_with_money(src))
     closed = enabled.select(F.col("pos_profile").alias("_enabled"))
     invoices = invoices.join(closed, invoices["pos_profile"] == closed["_enabled"], "left").withColumn("closed", F.col("_enabled").isNotNull())
-    invoices = with_money(src, invoices.select(*D.INVOICE_COLUMNS, "closed"), whole=True)
+    invoices = invoices.select(*INVOICE_COLUMNS, "closed", "payments", "allocations")
     scope = materialize(explode_business_days(invoices, from_date, to_date, cfg.allocation_cutoff), "all-invoices-by-day")
     advances = A.order_advances(src, from_date, to_date, all_branches=True).join(enabled, "pos_profile", "left_semi")
     lines = AL.collection_lines(src, scope.where("closed"), advances, D.KEYS, cfg)

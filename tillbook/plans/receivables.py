@@ -13,7 +13,7 @@ from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money
 from tillbook.operators import advances as A
 from tillbook.operators.scope import as_date, business_day_range, candidate_versions, many_branches, parse_branches, submitted_only
-from tillbook.operators.tenders import with_money
+from tillbook.operators.tenders import invoices_with_money
 from tillbook.plans import allocation as AL
 from tillbook.session import materialize
 from tillbook.sources.tables import Sources, current_versions
@@ -26,12 +26,13 @@ def pooled_scope(src: Sources, from_date, to_date, branches=None, cfg: Settings
     """Submitted invoices of the listed branches (none listed: all) over 04:00
     business days.  Invoices without a branch count as one more branch.  Those of all
     branches come with the money paid on them."""
-    wanted = candidate_versions(parse_branches(branches) or None, from_date, to_date, extra_days=1)
-    inv = many_branches(submitted_only(src.invoices(wanted)), branches)
+    listed = parse_branches(branches)
+    inv = src.invoices(candidate_versions(listed, from_date, to_date, extra_days=1)) if listed else invoices_with_money(src)
+    inv = many_branches(submitted_only(inv), branches)
     inv = inv.withColumn("pos_profile", F.coalesce("pos_profile", F.lit(NO_BRANCH)))
     inv = business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
-    inv = inv.select("name", "customer", "pos_profile", "posting_date", "is_return", "grand_total", "change_amount")
-    return inv if parse_branches(branches) else with_money(src, inv, whole=True)
+    paid = [] if listed else ["payments", "allocations"]
+    return inv.select("name", "customer", "pos_profile", "posting_date", "is_return", "grand_total", "change_amount", *paid)
 
 
 def pooled_lines(src: Sources, scope: DataFrame, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
