@@ -70,6 +70,7 @@ def test_invoices_gathered_with_their_money_equal_joined_ones(spark):
 
 @pytest.mark.parametrize("job", [
     lambda src: receivables.pooled_scope(src, *RANGE),
+    lambda src: daily.allocation_lines_by_day(src, *RANGE).where("kind = 'cash'"),
 ])
 def test_money_is_gathered_without_grouping_it_first(spark, whole_plans, job):
     """Each grouping and join would hold one more sorted table in the same task."""

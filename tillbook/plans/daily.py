@@ -17,7 +17,7 @@ from tillbook.config import DEFAULT_SETTINGS, Settings
 from tillbook.functions.rules import money, zero
 from tillbook.operators import advances as A
 from tillbook.operators.scope import candidate_versions, date_grid, explode_business_days, submitted_only
-from tillbook.operators.tenders import with_money, with_payments
+from tillbook.operators.tenders import INVOICE_COLUMNS, invoices_with_money
 from tillbook.plans import allocation as AL
 from tillbook.plans import ledgers as L
 from tillbook.plans import residual as RS
@@ -29,33 +29,34 @@ from tillbook.sources.tables import Sources
 DEFAULT_FROM = "2026-01-01"
 DEFAULT_TO = "2026-03-31"
 KEYS = ("pos_profile", "business_date")
-# What the rules that go by tender need to know of an invoice.
-INVOICE_COLUMNS = [
-    "name", "customer", "pos_profile", "posting_date", "posting_ts", "is_return", "grand_total", "paid", "change", "change_amount",
-]
 GROUP_COLUMNS = ["pos_profile", "business_date", "group_label", "amount"]
 
 
 def residual_by_branch_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Residual group totals per branch value found on invoices (exactly as
     stored, NULL excluded) and 03:00 business day."""
-    inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
-    inv = inv.where(F.col("pos_profile").isNotNull())
-    scope = explode_business_days(with_payments(src, inv.select(*INVOICE_COLUMNS), whole=True), from_date, to_date, cfg.residual_cutoff)
+    inv = submitted_only(invoices_with_money(src, allocations=False)).where(F.col("pos_profile").isNotNull())
+    scope = explode_business_days(inv, from_date, to_date, cfg.residual_cutoff)
     rows = RS.residual_rows(src, scope, KEYS, cfg)
     return RS.residual_groups(rows, KEYS).select(*GROUP_COLUMNS)
 
 
+def of_branches(src: Sources, invoices: DataFrame) -> DataFrame:
+    """Submitted ones among ``invoices`` of the branches in the profile table."""
+    branches = src.profiles().select(F.col("branch").alias("pos_profile"))
+    return submitted_only(invoices).join(branches, "pos_profile", "left_semi")
+
+
 def branch_invoices(src: Sources, from_date, to_date) -> DataFrame:
     """Submitted current invoices of the branches in the profile table."""
-    inv = submitted_only(src.invoices(candidate_versions(None, from_date, to_date, extra_days=1)))
-    branches = src.profiles().select(F.col("branch").alias("pos_profile"))
-    return inv.join(branches, "pos_profile", "left_semi").select(*INVOICE_COLUMNS)
+    inv = src.invoices(candidate_versions(None, from_date, to_date, extra_days=1))
+    return of_branches(src, inv).select(*INVOICE_COLUMNS)
 
 
 def stored_money(src: Sources, from_date, to_date) -> DataFrame:
-    """``branch_invoices`` with the money paid on each, stored for several reports."""
-    return materialize(with_money(src, branch_invoices(src, from_date, to_date), whole=True), "branch-invoices")
+    """The branches' invoices with the money paid on each, stored for several reports."""
+    inv = of_branches(src, invoices_with_money(src)).where(candidate_versions(None, from_date, to_date, extra_days=1))
+    return materialize(inv, "branch-invoices")
 
 
 def allocation_lines_by_day(
@@ -64,7 +65,7 @@ def allocation_lines_by_day(
     """Allocation lines of every branch and day.  ``invoices`` are
     those of ``stored_money``, if the caller has them."""
     if invoices is None:
-        invoices = with_money(src, branch_invoices(src, from_date, to_date), whole=True)
+        invoices = of_branches(src, invoices_with_money(src))
     scope = explode_business_days(invoices, from_date, to_date, cfg.allocation_cutoff)
     advances = A.order_advances(src, from_date, to_date, all_branches=True)
     return AL.collection_lines(src, scope, advances, KEYS, cfg)
