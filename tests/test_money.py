@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.golden import golden_sources
 from tests.test_plans import _plan, whole_plans
+from tillbook import jobs, session
 from tillbook.operators.tenders import INVOICE_COLUMNS, by_mode, invoices_with_money, total, with_money
-from tillbook.plans import daily, ledgers, receivables
+from tillbook.plans import allocation, daily, ledgers, precedence, receivables, residual
 from tillbook.session import TASK_ROWS, spread
 
 RANGE = ("2026-01-01", "2026-03-31")
@@ -77,6 +78,21 @@ def test_money_is_gathered_without_grouping_it_first(spark, whole_plans, job):
     assert "collect_list" not in "".join(x for x in _plan(job(golden_sources(spark))).splitlines() if "Aggregate" in x)
 
 
+def test_groups_of_the_tree_reports_scan_invoices_once(spark, monkeypatch, scratch_dir):
+    src, scans = golden_sources(spark), []
+    src.sales_invoice.write.parquet(scratch_dir + "/sales_invoice")
+    src.sales_invoice = spark.read.parquet(scratch_dir + "/sales_invoice")
+
+    def stored(df, label):
+        scans.extend(x for x in _plan(df).splitlines() if "FileScan" in x and "/sales_invoice" in x)
+        return session.materialize(df, label)
+
+    for module in (allocation, precedence, residual, jobs):
+        monkeypatch.setattr(module, "materialize", stored)
+    assert set(jobs._group_tables(src)) == {"allocation", "precedence", "residual"}
+    assert len(scans) == 1
+
+
 def test_sums_by_mode_keep_missing_modes_apart(spark):
     rows = "array<struct<mode string, amount decimal(18,2)>>"
     df = spark.sql(f"SELECT from_json('[{{\"mode\":\"A\",\"amount\":1}},{{\"amount\":2}},{{\"mode\":\"A\",\"amount\":3}}]', '{rows}') AS r")

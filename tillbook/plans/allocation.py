@@ -45,9 +45,14 @@ DEFAULT_BRANCH = "Saihat"
 LINE_COLUMNS = ["kind", "label", "name", "invoice", "amount"]
 
 
-def allocation_scope(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    wanted = candidate_versions([branch] if branch else [], from_date, to_date, extra_days=1)
-    inv = one_branch(submitted_only(src.invoices(wanted)), branch)
+def allocation_scope(
+    src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, branch=DEFAULT_BRANCH, cfg: Settings = DEFAULT_SETTINGS, invoices: DataFrame | None = None
+) -> DataFrame:
+    """Submitted invoices of the branch over 04:00 business days, from the current
+    ``invoices`` if the caller has them."""
+    if invoices is None:
+        invoices = src.invoices(candidate_versions([branch] if branch else [], from_date, to_date, extra_days=1))
+    inv = one_branch(submitted_only(invoices), branch)
     return business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
 
 
