@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.golden import golden_sources
 from tests.test_plans import _plan, whole_plans
 from tillbook import jobs, session
+from tillbook.operators import advances
 from tillbook.operators.tenders import INVOICE_COLUMNS, by_mode, invoices_with_money, total, with_money
 from tillbook.plans import allocation, daily, ledgers, precedence, receivables, residual
 from tillbook.session import TASK_ROWS, spread
@@ -99,3 +100,16 @@ def test_sums_by_mode_keep_missing_modes_apart(spark):
     found = df.select(by_mode(F.col("r")).alias("m"), total(F.col("r")).alias("t")).first()
     assert {(m.mode, int(m.amount)) for m in found.m} == {("A", 4), (None, 2)} and found.t == 6
     assert df.select(total(F.lit(None).cast(rows))).first()[0] == 0
+
+
+def test_entries_and_advances_stay_spread_over_tasks(spark):
+    """Merged partitions would have one task sort all allocations, entries and orders."""
+    src = golden_sources(spark)
+    least, limit = int(spark.conf.get("spark.sql.shuffle.partitions")), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        assert src.entry_references().rdd.getNumPartitions() == least
+        src.pos_profile = F.broadcast(src.pos_profile)
+        assert advances.order_advances(src, *RANGE, all_branches=True).rdd.getNumPartitions() == least
+    finally:
+        spark.conf.unset(limit)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.scope import as_date
+from tillbook.session import spread
 from tillbook.sources.tables import Sources
 
 
@@ -55,6 +56,7 @@ def order_advances(src: Sources, from_date, to_date, branch: str | None = None,
         & F.col("entry_date").between(F.lit(f), F.lit(t))
     )
     orders = src.sales_order.select(F.col("name").alias("order"), F.col("customer"), F.col("set_warehouse"))
+    refs = spread(refs, "reference_name")
     adv = refs.join(orders, refs["reference_name"] == orders["order"], "inner")
     wh = branch_warehouse(src)
     if not all_branches:

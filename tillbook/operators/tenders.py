@@ -69,7 +69,7 @@ def entries_by_mode(src: Sources, scope: DataFrame, keys: Sequence[str] = ()) ->
 def _of(rows: DataFrame, key: str, invoices: DataFrame, whole: bool) -> DataFrame:
     if whole:
         return rows
-    names = invoices.select(F.col("name").alias("_scoped"))
+    names = spread(invoices.select(F.col("name").alias("_scoped")), "_scoped")
     return rows.join(names, rows[key] == names["_scoped"], "left_semi")
 
 
@@ -104,7 +104,7 @@ def _allocations(src: Sources, r: DataFrame) -> DataFrame:
     # Few allocations name an order; the others need not be shuffled to meet it.
     named = F.coalesce((F.col("advance_voucher_type") == "Sales Order") & F.col("advance_voucher_no").isNotNull(), F.lit(False))
     kept = ["reference", "entry", "reference_name", "allocated_amount", "advance_voucher_no"]
-    advances = r.where(named).join(orders, "advance_voucher_no", "left").select(*kept, "warehouse")
+    advances = spread(r.where(named), "advance_voucher_no").join(orders, "advance_voucher_no", "left").select(*kept, "warehouse")
     r = r.where(~named).select(*kept, F.lit(None).cast("string").alias("warehouse")).unionByName(advances)
     modes = src.modes()
     r = src.with_entries(r)

@@ -35,7 +35,7 @@ from tillbook.operators import advances as A
 from tillbook.operators.scope import business_day_range, candidate_versions, one_branch, submitted_only
 from tillbook.operators.tenders import by_mode, pos_by_mode, scoped_invoice_references, total, with_money
 from tillbook.plans import tree as T
-from tillbook.session import materialize
+from tillbook.session import materialize, spread
 from tillbook.sources.tables import Sources
 
 DEFAULT_FROM = "2026-01-01"
@@ -215,7 +215,8 @@ def collection_lines(
     stored = materialize(invoice_lines(src, scope, keys, cfg, entries), "invoice-lines")
     inv_lines = stored.select(*keys, *LINE_COLUMNS, "of_return")
     refs = stored.select(*keys, "entry", (F.col("kind") == "advance").alias("is_advance"))
-    one = A.one_advance_per_entry(A.distinct_advances(advances, keys), keys)
+    # One layout serves the two groupings of advances and the join to those applied.
+    one = A.one_advance_per_entry(A.distinct_advances(spread(advances, *keys, "entry"), keys), keys)
     open_ = A.open_advances(one, refs, keys)
     open_lines = open_.select(
         *keys,
