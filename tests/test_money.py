@@ -113,3 +113,12 @@ def test_entries_and_advances_stay_spread_over_tasks(spark):
         assert advances.order_advances(src, *RANGE, all_branches=True).rdd.getNumPartitions() == least
     finally:
         spark.conf.unset(limit)
+
+
+def test_credit_is_summed_without_a_second_look_at_invoices(spark, whole_plans, monkeypatch, scratch_dir):
+    src = golden_sources(spark)
+    src.sales_invoice.write.parquet(scratch_dir + "/sales_invoice")
+    src.sales_invoice = spark.read.parquet(scratch_dir + "/sales_invoice")
+    monkeypatch.setattr(receivables, "materialize", lambda df, label: df)
+    plan = _plan(receivables.unpaid_by_customer_month(src, *RANGE))
+    assert sum("FileScan" in x and "/sales_invoice" in x for x in plan.splitlines()) == 1

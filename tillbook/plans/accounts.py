@@ -206,10 +206,8 @@ def used_up_in_order(credits: DataFrame, debts: DataFrame) -> DataFrame:
 def match_payments_to_invoices(src: Sources, from_date=D.DEFAULT_FROM, to_date=D.DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Proposals which unpaid sales each customer's free money should pay, oldest
     first.  Names that stand for many people are left out."""
-    scope = materialize(RV.pooled_scope(src, from_date, to_date, None, cfg), "pooled-scope")
-    unpaid = RV.pooled_lines(src, scope, from_date, to_date, None, cfg).where("kind = 'credit' and of_return = 0").select("invoice", "amount")
-    sales = scope.select(F.col("name").alias("invoice"), "customer", F.col("posting_date").alias("date"))
-    debts = unpaid.join(sales, "invoice").select("customer", "date", F.col("invoice").alias("document"), "amount")
+    unpaid = RV.pooled_lines(src, from_date, to_date, None, cfg).where("kind = 'credit' and of_return = 0")
+    debts = unpaid.select("customer", F.col("posting_date").alias("date"), F.col("invoice").alias("document"), "amount")
     known = F.col("customer").isNotNull() & ~F.col("customer").isin(cfg.walkin_customer, cfg.home_customer) & (F.col("amount") > 0)
     return used_up_in_order(free_money(src).where(known), debts.where(known))
 

@@ -152,7 +152,7 @@ def candidate_lines(tenders: DataFrame, balances: DataFrame, keys: Sequence[str]
 
 def invoice_lines(
     src: Sources, scope: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS,
-    entries: Callable[[Column], Column] | None = None,
+    entries: Callable[[Column], Column] | None = None, sale: Sequence[str] = (),
 ) -> DataFrame:
     """The lines of scoped invoices: applied advances (with their ``entry``), net
     cash, other tenders and credit, worked out invoice by invoice from the money
@@ -167,6 +167,7 @@ def invoice_lines(
     tender = lambda r: F.struct(r["mode"].alias("mode"), r["cash"].alias("cash"), r["amount"].alias("amount"))
     inv = inv.withColumn("_refs", refs).select(
         *keys, F.col("name").alias("invoice"), "customer", "is_return", "grand_total", "change_amount",
+        *[F.col(c).alias(f"_sale_{c}") for c in sale],
         F.filter("_refs", applied).alias("advances"),
         F.concat(
             F.transform(F.coalesce("payments", F.array()), tender),
@@ -197,23 +198,24 @@ def invoice_lines(
             F.when(F.col("balance") > 0, line("credit", F.lit(cfg.credit_label), F.col("balance"))),
         )),
     )
-    return b.select(*keys, F.col("is_return").alias("of_return"), F.inline(lines))
+    return b.select(*keys, *[F.col(f"_sale_{c}").alias(c) for c in sale], F.col("is_return").alias("of_return"), F.inline(lines))
 
 
 def collection_lines(
     src: Sources, scope: DataFrame, advances: DataFrame, keys: Sequence[str] = (), cfg: Settings = DEFAULT_SETTINGS,
-    entries: Callable[[Column], Column] | None = None,
+    entries: Callable[[Column], Column] | None = None, sale: Sequence[str] = (),
 ) -> DataFrame:
     """All lines of the allocation report: applied advances, net cash, other
     tenders, credit and open advances, repeats kept.
 
     ``advances`` are order advances (``order_advances``) carrying ``keys``.
     ``entries``, if given, tells which of an invoice's ``allocations`` count.
-    ``of_return`` tells the lines of returns; it is NULL for open advances.
+    ``of_return`` tells the lines of returns; it is NULL for open advances.  So are the
+    invoice columns named in ``sale``, which lines keep to spare a join to invoices.
     All lines are stored (see :func:`tillbook.session.materialize`): the advances
     among the invoices' lines decide which others are open."""
-    stored = materialize(invoice_lines(src, scope, keys, cfg, entries), "invoice-lines")
-    inv_lines = stored.select(*keys, *LINE_COLUMNS, "of_return")
+    stored = materialize(invoice_lines(src, scope, keys, cfg, entries, sale), "invoice-lines")
+    inv_lines = stored.select(*keys, *LINE_COLUMNS, "of_return", *sale)
     refs = stored.select(*keys, "entry", (F.col("kind") == "advance").alias("is_advance"))
     # One layout serves the two groupings of advances and the join to those applied.
     one = A.one_advance_per_entry(A.distinct_advances(spread(advances, *keys, "entry"), keys), keys)
@@ -227,7 +229,7 @@ def collection_lines(
         money(F.col("amount")).alias("amount"),
         F.lit(None).cast("int").alias("of_return"),
     )
-    return inv_lines.unionByName(materialize(open_lines, "open-advance-lines"))
+    return inv_lines.unionByName(materialize(open_lines, "open-advance-lines"), allowMissingColumns=True)
 
 
 def allocation_groups(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -25,29 +25,30 @@ NO_BRANCH = "\n"
 def pooled_scope(src: Sources, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Submitted invoices of the listed branches (none listed: all) over 04:00
     business days.  Invoices without a branch count as one more branch.  Those of all
-    branches come with the money paid on them."""
+    branches come with the money paid on them and are read once; others are stored."""
     listed = parse_branches(branches)
     inv = src.invoices(candidate_versions(listed, from_date, to_date, extra_days=1)) if listed else invoices_with_money(src)
     inv = many_branches(submitted_only(inv), branches)
     inv = inv.withColumn("pos_profile", F.coalesce("pos_profile", F.lit(NO_BRANCH)))
     inv = business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
     paid = [] if listed else ["payments", "allocations"]
-    return inv.select("name", "customer", "pos_profile", "posting_date", "is_return", "grand_total", "change_amount", *paid)
+    inv = inv.select("name", "customer", "pos_profile", "posting_date", "is_return", "grand_total", "change_amount", *paid)
+    return materialize(inv, "pooled-scope") if listed else inv
 
 
-def pooled_lines(src: Sources, scope: DataFrame, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def pooled_lines(src: Sources, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Allocation lines as each branch's own report has them, with the branch
-    in ``pos_profile``."""
+    in ``pos_profile`` and the invoice's ``customer`` and ``posting_date``."""
+    scope = pooled_scope(src, from_date, to_date, branches, cfg)
     advances = many_branches(A.order_advances(src, from_date, to_date, all_branches=True), branches)
-    return AL.collection_lines(src, scope, advances, ("pos_profile",), cfg)
+    return AL.collection_lines(src, scope, advances, ("pos_profile",), cfg, sale=("customer", "posting_date"))
 
 
 def report_allocation_many_branches(
     src: Sources, from_date, to_date, branches=None, cfg: Settings = DEFAULT_SETTINGS, ordered: bool = True
 ) -> DataFrame:
     """One collections tree over the lines of many branches."""
-    scope = materialize(pooled_scope(src, from_date, to_date, branches, cfg), "pooled-scope")
-    lines = pooled_lines(src, scope, from_date, to_date, branches, cfg)
+    lines = pooled_lines(src, from_date, to_date, branches, cfg)
     return AL.allocation_tree(lines, cfg, ordered)
 
 
@@ -55,10 +56,8 @@ def unpaid_by_customer_month(src: Sources, from_date, to_date, cfg: Settings = D
     """Open credit per customer and calendar month of sale, over all branches.
 
     Customers are compared as stored; invoices without one form their own rows."""
-    scope = materialize(pooled_scope(src, from_date, to_date, None, cfg), "pooled-scope")
-    credit = pooled_lines(src, scope, from_date, to_date, None, cfg).where(F.col("kind") == "credit").select("invoice", "amount")
-    sales = scope.select(F.col("name").alias("invoice"), "customer", F.trunc("posting_date", "month").alias("month"))
-    return credit.join(sales, "invoice").groupBy("customer", "month").agg(
+    credit = pooled_lines(src, from_date, to_date, None, cfg).where(F.col("kind") == "credit")
+    return credit.groupBy("customer", F.trunc("posting_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("invoices"), money(F.sum("amount")).alias("unpaid")
     )
 
