@@ -122,3 +122,21 @@ def test_credit_is_summed_without_a_second_look_at_invoices(spark, whole_plans,
     monkeypatch.setattr(receivables, "materialize", lambda df, label: df)
     plan = _plan(receivables.unpaid_by_customer_month(src, *RANGE))
     assert sum("FileScan" in x and "/sales_invoice" in x for x in plan.splitlines()) == 1
+
+
+def test_groups_of_the_tree_reports_store_what_they_need(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(jobs, "materialize", lambda df, label: stored.setdefault(label, session.materialize(df, label)))
+    jobs._group_tables(golden_sources(spark))
+    rows = stored["invoices-with-money"].collect()
+    assert {r.pos_profile for r in rows if r.allocations} == {jobs.BRANCH}
+    assert {p.row for r in rows for p in r.payments} == {None}
+
+
+def test_older_versions_stay_hidden_where_the_newest_is_not_wanted(spark):
+    src = golden_sources(spark)
+    newer = src.sales_invoice.withColumns({"modified": F.col("modified") + F.expr("INTERVAL 1 DAY"), "docstatus": F.lit(2)})
+    src.sales_invoice = src.sales_invoice.union(newer.where("is_return = 0"))
+    wanted = F.col("docstatus") == 1
+    found = _ordered(invoices_with_money(src, where=wanted))
+    assert found and found == _ordered(invoices_with_money(src).where(wanted))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.rules import money
+from tillbook.functions.rules import money, nz
 from tillbook.session import spread
 from tillbook.sources.tables import Sources, with_posting
 
@@ -103,14 +103,14 @@ def _allocations(src: Sources, r: DataFrame) -> DataFrame:
     orders = src.sales_order.select(F.col("name").alias("advance_voucher_no"), F.col("set_warehouse").alias("warehouse"))
     # Few allocations name an order; the others need not be shuffled to meet it.
     named = F.coalesce((F.col("advance_voucher_type") == "Sales Order") & F.col("advance_voucher_no").isNotNull(), F.lit(False))
-    kept = ["reference", "entry", "reference_name", "allocated_amount", "advance_voucher_no"]
+    kept = ["entry", "reference_name", "allocated_amount", "advance_voucher_no"]
     advances = spread(r.where(named), "advance_voucher_no").join(orders, "advance_voucher_no", "left").select(*kept, "warehouse")
     r = r.where(~named).select(*kept, F.lit(None).cast("string").alias("warehouse")).unionByName(advances)
     modes = src.modes()
     r = src.with_entries(r)
     r = r.join(modes, r["entry_mode"] == modes["mode"], "left")
     row = F.struct(
-        "reference", "entry", "entry_modified", F.col("entry_mode").alias("mode"),
+        "entry", "entry_modified", F.col("entry_mode").alias("mode"),
         F.coalesce(F.col("type") == "Cash", F.lit(False)).alias("cash"), F.col("allocated_amount").alias("amount"),
         F.col("advance_voucher_no").alias("order"), "warehouse",
     )
@@ -133,16 +133,20 @@ def with_money(src: Sources, invoices: DataFrame, whole: bool = False) -> DataFr
     return invoices if "allocations" in invoices.columns else with_allocations(src, invoices, whole)
 
 
-def invoices_with_money(src: Sources, allocations: bool = True) -> DataFrame:
+def invoices_with_money(src: Sources, allocations: bool = True, where: Column | None = None) -> DataFrame:
     """All current invoices, in any state, with ``payments`` and, if wanted, ``allocations``.
 
+    ``where`` is a condition on the current version, such as ``candidate_versions``;
+    of a version that fails it, only the name and ``modified`` are shuffled.
+
     Invoice versions, payment rows and allocations are stacked and sorted by invoice
     together.  So each table is shuffled once, and a task holds one sorted table
     instead of one for every join and grouping.  For reports over most invoices; a few
     are cheaper to select first (:func:`with_money`)."""
     tables = [src.sales_invoice, src.invoice_payment]
     versions = with_posting(src.sales_invoice, "modified")
-    rows = versions.select("name", "modified", F.struct("docstatus", *INVOICE_COLUMNS[1:]).alias("invoice"))
+    kept = [c for c in INVOICE_COLUMNS[1:] if c != "change"]  # worked out again below, to shuffle less
+    rows = versions.select("name", "modified", F.when(F.lit(True) if where is None else where, F.struct("docstatus", *kept)).alias("invoice"))
     paid = _payments(src, src.payment_rows()).withColumnRenamed("parent", "name")
     rows = rows.unionByName(paid, allowMissingColumns=True)
     if allocations:
@@ -150,14 +154,15 @@ def invoices_with_money(src: Sources, allocations: bool = True) -> DataFrame:
         given = _allocations(src, _invoice_references(src)).withColumnRenamed("reference_name", "name")
         rows = rows.unionByName(given, allowMissingColumns=True)
     rows = spread(rows, "name", rows=sum(t.count() for t in tables))
-    newest = Window.partitionBy("name").orderBy(F.col("invoice").isNull(), F.col("modified").desc())
+    newest = Window.partitionBy("name").orderBy(F.col("modified").desc_nulls_last(), F.col("invoice").isNull())
     every = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Copies of a payment row are equal, so the set holds each once.
     money_ = {"payments": F.collect_set("payment").over(every)}
     if allocations:
         money_["allocations"] = F.collect_list("allocation").over(every)
     rows = rows.withColumns({"_version_rank": F.row_number().over(newest), **money_})
-    return rows.where((F.col("_version_rank") == 1) & F.col("invoice").isNotNull()).select("name", "invoice.*", *money_)
+    rows = rows.where((F.col("_version_rank") == 1) & F.col("invoice").isNotNull())
+    return rows.select("name", "invoice.*", nz("invoice.change_amount").alias("change"), *money_)
 
 
 def total(rows: Column) -> Column:

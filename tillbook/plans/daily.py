@@ -35,7 +35,8 @@ GROUP_COLUMNS = ["pos_profile", "business_date", "group_label", "amount"]
 def residual_by_branch_day(src: Sources, from_date=DEFAULT_FROM, to_date=DEFAULT_TO, cfg: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Residual group totals per branch value found on invoices (exactly as
     stored, NULL excluded) and 03:00 business day."""
-    inv = submitted_only(invoices_with_money(src, allocations=False)).where(F.col("pos_profile").isNotNull())
+    wanted = candidate_versions(None, from_date, to_date, extra_days=1)
+    inv = submitted_only(invoices_with_money(src, allocations=False, where=wanted)).where(F.col("pos_profile").isNotNull())
     scope = explode_business_days(inv, from_date, to_date, cfg.residual_cutoff)
     rows = RS.residual_rows(src, scope, KEYS, cfg)
     return RS.residual_groups(rows, KEYS).select(*GROUP_COLUMNS)
@@ -55,8 +56,8 @@ def branch_invoices(src: Sources, from_date, to_date) -> DataFrame:
 
 def stored_money(src: Sources, from_date, to_date) -> DataFrame:
     """The branches' invoices with the money paid on each, stored for several reports."""
-    inv = of_branches(src, invoices_with_money(src)).where(candidate_versions(None, from_date, to_date, extra_days=1))
-    return materialize(inv, "branch-invoices")
+    wanted = candidate_versions(None, from_date, to_date, extra_days=1)
+    return materialize(of_branches(src, invoices_with_money(src, where=wanted)), "branch-invoices")
 
 
 def allocation_lines_by_day(
@@ -65,7 +66,8 @@ def allocation_lines_by_day(
     """Allocation lines of every branch and day.  ``invoices`` are
     those of ``stored_money``, if the caller has them."""
     if invoices is None:
-        invoices = of_branches(src, invoices_with_money(src))
+        wanted = candidate_versions(None, from_date, to_date, extra_days=1)
+        invoices = of_branches(src, invoices_with_money(src, where=wanted))
     scope = explode_business_days(invoices, from_date, to_date, cfg.allocation_cutoff)
     advances = A.order_advances(src, from_date, to_date, all_branches=True)
     return AL.collection_lines(src, scope, advances, KEYS, cfg)

@@ -27,7 +27,8 @@ def pooled_scope(src: Sources, from_date, to_date, branches=None, cfg: Settings
     business days.  Invoices without a branch count as one more branch.  Those of all
     branches come with the money paid on them and are read once; others are stored."""
     listed = parse_branches(branches)
-    inv = src.invoices(candidate_versions(listed, from_date, to_date, extra_days=1)) if listed else invoices_with_money(src)
+    wanted = candidate_versions(listed or None, from_date, to_date, extra_days=1)
+    inv = src.invoices(wanted) if listed else invoices_with_money(src, where=wanted)
     inv = many_branches(submitted_only(inv), branches)
     inv = inv.withColumn("pos_profile", F.coalesce("pos_profile", F.lit(NO_BRANCH)))
     inv = business_day_range(inv, from_date, to_date, cfg.allocation_cutoff)
