@@ -56,6 +56,15 @@ def test_token_files_read_back_as_the_library_encodes(docs, rows, tokenizer, scr
     assert np.frombuffer(one.ids, "<u4").tolist() == encode(rows[20][1], add_special_tokens=False).ids + [1]
 
 
+def test_accented_words_are_encoded_by_the_model_alone(tokenizer):
+    words = token_files.WordIds(tokenizer)
+    text = "Über Straße, élan. ÀÉ ñandú"
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    words.text(". ,")
+    words.tokenizer = None
+    assert words.text(text).tolist() == expected
+
+
 def test_token_files_of_an_empty_table(docs, tokenizer, scratch_dir):
     assert token_files.read_ids(token_files.write_ids(docs.limit(0), scratch_dir, tokenizer), scratch_dir).count() == 0
 

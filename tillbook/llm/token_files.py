@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import string
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -44,6 +43,8 @@ SAMPLE_DOCUMENTS = 1_000  # at most this many, of at most SAMPLE_CHARACTERS, tra
 SAMPLE_CHARACTERS = 1 << 14
 REMEMBERED_WORDS = 3 << 19
 READ_BYTES = 1 << 23
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+_IS_LETTER = frozenset(LETTERS)
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -60,11 +61,15 @@ class WordIds(dict):
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Where a word of small letters reaches the model as it is, the model alone is much faster.
-        letters, splitter = string.ascii_lowercase, self.tokenizer.pre_tokenizer
-        kept = letters if normalizer is None else normalizer.normalize_str(letters)
-        pieces = [kept] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(kept)]
-        self.letters_stay = pieces == [letters] and not any(m.isalpha() for m in self.marks)
+        # Where a word of Latin letters reaches the model letter by letter, the model alone is much faster.
+        splitter = self.tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(text)]
+
+        self.spelled = {ord(c): "".join(pieces(c)) for c in LETTERS}
+        self.letters_stay = pieces(LETTERS) == [LETTERS.translate(self.spelled)] and not any(m.isalpha() for m in self.marks)
         self.model = self.tokenizer.model
 
     def text(self, text: str | None) -> np.ndarray:
@@ -78,12 +83,13 @@ class WordIds(dict):
         return b"".join([self[w] for w in low.split()])
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the mark is a token of its own
+        text = word.decode()
+        if text[-1] in ".," and text[-2:-1] in _IS_LETTER:  # the mark is a token of its own
             ids = self[word[:-1]] + self[word[-1:]]
-        elif self.letters_stay and word.isalpha() and word.islower():
-            ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+        elif self.letters_stay and _IS_LETTER.issuperset(text):
+            ids = array("I", [t.id for t in self.model.tokenize(text.translate(self.spelled))]).tobytes()
         else:
-            found = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0]
+            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
             ids = array("I", found.ids).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
