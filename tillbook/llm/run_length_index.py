@@ -21,7 +21,7 @@ class RunLengthIndex:
     the order of their texts.  In repetitive texts the characters before the
     sorted suffixes form few runs, and all rows of a run move by the same
     distance when a match is extended by one character to the left.  The
-    index thus holds a start and a distance per run.  Where runs of equal
+    index thus holds a distance per run, and the run of each row.  Where runs of equal
     prefixes of ``length`` characters (14 at least) end, it samples the smallest of the
     numbers in ``owners`` among the texts that hold the prefix."""
 
@@ -51,22 +51,25 @@ class RunLengthIndex:
             rank = joined(rank, rank, depth)
             depth *= 2
             at_depth[depth] = rank
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank * len(data) + np.arange(len(data)))  # equal suffixes keep their order
 
         half = min(d for d in at_depth if 2 * d >= length)  # two overlapping prefixes cover the length
         prefix = joined(at_depth[half], at_depth[half], length - half)
         prefix = np.where(left >= length, prefix, -1 - np.arange(len(data)))[order]
-        self.prefix_starts = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
-        self.smallest = np.minimum.reduceat(owners[text][order], self.prefix_starts)
+        new = np.append(True, prefix[1:] != prefix[:-1])
+        self.smallest = np.minimum.reduceat(owners[text][order], np.flatnonzero(new))
+        self.prefix_at = np.cumsum(new) - 1  # by row, which spares a search at every step
 
         before = np.where(order == np.append(0, ends[:-1])[text[order]], 0, code[order - 1])
-        self.run_starts = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
-        lengths = np.diff(np.append(self.run_starts, len(data)))
-        heads = before[self.run_starts]
+        new = np.append(True, before[1:] != before[:-1])
+        self.run_at = np.cumsum(new) - 1
+        run_starts = np.flatnonzero(new)
+        lengths = np.diff(np.append(run_starts, len(data)))
+        heads = before[run_starts].astype(np.uint16)  # short numbers sort faster
         by_head = np.argsort(heads, kind="stable")
         target = np.empty_like(lengths)
         target[by_head] = np.cumsum(lengths[by_head]) - lengths[by_head]
-        self.distance = target - self.run_starts
+        self.distance = target - run_starts
         # The suffixes that are empty come first, in the order of their texts.
         self.sizes, self.length = sizes - 1, length
 
@@ -83,8 +86,7 @@ class RunLengthIndex:
         for matched in range(1, int(self.sizes.max(initial=0)) + 1):
             going = self.sizes[text] >= matched
             rows, text = rows[going], text[going]
-            rows = rows + self.distance[np.searchsorted(self.run_starts, rows, "right") - 1]
+            rows = rows + self.distance[self.run_at[rows]]
             if matched >= self.length:
-                prefix = np.searchsorted(self.prefix_starts, rows, "right") - 1
-                found[begins[text] + self.sizes[text] - matched] = self.smallest[prefix]
+                found[begins[text] + self.sizes[text] - matched] = self.smallest[self.prefix_at[rows]]
         return found, begins
