@@ -137,6 +137,15 @@ def test_repeats_equal_brute_force(docs, none):
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_a_text_has_one_row_of_shared_anchors(spark):
+    passage = " ".join(f"shared{n}" for n in range(60))
+    rows = [(i, f"{i} {passage} {i * i}") for i in range(12)] + [(i, " ".join(f"own{i}x{n}" for n in range(60))) for i in range(12, 20)]
+    texts = spark.createDataFrame(rows, "number long, text string").repartition(3)
+    one, many = ([(r.number, len(r.anchors)) for r in repeated_passages.shared_anchors(texts, n).collect()] for n in (1, 7))
+    assert sorted(one) == sorted(many)
+    assert [number for number, _ in sorted(many)] == list(range(12))
+
+
 def test_mix_meets_its_targets(docs, none):
     found = mixing.mix(docs).collect()
     total = sum(r.size for r in found)

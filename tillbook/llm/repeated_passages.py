@@ -5,7 +5,7 @@ document with a smaller id.  Strings are judged on the texts as given.
 
 A corpus has too many strings to compare, so they are brought together by their
 anchors: the anchor of a 50-byte string is the smallest hash among its
-16-byte parts.  Equal strings have equal anchors, and neighbouring strings
+20-byte parts.  Equal strings have equal anchors, and neighbouring strings
 mostly share theirs, which makes them one segment of text.
 
 1. Anchors are grouped; those of a single text need no more work.
@@ -14,7 +14,7 @@ mostly share theirs, which makes them one segment of text.
    learns the smallest document of every string.
 3. What was found is cut out of the texts.
 
-Copies of a whole text are settled by their digest and skip steps 2 and 3.
+Copies of a whole text are settled by their digest and skip these steps.
 
 Texts are taken as UTF-8 bytes, null as empty; texts under 50 bytes stay whole.
 Ids must be whole numbers; a null id is larger than any other.  Rows with equal
@@ -36,7 +36,7 @@ from tillbook.llm.run_length_index import RunLengthIndex
 from tillbook.session import materialize
 
 LENGTH = 50  # bytes of a string that counts as repeated
-PART = 16  # bytes of the hashed parts of a string
+PART = 20  # bytes of the hashed parts of a string
 PARTS = LENGTH - PART + 1
 SCAN_BYTES = 1 << 19  # text hashed at a time
 INDEX_BYTES = 1 << 18  # text indexed at a time, but for one larger anchor
@@ -51,18 +51,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _anchors(data: np.ndarray) -> np.ndarray:
-    """The anchor of the string at each place of ``data``."""
+    """The anchor of the string at each place of ``data``, a number of 40 bits."""
     packed = data.astype(np.uint64)
     for step in (1, 2, 4):
         packed = (packed[:-step] << np.uint64(8 * step)) | packed[step:]
-    low = _mixed(packed[:-8] ^ _mixed(packed[8:] + np.uint64(1)))
+    # Words of eight bytes at these places cover a part.
+    low = np.zeros(len(data) - PART + 1, np.uint64)
+    for at in (0, 8, PART - 8):
+        low = _mixed((low + np.uint64(1)) ^ packed[at : at + len(low)])
     width = 1
     while width * 2 <= PARTS:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     if width < PARTS:
         low = np.minimum(low[: width - PARTS], low[PARTS - width :])
-    return _mixed(low + np.uint64(1))
+    return (_mixed(low + np.uint64(1)) >> np.uint64(24)).view(np.int64)
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -97,53 +100,85 @@ def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         yield scan(pieces)
 
 
+def _packed(anchors: np.ndarray, numbers: np.ndarray) -> tuple[bytes, bytes]:
+    """Anchors in five bytes each, and the numbers of their texts as steps by
+    byte position: most steps are small, so their high bytes compress away."""
+    steps = np.diff(numbers, prepend=0).view(np.uint8).reshape(-1, 8).T
+    return _five_bytes(anchors), steps.tobytes()
+
+
+def _unpacked(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    numbers = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel().cumsum() for x in parts["numbers"]]
+    return _from_five_bytes(b"".join(parts["anchors"])), np.concatenate(numbers)
+
+
+def _five_bytes(anchors: np.ndarray) -> bytes:
+    return np.ascontiguousarray(anchors).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _from_five_bytes(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view(np.int64).ravel()
+
+
+def _distinct(anchors: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both without pairs that equal the one before, as periodic texts have them."""
+    new = np.append(True, (anchors[1:] != anchors[:-1]) | (numbers[1:] != numbers[:-1]))[: len(anchors)]
+    return anchors[new], numbers[new]
+
+
+def _dealt(to: np.ndarray, anchors: np.ndarray, numbers: np.ndarray) -> pd.DataFrame:
+    """A row of packed anchors and numbers for each value of ``to``."""
+    order = np.argsort(to, kind="stable")
+    to, anchors, numbers = to[order], anchors[order], numbers[order]
+    cuts = np.flatnonzero(np.append(True, to[1:] != to[:-1])) if len(to) else []
+    ends = np.append(cuts[1:], len(to)).astype(int)
+    rows = [(to[i], *_packed(anchors[i:j], numbers[i:j])) for i, j in zip(cuts, ends)]
+    return pd.DataFrame(rows, columns=["to", "anchors", "numbers"])
+
+
 def shared_anchors(texts: DataFrame, groups: int) -> DataFrame:
-    """``body`` (a text's hash) and ``anchors``: per text, in parts, the
-    anchors that different texts have too."""
+    """One row per text that shares anchors with others: its ``number`` and
+    these ``anchors``, in five bytes each.
+
+    ``texts`` holds different texts and their numbers.  Anchors travel in large
+    packed rows, first to the group that compares them, then to the group
+    that gathers those of a text."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for doc, _, _, anchor in segments([t.encode() for t in batch["text"]]):
-                found.append((anchor.view(np.int64), doc))
-            if not found:
-                continue
-            anchor, owner = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((owner, anchor))
-            anchor, owner = anchor[order], owner[order]
-            new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))
-            anchor, owner = anchor[new], owner[new]
-            group = anchor % groups
-            bodies, rows = batch["body"].to_numpy().tobytes(), []
-            for g in np.unique(group):
-                own = group == g
-                # Owners by byte position: their high bytes are mostly zero and compress away.
-                places = owner[own].astype(np.uint32).view(np.uint8).reshape(-1, 4).T
-                rows.append((g, anchor[own].tobytes(), places.tobytes(), bodies))
-            yield pd.DataFrame(rows, columns=["group", "anchors", "owners", "bodies"])
+            found = [(anchor, doc) for doc, _, _, anchor in segments([t.encode() for t in batch["text"]])]
+            if found:
+                anchor, doc = (np.concatenate(x) for x in zip(*found))
+                anchor, number = _distinct(anchor, batch["number"].to_numpy()[doc])
+                yield _dealt(anchor % groups, anchor, number)
 
     def share(parts: pd.DataFrame) -> pd.DataFrame:
-        anchor = np.concatenate([np.frombuffer(x, np.int64) for x in parts["anchors"]])
-        owner = []
-        for places, bodies in zip(parts["owners"], parts["bodies"]):
-            places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            owner.append(np.frombuffer(bodies, np.int64)[places])
-        owner = np.concatenate(owner)
+        anchor, number = _unpacked(parts)
         order = np.argsort(anchor)
-        anchor, owner = anchor[order], owner[order]
+        anchor, number = anchor[order], number[order]
         begin = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        several = np.minimum.reduceat(owner, begin) != np.maximum.reduceat(owner, begin)
+        several = np.minimum.reduceat(number, begin) != np.maximum.reduceat(number, begin)
         several = np.repeat(several, np.diff(np.append(begin, len(anchor))))
-        anchor, owner = anchor[several], owner[several]
-        order = np.argsort(owner)
-        anchor, owner = anchor[order], owner[order]
-        bodies, begin = np.unique(owner, return_index=True)
-        return pd.DataFrame({"body": bodies, "anchors": np.split(anchor, begin[1:]) if len(bodies) else []})
-
-    packed = texts.select("text", F.xxhash64("text").alias("body")).mapInPandas(
-        collect, "group long, anchors binary, owners binary, bodies binary"
+        anchor, number = anchor[several], number[several]
+        order = np.lexsort((anchor, number))
+        anchor, number = _distinct(anchor[order], number[order])
+        return _dealt(number % groups, anchor, number)
+
+    def gather(parts: pd.DataFrame) -> pd.DataFrame:
+        anchor, number = _unpacked(parts)
+        order = np.argsort(number)
+        anchor, number = anchor[order], number[order]
+        begin = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
+        return pd.DataFrame({"number": number[begin], "anchors": [_five_bytes(x) for x in np.split(anchor, begin[1:])]})
+
+    packed = "to long, anchors binary, numbers binary"
+    return (
+        texts.select("number", "text").mapInPandas(collect, packed)
+        .groupBy("to").applyInPandas(share, packed)
+        .groupBy("to").applyInPandas(gather, "number long, anchors binary")
     )
-    return packed.groupBy("group").applyInPandas(share, "body long, anchors array<long>")
 
 
 _SEGMENTS = T.ArrayType(T.StructType().add("anchor", "long").add("start", "long").add("segment", "binary"))
@@ -154,9 +189,8 @@ def _segments_at(texts: pd.Series, anchors: pd.Series) -> pd.Series:
     """The segments of each text at its ``anchors``."""
     out = []
     for text, wanted in zip(texts, anchors):
-        data, wanted, rows = text.encode(), np.sort(wanted), []
+        data, wanted, rows = text.encode(), np.sort(_from_five_bytes(wanted)), []
         for _, start, count, anchor in segments([data]):
-            anchor = anchor.view(np.int64)
             hit = wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
             ends = start + count + LENGTH - 1
             rows += [(a, s, data[s:e]) for a, s, e in zip(anchor[hit].tolist(), start[hit].tolist(), ends[hit].tolist())]
@@ -177,13 +211,13 @@ def _repeated(block: pd.DataFrame) -> pd.DataFrame:
     hit = smallest[begins[which][row] + place] < ids[row]
     row, place = row[hit], place[hit]
     if not len(row):
-        return pd.DataFrame({"key": [], "start": [], "end": []})
+        return pd.DataFrame({"number": [], "start": [], "end": []})
     new = np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1))
     begin = np.flatnonzero(new)
     last = np.append(begin[1:], len(row)) - 1
     base = block["start"].to_numpy()[row[begin]]
     return pd.DataFrame(
-        {"key": block["key"].to_numpy()[row[begin]], "start": base + place[begin], "end": base + place[last] + LENGTH}
+        {"number": block["number"].to_numpy()[row[begin]], "start": base + place[begin], "end": base + place[last] + LENGTH}
     )
 
 
@@ -233,30 +267,32 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     key = F.xxhash64("id", "text").alias("key")
     rows = materialize(
-        texts.select("doc", "id", key, F.xxhash64("text").alias("body"), F.octet_length("text").cast("long").alias("n_bytes"),
+        texts.select("doc", "id", key, F.octet_length("text").cast("long").alias("n_bytes"),
                      F.sha2(F.col("text").cast("binary"), 256).alias("sha")),
         "text-digests",
     )
     firsts = rows.groupBy("sha").agg(F.min("id").alias("first_id"))
     rows = materialize(rows.join(firsts, "sha").withColumn("copied", (F.col("id") > F.col("first_id")) & (F.col("n_bytes") >= LENGTH)), "copies")
 
-    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    anchors = materialize(shared_anchors(texts, int(total // GROUP_BYTES) + 1), "anchors")
-    wanted = (
-        anchors.groupBy("body").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
-        .join(rows.where("not copied").select("body", "key").distinct(), "body")
-    )
-    suspects = materialize(
-        texts.withColumn("key", key).join(wanted, "key").dropDuplicates(["key"]).select("id", "key", "text", "anchors"), "suspects"
+    searched = rows.where((F.col("n_bytes") >= LENGTH) & ~F.col("copied")).select("key", "n_bytes").distinct()
+    total = searched.agg(F.sum("n_bytes")).first()[0] or 0
+    different = materialize(
+        texts.where(F.octet_length("text") >= LENGTH).select(key, "id", "text")
+        .join(searched.select("key"), "key").dropDuplicates(["key"])
+        .select(F.monotonically_increasing_id().alias("number"), "id", "text"),
+        "different-texts",
     )
+    anchors = materialize(shared_anchors(different, int(total // GROUP_BYTES) + 1), "anchors")
+    # Both joins to the texts read the same columns, so that Spark shuffles the texts once.
     spans = (
-        suspects.select("id", "key", F.explode(_segments_at("text", "anchors")).alias("s"))
-        .select("id", "key", "s.*")
+        different.join(anchors, "number")
+        .select("number", "id", F.explode(_segments_at("text", "anchors")).alias("s"))
+        .select("number", "id", "s.*")
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInPandas(_compare, "key long, start long, end long")
-        .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .mapInPandas(_compare, "number long, start long, end long")
+        .groupBy("number").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    cut = suspects.select("key", "text").join(spans, "key").select("key", _cut("text", "spans").alias("c"))
+    cut = different.join(spans, "number").select(key, _cut("text", "spans").alias("c"))
     cut = cut.select("key", "c.n_removed", "c.n_spans", F.sha2("c.kept", 256).alias("kept_sha"))
     nothing = hashlib.sha256().hexdigest()
     return rows.join(cut, "key", "left").select(
